@@ -48,3 +48,35 @@ def stable(df: DataFrame) -> DataFrame:
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     kept.count()
     return kept
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of ``spark``.
+
+    Operators that run Python on executors (k-means passes, workbook
+    decoding) pickle functions of this package by reference.  When the
+    package is not installed on the executors, a zip of it is added to the
+    context once (Spark distributes it with the job's files).
+    """
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="segmint-pkg-")
+    target = os.path.join(folder, "segmint.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(root):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.join("segmint", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
