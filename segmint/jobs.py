@@ -9,13 +9,15 @@ session's checkpoint folder, which on a cluster is shared storage.
 
 from __future__ import annotations
 
+import hashlib
 import logging
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.config import AUTO_K_RANGE, MANUAL_K_RANGE
+from segmint.config import AUTO_K_RANGE, MANUAL_K_RANGE, SWEEP_PASSES
 from segmint.functions.elbow import clean_curves, find_elbows
 from segmint.operators import approx as approx_ops
 from segmint.operators import cleaning, metrics
@@ -87,12 +89,18 @@ def kept(spark: SparkSession, data_dir: str):
     return kept_customers(clean(spark, data_dir))
 
 
-def output_dir(spark: SparkSession, name: str) -> str:
-    """Folder for a job's written outputs, in the shared checkpoint folder."""
+def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder for a job's written outputs, in the shared checkpoint folder.
+
+    It is keyed by the input folder too, so stateful outputs (stream
+    checkpoints, the incremental ingest store) belong to one input.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
-    return f"{root.rstrip('/')}/segmint-output/{name}"
+    tag = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+    base = os.path.basename(data_dir.rstrip("/")) or "data"
+    return f"{root.rstrip('/')}/segmint-output/{name}/{base}-{tag}"
 
 
 # ------------------------------------------------------------ line level
@@ -114,7 +122,7 @@ def drop_cancellations(spark, data_dir):
 
 
 def clean_transactions(spark, data_dir):
-    out = output_dir(spark, "clean_lines")
+    out = output_dir(spark, "clean_lines", data_dir)
     clean(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
@@ -162,7 +170,7 @@ def positive_monetary(spark, data_dir):
 
 
 def rfm_segments(spark, data_dir):
-    return rfm(lines(spark, data_dir), output=output_dir(spark, "customer_segments"))
+    return rfm(lines(spark, data_dir), output=output_dir(spark, "customer_segments", data_dir))
 
 
 def project_rfm(spark, data_dir):
@@ -252,7 +260,7 @@ def segment_transitions(spark, data_dir, first=CUTOFF, second=LATER_CUTOFF):
 
 def segment_history_upsert(spark, data_dir):
     return hist.build_history(spark, lines(spark, data_dir),
-                              output_dir(spark, "segment_history"))
+                              output_dir(spark, "segment_history", data_dir))
 
 
 # ------------------------------------------------------ approximate forms
@@ -382,7 +390,7 @@ def assign_new_customers(spark, data_dir, cutoff=CUTOFF):
     cl = clean(spark, data_dir)
     train = kept_customers(lines_up_to(cl, cutoff))
     model = cluster_kept(spark, train, "auto")
-    model_dir = output_dir(spark, "customer_model")
+    model_dir = output_dir(spark, "customer_model", data_dir)
     rows = [("range", name, None, float(lo), float(hi), None, None, None)
             for name, (lo, hi) in model.ranges.items()]
     rows += [("centroid", None, i, None, None, *map(float, c))
@@ -424,7 +432,7 @@ def feature_points_inertia_curve(spark, data_dir, ks=range(1, 11)):
     pts = _point_sets(spark, data_dir)
     groups = [r["set_name"] for r in pts.select("set_name").distinct().collect()]
     engine = KMeansEngine(pts, group_col="set_name")
-    best = engine.sweep(groups, ks, range(10), exact=False).best()
+    best = engine.sweep(groups, ks, range(10), SWEEP_PASSES, exact=False).best()
     exact1 = {r["set_name"]: r["inertia"] for r in
               pts.groupBy("set_name").agg((F.count(F.lit(1)) * (
                   F.var_pop("x") + F.var_pop("y") + F.var_pop("z"))).alias("inertia")).collect()}
@@ -440,7 +448,7 @@ def elbow_from_costs(spark, data_dir):
 # ------------------------------------------------------------ whole jobs
 
 def segmentation_auto(spark, data_dir):
-    out = output_dir(spark, "segmentation_auto")
+    out = output_dir(spark, "segmentation_auto", data_dir)
     run = run_segmentation(spark, lines(spark, data_dir), "auto",
                            curve_path=f"{out}/cost_curve", csv_path=f"{out}/csv",
                            profile_path=f"{out}/profile", publish_to=f"{out}/published",
@@ -449,14 +457,14 @@ def segmentation_auto(spark, data_dir):
 
 
 def segmentation_manual(spark, data_dir, k: int = MANUAL_K):
-    out = output_dir(spark, "segmentation_manual")
+    out = output_dir(spark, "segmentation_manual", data_dir)
     run = run_segmentation(spark, lines(spark, data_dir), k, curve_path=f"{out}/cost_curve",
                            csv_path=f"{out}/csv")
     return read_exported_csv(spark, f"{out}/csv", SEGMENTATION_SCHEMA)
 
 
 def segmentation_auto_orders(spark, data_dir):
-    out = output_dir(spark, "segmentation_auto_orders")
+    out = output_dir(spark, "segmentation_auto_orders", data_dir)
     order_lines = lines_from_orders(table(spark, data_dir, "lineitem"),
                                     table(spark, data_dir, "orders"))
     run = run_segmentation(spark, order_lines, "auto", curve_path=f"{out}/cost_curve")
@@ -470,13 +478,13 @@ def _decoded(spark, data_dir):
 
 def ingest_workbooks(spark, data_dir):
     decoded = _decoded(spark, data_dir)
-    out = output_dir(spark, "workbook_quarantine")
+    out = output_dir(spark, "workbook_quarantine", data_dir)
     quarantine_of(decoded).write.mode("overwrite").parquet(out)
     return lines_of(decoded)
 
 
 def ingest_workbooks_incremental(spark, data_dir):
-    store = output_dir(spark, "workbook_store")
+    store = output_dir(spark, "workbook_store", data_dir)
     wb = table(spark, data_dir, "workbooks")
     ingest_new_workbooks(spark, wb, store)
     # a rerun finds every path already committed and adds nothing
@@ -485,7 +493,7 @@ def ingest_workbooks_incremental(spark, data_dir):
 
 
 def segmentation_from_workbooks(spark, data_dir):
-    out = output_dir(spark, "segmentation_from_workbooks")
+    out = output_dir(spark, "segmentation_from_workbooks", data_dir)
     decoded = _decoded(spark, data_dir)
     quarantine_of(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
     wb_lines = lines_of(decoded).drop("path", "row_number")
@@ -496,14 +504,14 @@ def segmentation_from_workbooks(spark, data_dir):
 
 
 def publish_segments(spark, data_dir, target: str = "segments_latest"):
-    out = output_dir(spark, "published")
+    out = output_dir(spark, "published", data_dir)
     run_segmentation(spark, lines(spark, data_dir), "auto", publish_to=f"{out}/{target}",
                      upload=True)
     return read_published(spark, f"{out}/{target}")
 
 
 def export_csv(spark, data_dir):
-    out = output_dir(spark, "export")
+    out = output_dir(spark, "export", data_dir)
     run_segmentation(spark, lines(spark, data_dir), "auto", csv_path=out)
     return read_exported_csv(spark, out, SEGMENTATION_SCHEMA)
 
@@ -515,6 +523,40 @@ def validate_run_requests(spark, data_dir):
 
 
 def run_requested_segmentations(spark, data_dir):
-    out = output_dir(spark, "requested_runs")
+    out = output_dir(spark, "requested_runs", data_dir)
     return run_requests(spark, lines(spark, data_dir), table(spark, data_dir, "run_requests"),
                         publish_root=f"{out}/tables", log_path=f"{out}/request_log")
+
+
+# -------------------------------------------------------------- streaming
+
+def _line_files(data_dir: str) -> str:
+    # The line table is one file; a one-character class makes the path a
+    # pattern, which the file stream source takes as its input.
+    return f"{data_dir.rstrip('/')}/invoice_line[s].parquet"
+
+
+def streaming_clean_lines(spark, data_dir):
+    from segmint.streaming import clean_lines_stream
+
+    out = output_dir(spark, "stream_clean", data_dir)
+    clean_lines_stream(spark, _line_files(data_dir), f"{out}/kept", f"{out}/quarantine",
+                       f"{out}/_checkpoint")
+    return spark.read.parquet(f"{out}/kept").drop("batch")
+
+
+def streaming_rfm_metrics(spark, data_dir):
+    from segmint.streaming import current_metrics, rfm_state_stream
+
+    out = output_dir(spark, "stream_rfm_metrics", data_dir)
+    rfm_state_stream(spark, _line_files(data_dir), f"{out}/state", f"{out}/_checkpoint")
+    return current_metrics(spark, f"{out}/state")
+
+
+def streaming_rfm_segments(spark, data_dir):
+    from segmint.streaming import rfm_state_stream
+
+    out = output_dir(spark, "stream_rfm_segments", data_dir)
+    rfm_state_stream(spark, _line_files(data_dir), f"{out}/state", f"{out}/_checkpoint",
+                     segments_path=f"{out}/segments")
+    return read_published(spark, f"{out}/segments")

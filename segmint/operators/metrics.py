@@ -58,8 +58,14 @@ def rfm_from_activity(activity: DataFrame, anchor: Column | None = None,
 def rfm_metrics(clean: DataFrame, roles: Roles = DEFAULT_ROLES,
                 amount: str = "total_price",
                 offset_days: int = ANCHOR_OFFSET_DAYS) -> DataFrame:
-    """Recency, frequency and monetary value per customer, any total sign."""
-    return rfm_from_activity(customer_activity(clean, roles, amount),
+    """Recency, frequency and monetary value per customer, any total sign.
+
+    The analysis date is a scalar subquery over the clean lines (a map-side
+    maximum, no shuffle) rather than over the grouped table, so the grouping
+    runs once.
+    """
+    anchor = clean.select(F.date_add(F.max(calendar_date(roles.date)), offset_days)).scalar()
+    return rfm_from_activity(customer_activity(clean, roles, amount), anchor=anchor,
                              offset_days=offset_days).drop("monetary_exact")
 
 

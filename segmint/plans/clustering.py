@@ -8,7 +8,13 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.config import AUTO_K_RANGE, KMEANS_MAX_ITER, KMEANS_RESTARTS, MANUAL_K_RANGE
+from segmint.config import (
+    AUTO_K_RANGE,
+    KMEANS_MAX_ITER,
+    KMEANS_RESTARTS,
+    MANUAL_K_RANGE,
+    SWEEP_PASSES,
+)
 from segmint.functions.elbow import find_elbows
 from segmint.operators.features import SCALED, minmax_scale, range_values
 from segmint.operators.kmeans import KMeansEngine, KMeansFit, Sweep, assign_clusters
@@ -82,7 +88,8 @@ def sweep_curve(points: DataFrame, ks, restarts: int = KMEANS_RESTARTS,
     points is left out) and the best fits, each run to an exact fixed point
     (``exact``) or to the usual tolerance."""
     engine = _engine(points)
-    sweep: Sweep = engine.sweep([None], ks, range(seed, seed + restarts), max_iter, exact)
+    passes = max_iter if exact else min(max_iter, SWEEP_PASSES)
+    sweep: Sweep = engine.sweep([None], ks, range(seed, seed + restarts), passes, exact)
     best = {k: fit for (_g, k), fit in sweep.best().items()}
     curve = [(k, best[k].inertia) for k in sorted(best)]
     if 1 in best:

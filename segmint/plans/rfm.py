@@ -42,8 +42,16 @@ def kept_customers(clean: DataFrame, roles: Roles = DEFAULT_ROLES,
     The analysis date is fixed over all clean lines before the positive-total
     filter drops anyone.
     """
-    activity = stable(customer_activity(clean, roles, amount))
-    rfm = rfm_from_activity(activity, offset_days=offset_days)
+    anchor = clean.select(F.date_add(F.max(calendar_date(roles.date)), offset_days)).scalar()
+    return kept_from_activity(customer_activity(clean, roles, amount), anchor)
+
+
+def kept_from_activity(activity: DataFrame, anchor=None,
+                       offset_days: int = ANCHOR_OFFSET_DAYS) -> KeptCustomers:
+    """Kept customers from a per-customer activity table (customer_id,
+    last_date, frequency, monetary_exact); the anchor defaults to the
+    latest date of the table plus ``offset_days``."""
+    rfm = rfm_from_activity(activity, anchor, offset_days)
     kept = stable(positive_only(rfm))
     return KeptCustomers(kept, kept.count())
 
