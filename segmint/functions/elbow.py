@@ -71,3 +71,33 @@ def find_elbows(curves: DataFrame, curve: str = "curve_id", k: str = "k",
         .otherwise(F.col(f"_best.{k}")).cast("int").alias("elbow_k"),
         (~knee_ok).alias("fallback"),
         F.col("points").cast("int").alias("points"))
+
+
+def elbow_point(points: list[tuple[int, float]]) -> tuple[int, bool]:
+    """The same rule for one small curve already on the driver (the cost curve
+    of a sweep): ``(elbow_k, fallback)`` from ``[(k, cost), ...]``.
+
+    The arithmetic follows :func:`find_elbows` operation for operation.
+    """
+    pts = sorted(points)
+    m = len(pts)
+    if m == 0:
+        raise ValueError("empty curve")
+    if m < 3:
+        return pts[0][0], True
+    ks = [float(k) for k, _c in pts]
+    cs = [float(c) for _k, c in pts]
+    kmin, kmax, cmin, cmax = min(ks), max(ks), min(cs), max(cs)
+    d = []
+    for k, c in zip(ks, cs):
+        x = (k - kmin) / (kmax - kmin) if kmax > kmin else 0.0
+        y = (c - cmin) / (cmax - cmin) if cmax > cmin else 0.0
+        d.append((1.0 - y) - x)
+    active = None
+    for i in range(m):
+        if active is not None and d[i] < active[1]:
+            return pts[active[0]][0], False
+        if 0 < i < m - 1 and d[i] >= d[i - 1] and d[i] >= d[i + 1]:
+            active = (i, d[i] - 1.0 / (m - 1))
+    best = min(range(m), key=lambda i: (-d[i], pts[i][0]))
+    return pts[best][0], True

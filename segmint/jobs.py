@@ -42,7 +42,7 @@ from segmint.plans import history as hist
 from segmint.plans.clustering import cluster_kept, elbow_of, scaled_points, sweep_curve
 from segmint.plans.requests import run_requests, validate_requests
 from segmint.plans.rfm import RFM_COLUMNS, SEGMENT_COLUMNS, kept_customers, rfm_segments as rfm
-from segmint.plans.segmentation import OUTPUT_COLUMNS, run_segmentation
+from segmint.plans.segmentation import OUTPUT_COLUMNS, run_segmentation, write_curve
 from segmint.session import checkpoint_dir
 from segmint.sinks.export import read_exported_csv
 from segmint.sinks.publish import read_published
@@ -304,9 +304,10 @@ def round_features(spark, data_dir):
 # ----------------------------------------------------------- clustering
 
 def kmeans_fit(spark, data_dir, k: int = FIT_K):
-    pts, _ = scaled_points(kept(spark, data_dir))
-    _curve, best = sweep_curve(pts, [k], exact=True)
-    fit = best[max(best)]
+    fit = cluster_kept(spark, kept(spark, data_dir), k).fit
+    if fit is None:
+        return spark.createDataFrame([], "cluster int, x double, y double, z double, "
+                                         "size bigint")
     rows = [(i, *map(float, c), int(s)) for i, (c, s) in enumerate(zip(fit.centers, fit.sizes))]
     return spark.createDataFrame(rows, "cluster int, x double, y double, z double, size bigint")
 
@@ -339,7 +340,7 @@ def select_k(spark, data_dir):
 
 def kmeans_auto(spark, data_dir):
     c = cluster_kept(spark, kept(spark, data_dir), "auto")
-    log.info("kmeans_auto chose k=%s (fallback=%s)", c.k, c.fallback)
+    write_curve(spark, c.curve, c.k, c.fallback, output_dir(spark, "kmeans_auto_curve", data_dir))
     return c.points.select("customer_id", *SCALED, "cluster",
                            F.lit(c.k).cast("int").alias("k"))
 

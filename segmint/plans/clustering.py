@@ -15,7 +15,7 @@ from segmint.config import (
     MANUAL_K_RANGE,
     SWEEP_PASSES,
 )
-from segmint.functions.elbow import find_elbows
+from segmint.functions.elbow import elbow_point
 from segmint.operators.features import SCALED, minmax_scale, range_values
 from segmint.operators.kmeans import KMeansEngine, KMeansFit, Sweep, assign_clusters
 from segmint.plans.rfm import KeptCustomers
@@ -58,12 +58,20 @@ POINTS_PER_TASK = 100_000
 
 
 def scaled_points(kept: KeptCustomers) -> tuple[DataFrame, dict]:
-    """Kept customers' raw recency, frequency and monetary min-max scaled,
-    made durable in partitions sized for the clustering passes."""
+    """Kept customers' raw recency, frequency and monetary min-max scaled.
+
+    A narrow projection of the durable customer table (the ranges enter as
+    literals), so every clustering pass reads that table directly.  When the
+    table has far more partitions than its size needs (many small shuffle
+    partitions), it is coalesced, without a shuffle, to about
+    ``POINTS_PER_TASK`` points per task.
+    """
     ranges = range_values(kept.table)
     pts = minmax_scale(kept.table, ranges).select("customer_id", *SCALED)
     parts = max(1, -(-kept.n // POINTS_PER_TASK))
-    return stable(pts.repartition(parts)), ranges
+    if pts.rdd.getNumPartitions() > parts:
+        pts = pts.coalesce(parts)
+    return pts, ranges
 
 
 def _engine(points: DataFrame) -> KMeansEngine:
@@ -75,10 +83,12 @@ def curve_frame(spark: SparkSession, curve: list[tuple[int, float]]) -> DataFram
 
 
 def elbow_of(spark: SparkSession, curve: list[tuple[int, float]]) -> tuple[int, bool]:
-    """Elbow k of one cost curve and whether the fallback was used."""
-    frame = curve_frame(spark, curve).withColumn("curve_id", F.lit("sweep"))
-    row = find_elbows(frame, "curve_id", "k", "inertia").first()
-    return int(row["elbow_k"]), bool(row["fallback"])
+    """Elbow k of one sweep's cost curve and whether the fallback was used.
+
+    The curve is a bounded summary already on the driver (at most 29
+    points), so the rule is applied there rather than by a Spark job.
+    """
+    return elbow_point(curve)
 
 
 def sweep_curve(points: DataFrame, ks, restarts: int = KMEANS_RESTARTS,
@@ -136,3 +146,52 @@ def _capped(points: DataFrame, k: int, restarts: int, max_iter: int, seed: int):
     """Fit with k capped at the number of distinct points."""
     distinct = points.select(*SCALED).distinct().count()
     return sweep_curve(points, [min(k, distinct)], restarts, max_iter, seed, exact=True)
+
+
+def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
+                  restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
+                  seed: int = 0) -> dict:
+    """Cluster kept customers for several modes at once: ``{mode: Clustering}``.
+
+    One seeding and one sweep serve every mode: the k = 2..19 curve of the
+    automatic mode and each manual k share the passes, then the fits whose
+    labels are used are run together to their exact fixed points.
+    """
+    modes = list(dict.fromkeys(modes))
+    points, ranges = scaled_points(kept)
+    if kept.n == 0:
+        empty = points.withColumn("cluster", F.lit(None).cast("int"))
+        return {m: Clustering(empty, 0, m == "auto", [], None, ranges) for m in modes}
+    manual = sorted({parse_k(m) for m in modes if m != "auto"})
+    ks = sorted(set(manual) | (set(AUTO_K_RANGE) if "auto" in modes else set()))
+    engine = _engine(points)
+    sweep = engine.sweep([None], ks, range(seed, seed + restarts),
+                         min(max_iter, SWEEP_PASSES), exact=False)
+    best = {k: fit for (_g, k), fit in sweep.best().items()}
+    chosen: dict = {}
+    auto_curve: list = []
+    fallback = False
+    if "auto" in modes:
+        auto_curve = [(k, best[k].inertia) for k in sorted(best) if k in AUTO_K_RANGE]
+        k_auto, fallback = elbow_of(spark, auto_curve) if auto_curve else (1, True)
+        chosen["auto"] = k_auto
+    for k in manual:
+        chosen[k] = k if k in best else max(best)
+    need = sorted(set(chosen.values()))
+    missing = [k for k in need if k not in best]
+    if missing:
+        more = engine.sweep([None], missing, range(seed, seed + restarts), max_iter)
+        best.update({k: f for (_g, k), f in more.best().items()})
+    unfinished = {(None, k, best[k].seed): best[k].centers for k in need
+                  if not best[k].converged}
+    if unfinished:
+        for fit in engine.lloyd(unfinished, max_iter):
+            best[fit.k] = fit
+    out = {}
+    for m in modes:
+        k = chosen["auto" if m == "auto" else parse_k(m)]
+        fit = best[k]
+        curve = auto_curve if m == "auto" else [(kk, best[kk].inertia) for kk in sorted(best)]
+        out[m] = Clustering(assign_clusters(points, fit.centers, SCALED), fit.k,
+                            fallback if m == "auto" else False, curve, fit, ranges)
+    return out

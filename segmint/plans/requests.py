@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from segmint.config import KMEANS_MAX_ITER, KMEANS_RESTARTS, MANUAL_K_RANGE
 from segmint.operators.cleaning import clean_transactions
+from segmint.operators.scoring import add_scores, add_segment
+from segmint.plans.clustering import cluster_modes
 from segmint.plans.rfm import kept_customers
 from segmint.plans.segmentation import OUTPUT_COLUMNS, segment_and_cluster
 from segmint.sinks.publish import publish_table
@@ -66,12 +68,14 @@ def run_requests(spark: SparkSession, lines: DataFrame, requests: DataFrame,
                                                               "request_id").collect()
     valid = [r for r in plan if r["valid"]]
     kept = kept_customers(clean_transactions(lines))
-    runs = {}
-    for r in valid:
-        key = ("auto", None) if r["mode_used"] == "auto" else ("manual", r["k_used"])
-        if key not in runs:
-            mode = "auto" if key[0] == "auto" else key[1]
-            runs[key] = segment_and_cluster(spark, kept, mode, restarts, max_iter)
+    keys = list(dict.fromkeys(("auto", None) if r["mode_used"] == "auto"
+                              else ("manual", r["k_used"]) for r in valid))
+    modes = ["auto" if kind == "auto" else k for kind, k in keys]
+    clusterings = cluster_modes(spark, kept, modes, restarts, max_iter) if modes else {}
+    scored = add_segment(add_scores(kept.table, kept.n))
+    runs = {key: segment_and_cluster(spark, kept, mode, restarts, max_iter,
+                                     clustering=clusterings[mode], scored=scored)
+            for key, mode in zip(keys, modes)}
     parts = []
     outcome = []
     for r in plan:

@@ -52,10 +52,17 @@ class SegmentationRun:
 
 def segment_and_cluster(spark: SparkSession, kept: KeptCustomers, mode="auto",
                         restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
-                        seed: int = 0) -> SegmentationRun:
-    """Segments and clusters of kept customers, columns carried through."""
-    clustering = cluster_kept(spark, kept, mode, restarts, max_iter, seed)
-    scored = add_segment(add_scores(kept.table, kept.n))
+                        seed: int = 0, clustering: Clustering | None = None,
+                        scored: DataFrame | None = None) -> SegmentationRun:
+    """Segments and clusters of kept customers, columns carried through.
+
+    ``clustering`` and ``scored`` may be passed in when several runs share
+    them (see :mod:`segmint.plans.requests`).
+    """
+    if clustering is None:
+        clustering = cluster_kept(spark, kept, mode, restarts, max_iter, seed)
+    if scored is None:
+        scored = add_segment(add_scores(kept.table, kept.n))
     scaled = minmax_scale(scored, clustering.ranges)
     if clustering.fit is not None:
         labelled = assign_clusters(scaled, clustering.fit.centers, SCALED)

@@ -34,3 +34,19 @@ def test_nulls_and_repeated_k(spark):
            for r in find_elbows(clean_curves(df)).collect()}
     assert got["c"] == (4, False, 8)
     assert got["d"] == (3, True, 1)
+
+
+def test_driver_rule_agrees_with_table_rule(spark, root):
+    import os
+
+    from segmint.functions.elbow import elbow_point
+
+    curves = clean_curves(spark.read.parquet(os.path.join(root, "sf0.01", "cost_curves.parquet")))
+    table = {r["curve_id"]: (r["elbow_k"], r["fallback"]) for r in find_elbows(curves).collect()}
+    points: dict = {}
+    for r in curves.collect():
+        points.setdefault(r["curve_id"], []).append((r["k"], r["cost"]))
+    for name, pts in points.items():
+        assert elbow_point(pts) == table[name], name
+    for name, (costs, elbow, fallback) in CURVES.items():
+        assert elbow_point(list(enumerate(map(float, costs), start=2))) == (elbow, fallback)
