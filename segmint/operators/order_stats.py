@@ -21,11 +21,16 @@ are found by selection instead:
 
 from __future__ import annotations
 
+import bisect
+import datetime as dt
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Approximate-quantile accuracy used to place candidates (relative rank error
 # is about 1 / accuracy of the bracket size).
@@ -50,77 +55,112 @@ def order_values(df: DataFrame, column: str, ranks: Iterable[int], n: int | None
     Nulls are ignored.  Returns ``{rank: value}``; each value keeps the
     column's type (decimals stay exact).
     """
-    data = df.select(F.col(column).alias("v")).filter(F.col("v").isNotNull())
-    if n is None:
-        n = data.count()
-    wanted = sorted({int(r) for r in ranks})
-    for r in wanted:
-        if not 1 <= r <= n:
-            raise ValueError(f"rank {r} outside 1..{n}")
-    # Bracket of each rank: values strictly between lo and hi (None = open end),
-    # ``below`` values are <= lo and ``upto`` values are < hi.
-    state = {r: (None, None, 0, n) for r in wanted}
-    found: dict[int, object] = {}
+    found = select_ranks(df, {"v": (F.col(column), list(ranks))},
+                         None if n is None else {"v": n},
+                         accuracy=accuracy, fetch_limit=fetch_limit)
+    return {r: hit.value for r, hit in found["v"].items()}
+
+
+@dataclass(frozen=True)
+class RankHit:
+    """The value at a rank, with how many values lie strictly below it and
+    at or below it."""
+
+    value: object
+    below: int
+    upto: int
+
+
+def select_ranks(df: DataFrame, wanted: dict, sizes: dict | None = None, *,
+                 accuracy: int = SKETCH_ACCURACY,
+                 fetch_limit: int = FETCH_LIMIT) -> dict[str, dict[int, RankHit]]:
+    """Exact order statistics of several value series in shared passes.
+
+    ``wanted`` maps a name to ``(value column expression, ranks)``; the
+    expression may be null on rows that are not part of that series (a
+    filter).  ``sizes`` gives the non-null count of a series when known.
+    Every round costs one sketch pass and one counting pass over ``df`` for
+    all series together, and one fetch pass finishes all small brackets.
+    """
+    names = list(wanted)
+    cols = {name: f"_s{i}" for i, name in enumerate(names)}
+    data = df.select(*[wanted[name][0].alias(cols[name]) for name in names])
+    sizes = dict(sizes or {})
+    missing = [name for name in names if name not in sizes]
+    if missing:
+        row = data.agg(*[F.count(cols[name]).alias(cols[name]) for name in missing]).first()
+        sizes.update({name: row[cols[name]] for name in missing})
+    state: dict = {}
+    for name in names:
+        n = sizes[name]
+        for r in sorted({int(r) for r in wanted[name][1]}):
+            if not 1 <= r <= n:
+                raise ValueError(f"rank {r} outside 1..{n} for {name}")
+            # values strictly between lo and hi; ``below`` are <= lo, ``upto`` are < hi
+            state[(name, r)] = (None, None, 0, n)
+    found: dict = {}
     spread = [-3.0, -1.5, 0.0, 1.5, 3.0]
-    while len(found) < len(wanted):
-        todo = [r for r in wanted if r not in found]
-        brackets: dict[tuple, list[int]] = {}
-        for r in todo:
-            lo, hi, below, upto = state[r]
-            brackets.setdefault((lo, hi, below, upto), []).append(r)
-
-        small = {b: rs for b, rs in brackets.items() if b[3] - b[2] <= fetch_limit}
-        if small:
-            _fetch_brackets(data, small, found)
+    while len(found) < len(state):
+        brackets: dict[tuple, list] = {}
+        for key, br in state.items():
+            if key not in found:
+                brackets.setdefault((key[0],) + br, []).append(key[1])
+        small = {b: rs for b, rs in brackets.items() if b[4] - b[3] <= fetch_limit}
         large = {b: rs for b, rs in brackets.items() if b not in small}
+        if small:
+            _fetch(data, cols, small, found)
         if not large:
             continue
-
-        # Pass 1: approximate quantiles inside each large bracket.
         aggs = []
-        for i, ((lo, hi, below, upto), rs) in enumerate(large.items()):
+        for i, ((name, lo, hi, below, upto), rs) in enumerate(large.items()):
             size = upto - below
             fracs = set()
             for r in rs:
                 q = (r - below - 0.5) / size
-                for s in spread:
-                    fracs.add(min(1.0, max(0.0, q + s / accuracy)))
-            inside = _between(F.col("v"), lo, hi)
-            aggs.append(F.percentile_approx(F.when(inside, F.col("v")),
-                                            sorted(fracs), accuracy).alias(f"q{i}"))
+                for sp in spread:
+                    fracs.add(min(1.0, max(0.0, q + sp / accuracy)))
+            v = F.col(cols[name])
+            aggs.append(F.percentile_approx(F.when(_between(v, lo, hi), v), sorted(fracs),
+                                            accuracy).alias(f"q{i}"))
         row = data.agg(*aggs).first()
-        pivots = sorted({p for i in range(len(large)) for p in (row[f"q{i}"] or [])
-                         if p is not None})
-        if not pivots:
-            raise RuntimeError("no candidates found inside a non-empty bracket")
-
-        # Pass 2: exact counts below and up to each candidate.
-        counts = []
-        for i, p in enumerate(pivots):
-            lit = F.lit(p)
-            counts.append(F.count(F.when(F.col("v") < lit, 1)).alias(f"lt{i}"))
-            counts.append(F.count(F.when(F.col("v") <= lit, 1)).alias(f"le{i}"))
+        pivots: dict[str, set] = {}
+        for i, (b, _rs) in enumerate(large.items()):
+            pivots.setdefault(b[0], set()).update(p for p in (row[f"q{i}"] or []) if p is not None)
+        counts, index = [], []
+        for name, ps in pivots.items():
+            v = F.col(cols[name])
+            for p in sorted(ps):
+                j = len(index)
+                counts.append(F.count(F.when(v < F.lit(p), 1)).alias(f"lt{j}"))
+                counts.append(F.count(F.when(v <= F.lit(p), 1)).alias(f"le{j}"))
+                index.append((name, p))
         crow = data.agg(*counts).first()
-        for r in todo:
-            if r in found:
-                continue
-            lo, hi, below, upto = state[r]
-            for i, p in enumerate(pivots):
-                lt, le = crow[f"lt{i}"], crow[f"le{i}"]
-                if lt < r <= le:
-                    found[r] = p
-                    break
-                if le < r and le >= below:
-                    lo, below = p, le
-                if lt >= r and lt <= upto:
-                    hi, upto = p, lt
-            if r not in found:
-                state[r] = (lo, hi, below, upto)
-    return {r: found[r] for r in wanted}
+        for (name, lo, hi, below, upto), rs in large.items():
+            for r in rs:
+                nlo, nhi, nbelow, nupto = lo, hi, below, upto
+                for j, (pname, p) in enumerate(index):
+                    if pname != name:
+                        continue
+                    lt, le = crow[f"lt{j}"], crow[f"le{j}"]
+                    if lt < r <= le:
+                        found[(name, r)] = RankHit(p, lt, le)
+                        break
+                    if le < r and le >= nbelow:
+                        nlo, nbelow = p, le
+                    if lt >= r and lt <= nupto:
+                        nhi, nupto = p, lt
+                if (name, r) not in found:
+                    if (nlo, nhi, nbelow, nupto) == (lo, hi, below, upto):
+                        raise RuntimeError("selection made no progress")
+                    state[(name, r)] = (nlo, nhi, nbelow, nupto)
+    out: dict[str, dict[int, RankHit]] = {name: {} for name in names}
+    for (name, r), hit in found.items():
+        out[name][r] = hit
+    return out
 
 
 def _between(v: Column, lo, hi) -> Column:
-    cond = F.lit(True)
+    cond = v.isNotNull()
     if lo is not None:
         cond = cond & (v > F.lit(lo))
     if hi is not None:
@@ -128,23 +168,41 @@ def _between(v: Column, lo, hi) -> Column:
     return cond
 
 
-def _fetch_brackets(data: DataFrame, small: dict, found: dict) -> None:
+def _fetch(data: DataFrame, cols: dict, small: dict, found: dict) -> None:
     """Fetch the (bounded) values of small brackets and read off the ranks."""
-    # A value can lie in several brackets; tag it once per bracket it lies in.
-    tagged = data.select(F.explode(F.array(*[
-        F.when(_between(F.col("v"), lo, hi), F.lit(i))
-        for i, (lo, hi, _b, _u) in enumerate(small)])).alias("b"), "v"
-    ).filter(F.col("b").isNotNull())
-    rows = tagged.collect()
+    tags = []
+    for i, (name, lo, hi, _b, _u) in enumerate(small):
+        v = F.col(cols[name])
+        tags.append(F.when(_between(v, lo, hi), F.struct(F.lit(i).alias("b"),
+                                                          v.cast("string").alias("t"))))
+    rows = data.select(F.explode(F.array(*tags)).alias("x")).filter(F.col("x").isNotNull()) \
+        .select("x.b", "x.t").collect()
     per: dict[int, list] = {}
     for row in rows:
-        per.setdefault(row["b"], []).append(row["v"])
-    for i, ((lo, hi, below, upto), rs) in enumerate(small.items()):
-        vals = sorted(per.get(i, []))
+        per.setdefault(row["b"], []).append(row["t"])
+    for i, ((name, lo, hi, below, upto), rs) in enumerate(small.items()):
+        vals = sorted(_typed(data.schema[cols[name]].dataType, t) for t in per.get(i, []))
         if len(vals) != upto - below:
             raise RuntimeError("bracket size changed between passes; input is not stable")
         for r in rs:
-            found[r] = vals[r - below - 1]
+            v = vals[r - below - 1]
+            lt = below + bisect.bisect_left(vals, v)
+            le = below + bisect.bisect_right(vals, v)
+            found[(name, r)] = RankHit(v, lt, le)
+
+
+def _typed(dtype, text: str):
+    """Parse a fetched value back to its Python type (values travel as text so
+    that brackets of different types share one fetch)."""
+    if isinstance(dtype, T.DecimalType):
+        return Decimal(text)
+    if isinstance(dtype, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
+        return int(text)
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        return float(text)
+    if isinstance(dtype, T.DateType):
+        return dt.date.fromisoformat(text)
+    return text
 
 
 def composite_order_values(df: DataFrame, coarse: str, key: str, ranks: Iterable[int],
@@ -156,20 +214,39 @@ def composite_order_values(df: DataFrame, coarse: str, key: str, ranks: Iterable
     value, the key at the remaining offset.  Large groups of equal coarse
     values (say, all one-time buyers) never meet in one task.
     """
+    return composite_ranks(df, coarse, key, ranks, n)[0]
+
+
+def composite_ranks(df: DataFrame, coarse: str, key: str, ranks: Iterable[int],
+                    n: int | None = None, extra: dict | None = None,
+                    sizes: dict | None = None) -> tuple[dict, dict]:
+    """:func:`composite_order_values`, also selecting ``extra`` series
+    (``select_ranks`` requests) in the same first-level passes; returns
+    ``(pairs, extra_hits)``."""
     wanted = sorted({int(r) for r in ranks})
-    coarse_at = order_values(df, coarse, wanted, n)
-    distinct = sorted(set(coarse_at.values()))
-    less_row = df.agg(*[F.count(F.when(F.col(coarse) < F.lit(c), 1)).alias(f"c{i}")
-                        for i, c in enumerate(distinct)]).first()
-    less = {c: less_row[f"c{i}"] for i, c in enumerate(distinct)}
+    level1 = dict(extra or {})
+    level1["_coarse"] = (F.col(coarse), wanted)
+    known = dict(sizes or {})
+    if n is not None:
+        known["_coarse"] = n
+    hits = select_ranks(df, level1, known)
+    coarse_hits = hits.pop("_coarse")
+    groups: dict = {}
+    for r in wanted:
+        h = coarse_hits[r]
+        groups.setdefault(h.value, (h, []))[1].append(r)
+    level2 = {}
+    group_sizes = {}
+    for gi, (c, (h, rs)) in enumerate(groups.items()):
+        level2[f"g{gi}"] = (F.when(F.col(coarse) == F.lit(c), F.col(key)),
+                            [r - h.below for r in rs])
+        group_sizes[f"g{gi}"] = h.upto - h.below
+    keys = select_ranks(df, level2, group_sizes)
     out = {}
-    for c in distinct:
-        rs = [r for r in wanted if coarse_at[r] == c]
-        offsets = {r: r - less[c] for r in rs}
-        keys = order_values(df.filter(F.col(coarse) == F.lit(c)), key, offsets.values())
+    for gi, (c, (h, rs)) in enumerate(groups.items()):
         for r in rs:
-            out[r] = (c, keys[offsets[r]])
-    return out
+            out[r] = (c, keys[f"g{gi}"][r - h.below].value)
+    return out, hits
 
 
 def count_above(value: Column, edges: Sequence) -> Column:

@@ -21,12 +21,12 @@ from pyspark.sql import functions as F
 
 from segmint.functions.segments import SEGMENT_RULES, rfm_code, rules_code_map, segment_of
 from segmint.operators.order_stats import (
-    composite_order_values,
+    composite_ranks,
     count_above,
     count_above_pairs,
     global_rank,
-    order_values,
     quintile_ranks,
+    select_ranks,
 )
 
 SCORE_COLUMNS = ["recency_score", "frequency_score", "monetary_score"]
@@ -39,11 +39,13 @@ def score_edges(kept: DataFrame, n: int, bins: int = 5) -> dict:
     monetary edges are exact decimals from ``monetary_exact``.
     """
     ranks = quintile_ranks(n, bins)
-    rec = order_values(kept, "recency", ranks, n)
-    mon = order_values(kept, "monetary_exact", ranks, n)
-    freq = composite_order_values(kept, "frequency", "customer_id", ranks, n)
-    return {"recency": [rec[r] for r in ranks],
-            "monetary": [mon[r] for r in ranks],
+    freq, hits = composite_ranks(
+        kept, "frequency", "customer_id", ranks, n,
+        extra={"recency": (F.col("recency"), ranks),
+               "monetary": (F.col("monetary_exact"), ranks)},
+        sizes={"recency": n, "monetary": n})
+    return {"recency": [hits["recency"][r].value for r in ranks],
+            "monetary": [hits["monetary"][r].value for r in ranks],
             "frequency": [freq[r] for r in ranks]}
 
 
@@ -137,8 +139,11 @@ def quintile_edge_table(spark: SparkSession, kept: DataFrame, n: int | None = No
             [(m,) + (None,) * (bins + 1) for m in ("recency", "monetary", "frequency_rank")],
             schema)
     need = edge_positions(n, bins)
-    rec = _interpolated(order_values(kept, "recency", need, n), n, bins)
-    mon = _interpolated(order_values(kept, "monetary_exact", need, n), n, bins)
+    hits = select_ranks(kept, {"recency": (F.col("recency"), need),
+                               "monetary": (F.col("monetary_exact"), need)},
+                        {"recency": n, "monetary": n})
+    rec = _interpolated({r: h.value for r, h in hits["recency"].items()}, n, bins)
+    mon = _interpolated({r: h.value for r, h in hits["monetary"].items()}, n, bins)
     rank = [float(1 + Fraction(j * (n - 1), bins)) for j in range(bins + 1)]
     return spark.createDataFrame(
         [("recency", *rec), ("monetary", *mon), ("frequency_rank", *rank)], schema)
