@@ -7,10 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.config import DEFAULT_ROLES, Roles
+from segmint.config import ANCHOR_OFFSET_DAYS, DEFAULT_ROLES, Roles
 from segmint.functions.columns import calendar_date
 from segmint.operators.cleaning import clean_transactions
-from segmint.plans.rfm import SEGMENT_COLUMNS, kept_customers, lines_up_to, segment_kept
+from segmint.plans.rfm import (
+    SEGMENT_COLUMNS,
+    kept_customers,
+    kept_from_activity,
+    lines_up_to,
+    segment_kept,
+)
+from segmint.session import stable
 
 NO_SEGMENT = "none"
 
@@ -53,15 +60,37 @@ def month_ends(clean: DataFrame, roles: Roles = DEFAULT_ROLES) -> list[dt.date]:
     return out
 
 
-def upsert_month(spark: SparkSession, clean: DataFrame, month_end, history: str,
-                 roles: Roles = DEFAULT_ROLES) -> None:
+def invoice_partials(clean: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
+    """Clean lines summed per (customer, invoice, date): every as-of metric
+    (latest date, distinct invoices, exact spend up to a cut-off) follows
+    exactly from these, and they are far fewer than the lines."""
+    return clean.groupBy(F.col(roles.customer).alias("customer_id"),
+                         F.col(roles.invoice).cast("string").alias("invoice"),
+                         calendar_date(roles.date).alias("d")).agg(
+        F.sum("total_price").alias("amount"))
+
+
+def snapshot_from_partials(partials: DataFrame, month_end) -> DataFrame:
+    """Segments as of ``month_end`` from invoice partials."""
+    upto = partials.filter(F.col("d") <= F.lit(month_end).cast("date"))
+    activity = upto.groupBy("customer_id").agg(
+        F.max("d").alias("last_date"),
+        F.countDistinct("invoice").alias("frequency"),
+        F.sum("amount").alias("monetary_exact"))
+    anchor = upto.select(F.date_add(F.max("d"), ANCHOR_OFFSET_DAYS)).scalar()
+    kept = kept_from_activity(activity, anchor)
+    return segment_kept(kept).select(F.lit(month_end).cast("date").alias("as_of"),
+                                     *SEGMENT_COLUMNS)
+
+
+def upsert_month(spark: SparkSession, snapshot: DataFrame, history: str) -> None:
     """Replace the history's rows of one month-end with a fresh snapshot.
 
     The history is partitioned by ``as_of``; a dynamic partition overwrite
     replaces exactly that month's partition, so a rerun leaves no stale rows
     (customers no longer kept disappear) and other months are untouched.
     """
-    snap = segments_as_of(clean, month_end, roles)
+    snap = snapshot
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
@@ -72,9 +101,16 @@ def upsert_month(spark: SparkSession, clean: DataFrame, month_end, history: str,
 
 def build_history(spark: SparkSession, lines: DataFrame, history: str,
                   months: list | None = None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Upsert every month-end (or the given ones) and return the history."""
+    """Upsert every month-end (or the given ones) and return the history.
+
+    The lines are reduced once to durable invoice partials; each month's
+    snapshot then reads those instead of the raw lines.
+    """
     clean = clean_transactions(lines, roles)
-    for month_end in (months if months is not None else month_ends(clean, roles)):
-        upsert_month(spark, clean, month_end, history, roles)
+    partials = stable(invoice_partials(clean, roles))
+    if months is None:
+        months = month_ends(partials, Roles(date="d"))
+    for month_end in months:
+        upsert_month(spark, snapshot_from_partials(partials, month_end), history)
     out = spark.read.parquet(history)
     return out.select("as_of", *SEGMENT_COLUMNS)
