@@ -55,19 +55,16 @@ def segment_distribution(seg: DataFrame) -> DataFrame:
                     "avg_recency", "avg_frequency", "avg_monetary"))
 
 
-def top_customers_per_segment(seg: DataFrame, n: int = 10, salts: int = 64) -> DataFrame:
+def top_customers_per_segment(seg: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` highest-spending customers of each segment (ties by customer id).
 
-    A segment can hold a large share of all customers, so the ranking is done
-    in two steps: first within (segment, salt) sub-groups spread over the
-    cluster, then among the at most ``salts * n`` survivors of each segment.
+    A segment can hold a large share of all customers.  Spark plans a
+    row-number filter of this form as a group limit: each partition first
+    keeps its own best ``n`` per segment, so at most partitions x ``n`` rows
+    per segment cross the shuffle, however large the segment.
     """
     order = [F.col("monetary").desc(), F.col("customer_id").asc()]
-    salted = seg.withColumn("_salt", F.pmod(F.xxhash64("customer_id"), F.lit(salts)))
-    first = (salted.withColumn("_r", F.row_number().over(
-        Window.partitionBy("segment", "_salt").orderBy(*order)))
-             .filter(F.col("_r") <= n).drop("_r", "_salt"))
-    return (first.withColumn("rank", F.row_number().over(
+    return (seg.withColumn("rank", F.row_number().over(
         Window.partitionBy("segment").orderBy(*order)))
             .filter(F.col("rank") <= n)
             .select("segment", F.col("rank").cast("int"), "customer_id", "recency",

@@ -39,3 +39,10 @@ def test_scoring_adds_no_shuffle(spark, root):
 
     text = plan_text(add_scores(kept.table, kept.n))
     assert "Exchange" not in text
+
+
+def test_top_customers_limit_before_shuffle(spark, root):
+    df = jobs.top_customers_per_segment(spark, os.path.join(root, "sf0.001"))
+    df.collect()
+    text = plan_text(df)
+    assert "WindowGroupLimit" in text and "Partial" in text
