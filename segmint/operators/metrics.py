@@ -60,12 +60,14 @@ def rfm_metrics(clean: DataFrame, roles: Roles = DEFAULT_ROLES,
                 offset_days: int = ANCHOR_OFFSET_DAYS) -> DataFrame:
     """Recency, frequency and monetary value per customer, any total sign.
 
-    The analysis date is a scalar subquery over the clean lines (a map-side
-    maximum, no shuffle) rather than over the grouped table, so the grouping
-    runs once.
+    The grouped table is made durable once; the analysis date is read from
+    it as a single value, so the lines are scanned once.
     """
-    anchor = clean.select(F.date_add(F.max(calendar_date(roles.date)), offset_days)).scalar()
-    return rfm_from_activity(customer_activity(clean, roles, amount), anchor=anchor,
+    from segmint.session import stable
+
+    activity = stable(customer_activity(clean, roles, amount))
+    anchor = activity.agg(F.date_add(F.max("last_date"), offset_days)).first()[0]
+    return rfm_from_activity(activity, anchor=F.lit(anchor).cast("date"),
                              offset_days=offset_days).drop("monetary_exact")
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,7 +72,9 @@ def scaled_points(kept: KeptCustomers) -> tuple[DataFrame, dict]:
     parts = max(1, -(-kept.n // POINTS_PER_TASK))
     if pts.rdd.getNumPartitions() > parts:
         pts = pts.coalesce(parts)
-    return pts, ranges
+    # Every pass reads the points: keep the four columns in memory (a lost
+    # block is rebuilt from the durable customer table).
+    return pts.persist(StorageLevel.MEMORY_AND_DISK), ranges
 
 
 def _engine(points: DataFrame) -> KMeansEngine:

@@ -77,8 +77,7 @@ def snapshot_from_partials(partials: DataFrame, month_end) -> DataFrame:
         F.max("d").alias("last_date"),
         F.countDistinct("invoice").alias("frequency"),
         F.sum("amount").alias("monetary_exact"))
-    anchor = upto.select(F.date_add(F.max("d"), ANCHOR_OFFSET_DAYS)).scalar()
-    kept = kept_from_activity(activity, anchor)
+    kept = kept_from_activity(activity, offset_days=ANCHOR_OFFSET_DAYS)
     return segment_kept(kept).select(F.lit(month_end).cast("date").alias("as_of"),
                                      *SEGMENT_COLUMNS)
 

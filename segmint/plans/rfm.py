@@ -42,17 +42,25 @@ def kept_customers(clean: DataFrame, roles: Roles = DEFAULT_ROLES,
     The analysis date is fixed over all clean lines before the positive-total
     filter drops anyone.
     """
-    anchor = clean.select(F.date_add(F.max(calendar_date(roles.date)), offset_days)).scalar()
-    return kept_from_activity(customer_activity(clean, roles, amount), anchor)
+    return kept_from_activity(customer_activity(clean, roles, amount),
+                              offset_days=offset_days)
 
 
 def kept_from_activity(activity: DataFrame, anchor=None,
                        offset_days: int = ANCHOR_OFFSET_DAYS) -> KeptCustomers:
     """Kept customers from a per-customer activity table (customer_id,
-    last_date, frequency, monetary_exact); the anchor defaults to the
-    latest date of the table plus ``offset_days``."""
-    rfm = rfm_from_activity(activity, anchor, offset_days)
-    kept = stable(positive_only(rfm))
+    last_date, frequency, monetary_exact).
+
+    The activity of every customer is made durable once (the only pass over
+    the lines); the analysis date - latest date plus ``offset_days``, over
+    all customers, before the positive-total filter - is read from it as a
+    single value, and the kept customers are a filter of it.
+    """
+    durable = stable(activity)
+    if anchor is None:
+        anchor = durable.agg(F.date_add(F.max("last_date"), offset_days)).first()[0]
+        anchor = F.lit(anchor).cast("date")
+    kept = positive_only(rfm_from_activity(durable, anchor, offset_days))
     return KeptCustomers(kept, kept.count())
 
 
