@@ -7,8 +7,6 @@ exact selection rounds.
 
 from __future__ import annotations
 
-from fractions import Fraction
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -117,6 +115,6 @@ def approx_edge_table(spark: SparkSession, kept: DataFrame, n: int | None = None
            float(e["recency_range"][1])]
     mon = [float(e["monetary_range"][0]), *[float(v) for v in e["monetary"]],
            float(e["monetary_range"][1])]
-    rank = [float(1 + Fraction(j * (n - 1), bins)) for j in range(bins + 1)]
+    rank = [1.0 + float(j * (n - 1)) / float(bins) for j in range(bins + 1)]
     return spark.createDataFrame(
         [("recency", *rec), ("monetary", *mon), ("frequency_rank", *rank)], schema)

@@ -10,13 +10,25 @@ from segmint.functions.segments import SEGMENT_NAMES
 METRICS = ("recency", "frequency", "monetary")
 
 
+def exact_mean(metric: str):
+    """Mean of a metric that does not depend on summation order.
+
+    Recency and frequency are integers, whose sums are exact.  Monetary
+    values are whole cents held as doubles: they are summed as decimals and
+    converted once, then divided by the count.
+    """
+    if metric == "monetary":
+        total = F.sum(F.col(metric).cast("decimal(32,2)")).cast("double")
+        return total / F.count(F.col(metric))
+    return F.avg(F.col(metric))
+
+
 def cluster_segment_profile(seg: DataFrame) -> DataFrame:
     """Mean and count of raw recency, frequency and monetary per occurring
     (cluster, segment) pair."""
     aggs = []
     for m in METRICS:
-        aggs += [F.avg(F.col(m).cast("double")).alias(f"{m}_mean"),
-                 F.count(m).alias(f"{m}_count")]
+        aggs += [exact_mean(m).alias(f"{m}_mean"), F.count(m).alias(f"{m}_count")]
     return seg.groupBy("cluster", "segment").agg(*aggs)
 
 
@@ -32,7 +44,7 @@ def cluster_profile(seg: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("_n"), F.col("segment"))).alias("_top"))
     sizes = seg.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("customers"),
-        *[F.avg(F.col(m).cast("double")).alias(f"avg_{m}") for m in METRICS])
+        *[exact_mean(m).alias(f"avg_{m}") for m in METRICS])
     return (sizes.join(top, "cluster")
             .select("cluster", "customers", "avg_recency", "avg_frequency", "avg_monetary",
                     F.col("_top.segment").alias("top_segment")))
@@ -45,7 +57,7 @@ def segment_distribution(seg: DataFrame) -> DataFrame:
     names = spark.createDataFrame([(s,) for s in SEGMENT_NAMES], "segment string")
     stats = seg.groupBy("segment").agg(
         F.count(F.lit(1)).alias("customers"),
-        *[F.avg(F.col(m).cast("double")).alias(f"avg_{m}") for m in METRICS])
+        *[exact_mean(m).alias(f"avg_{m}") for m in METRICS])
     total = seg.select(F.count(F.lit(1))).scalar()
     return (names.join(F.broadcast(stats), "segment", "left")
             .select("segment",

@@ -144,6 +144,6 @@ def quintile_edge_table(spark: SparkSession, kept: DataFrame, n: int | None = No
                         {"recency": n, "monetary": n})
     rec = _interpolated({r: h.value for r, h in hits["recency"].items()}, n, bins)
     mon = _interpolated({r: h.value for r, h in hits["monetary"].items()}, n, bins)
-    rank = [float(1 + Fraction(j * (n - 1), bins)) for j in range(bins + 1)]
+    rank = [1.0 + float(j * (n - 1)) / float(bins) for j in range(bins + 1)]
     return spark.createDataFrame(
         [("recency", *rec), ("monetary", *mon), ("frequency_rank", *rank)], schema)

@@ -140,7 +140,8 @@ ORDERED_ROW_INDEX_SQL = _PLAIN + (
 SEGMENT_DISTRIBUTION_SQL = _PLAIN + """
 , names AS (SELECT * FROM (VALUES {names}) t(segment)),
 stats AS (SELECT segment, count(*) AS customers, avg(recency) AS avg_recency,
-                 avg(frequency) AS avg_frequency, avg(monetary) AS avg_monetary
+                 avg(frequency) AS avg_frequency,
+                 CAST(sum(CAST(monetary AS DECIMAL(32,2))) AS DOUBLE) / count(*) AS avg_monetary
           FROM segmented GROUP BY segment),
 total AS (SELECT count(*) AS n FROM segmented)
 SELECT names.segment, CAST(coalesce(stats.customers, 0) AS BIGINT) AS customers,

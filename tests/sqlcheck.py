@@ -44,14 +44,20 @@ def _norm(v):
 
 
 def _key(row):
+    """Sort key: integers exactly, other numbers to 12 significant digits (so
+    last-bit differences between engines do not reorder rows)."""
     out = []
     for v in row:
         if v is None:
-            out.append((0, ""))
-        elif isinstance(v, (int, float, Decimal)) and not isinstance(v, bool):
-            out.append((1, f"{float(v):.9e}"))
+            out.append((0, 0, ""))
+        elif isinstance(v, bool):
+            out.append((1, int(v), ""))
+        elif isinstance(v, int):
+            out.append((1, v, ""))
+        elif isinstance(v, (float, Decimal)):
+            out.append((1, float(f"{float(v):.12g}"), ""))
         else:
-            out.append((2, str(v)))
+            out.append((2, 0, str(v)))
     return out
 
 
@@ -71,11 +77,13 @@ def _same(a, b, rel: float) -> bool:
     if isinstance(a, (int, float, Decimal)) and isinstance(b, (int, float, Decimal)):
         if isinstance(a, Decimal) and isinstance(b, Decimal):
             return a == b
-        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-12)
+        if isinstance(a, int) and isinstance(b, int):
+            return a == b
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=0.0 if rel == 0 else 1e-12)
     return a == b
 
 
-def assert_same(spark_df, data_dir: str, sql: str, rel: float = 1e-9) -> None:
+def assert_same(spark_df, data_dir: str, sql: str, rel: float = float(__import__("os").environ.get("SQLCHECK_REL", "0"))) -> None:
     got = spark_df.toPandas()
     want = run_duckdb(data_dir, sql)
     assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
