@@ -373,6 +373,26 @@ def join_segments_clusters(spark, data_dir):
     return seg.join(clusters, "customer_id", "inner")
 
 
+def segment_country_mix(spark, data_dir):
+    from segmint.operators.profiles import segment_country_mix as mix
+
+    cl = clean(spark, data_dir)
+    return mix(rfm(lines(spark, data_dir)), cl)
+
+
+def cluster_centroids(spark, data_dir):
+    from segmint.operators.profiles import centroids_in_raw_units
+
+    c = cluster_kept(spark, kept(spark, data_dir), "auto")
+    rows = [(i, float(x), float(y), float(z), int(size), r, f, m)
+            for (i, r, f, m), (x, y, z), size in zip(
+                centroids_in_raw_units(c.fit.centers, c.ranges), c.fit.centers, c.fit.sizes)] \
+        if c.fit is not None else []
+    return spark.createDataFrame(rows, "cluster int, recency_n double, frequency_n double, "
+                                       "monetary_n double, customers bigint, recency double, "
+                                       "frequency double, monetary double")
+
+
 def _auto_run(spark, data_dir):
     return run_segmentation(spark, lines(spark, data_dir), "auto")
 

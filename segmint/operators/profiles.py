@@ -81,3 +81,37 @@ def top_customers_per_segment(seg: DataFrame, n: int = 10) -> DataFrame:
             .filter(F.col("rank") <= n)
             .select("segment", F.col("rank").cast("int"), "customer_id", "recency",
                     "frequency", "monetary"))
+
+
+def home_country(clean: DataFrame, customer: str = "customer_id",
+                 country: str = "country") -> DataFrame:
+    """Each customer's country: the one on most of their clean lines (ties
+    to the alphabetically first).  Counted per (customer, country) first, so
+    a very large customer is a handful of rows by the time they meet."""
+    per = (clean.groupBy(F.col(customer).alias("customer_id"), F.col(country).alias("country"))
+           .agg(F.count(F.lit(1)).alias("_n")))
+    return per.groupBy("customer_id").agg(
+        F.min(F.struct(-F.col("_n"), F.col("country"))).alias("_best")) \
+        .select("customer_id", F.col("_best.country").alias("country"))
+
+
+def segment_country_mix(seg: DataFrame, clean: DataFrame) -> DataFrame:
+    """Customers and exact total spend per (home country, segment)."""
+    joined = seg.join(home_country(clean), "customer_id", "inner")
+    return joined.groupBy("country", "segment").agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.sum(F.col("monetary").cast("decimal(32,2)")).cast("double").alias("monetary"))
+
+
+def centroids_in_raw_units(centers, ranges: dict, metrics=METRICS):
+    """Cluster centres mapped back from [0, 1] to raw recency, frequency and
+    monetary (a constant metric maps to its single value)."""
+    rows = []
+    for i, c in enumerate(centers):
+        vals = []
+        for j, m in enumerate(metrics):
+            lo, hi = ranges[m]
+            lo, hi = float(lo), float(hi)
+            vals.append(lo + float(c[j]) * (hi - lo))
+        rows.append((i, *vals))
+    return rows

@@ -222,3 +222,12 @@ cutoffs AS (
   SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS as_of
   FROM bounds, range(date_trunc('month', lo), date_trunc('month', hi) + INTERVAL 1 MONTH,
                      INTERVAL 1 MONTH) g(m))""") + f"SELECT as_of, {_SEG_COLS} FROM segmented"
+SEGMENT_COUNTRY_MIX_SQL = _PLAIN + f"""
+, per AS (SELECT customer_id, country, count(*) AS n FROM invoice_lines
+          WHERE {COMPLETE_LINE} AND NOT contains(invoice, 'C') GROUP BY customer_id, country),
+home AS (SELECT customer_id, first(country ORDER BY n DESC, country) AS country
+         FROM per GROUP BY customer_id)
+SELECT h.country, s.segment, count(*) AS customers,
+       CAST(sum(CAST(s.monetary AS DECIMAL(32,2))) AS DOUBLE) AS monetary
+FROM segmented s JOIN home h USING (customer_id) GROUP BY h.country, s.segment
+"""

@@ -53,6 +53,7 @@ CASES = {
     "round_features": (jobs.round_features, rfm_sql.ROUND_FEATURES_SQL),
     "segment_transitions": (jobs.segment_transitions, rfm_sql.SEGMENT_TRANSITIONS_SQL),
     "elbow_from_costs": (jobs.elbow_from_costs, ELBOW_FROM_COSTS_SQL),
+    "segment_country_mix": (jobs.segment_country_mix, rfm_sql.SEGMENT_COUNTRY_MIX_SQL),
 }
 
 SLOW = {"segment_history_upsert": (jobs.segment_history_upsert,

@@ -107,3 +107,16 @@ def test_close_to_mllib_on_stored_sets(spark, root):
         costs = [KMeans(k=k, seed=s, maxIter=300).fit(data).summary.trainingCost
                  for s in range(5)]
         assert fit.inertia <= min(costs) * 1.05, (g, k, fit.inertia, min(costs))
+
+
+def test_centroids_in_raw_units(spark, root):
+    from segmint import jobs
+
+    data = os.path.join(root, "sf0.001")
+    rows = jobs.cluster_centroids(spark, data).collect()
+    ranges = jobs.feature_ranges(spark, data).first()
+    assert sum(r["customers"] for r in rows) == jobs.kept(spark, data).n
+    for r in rows:
+        assert ranges["recency_min"] - 1e-9 <= r["recency"] <= ranges["recency_max"] + 1e-9
+        span = ranges["monetary_max"] - ranges["monetary_min"]
+        assert r["monetary"] == pytest.approx(ranges["monetary_min"] + r["monetary_n"] * span)
