@@ -128,9 +128,11 @@ def _split_sum(values: np.ndarray, labels: np.ndarray, bins: int, low_bits: int)
 def _lloyd_batches(batches, spec, features, group_col, id_col, lower):
     """Per-partition partial sums for every model in ``spec``.
 
-    ``spec`` maps group -> list of (model_id, centers).  Yields one row per
-    (model, cluster) with counts and exact coordinate and cost sums, plus a
-    row with cluster -1 holding the model's farthest point.
+    ``spec`` maps group -> list of (model_id, centers).  Models with the same
+    k are evaluated together as one (points x models x k) array.  Yields one
+    row per (model, cluster) with counts and exact coordinate and cost sums,
+    plus a row with cluster -1 holding the model's farthest point (largest
+    distance, then smallest id).
     """
     d = len(features)
     acc: dict[int, dict] = {}
@@ -142,34 +144,59 @@ def _lloyd_batches(batches, spec, features, group_col, id_col, lower):
                 continue
             X = sub[list(features)].to_numpy(dtype=np.float64)
             pid = sub[id_col].to_numpy(dtype=np.int64)
+            n = len(pid)
             Xq = np.rint((X - lower) * COORD_SCALE).astype(np.int64)
+            xhi, xlo = Xq >> 16, Xq & _LO16
+            by_k: dict[int, list] = {}
             for model_id, C in models:
-                k = C.shape[0]
-                d2 = _sqdist(X, C)
-                lab = np.argmin(d2, axis=1)
-                dmin = d2[np.arange(len(lab)), lab]
-                a = acc.get(model_id)
-                if a is None:
-                    a = acc[model_id] = {
-                        "cnt": np.zeros(k, np.int64),
-                        "shi": np.zeros((k, d), np.int64), "slo": np.zeros((k, d), np.int64),
-                        "chi": np.zeros(k, np.int64), "clo": np.zeros(k, np.int64),
-                        "far": None}
-                a["cnt"] += np.bincount(lab, minlength=k)
+                by_k.setdefault(C.shape[0], []).append((model_id, C))
+            for k, group in by_k.items():
+                ids = [m for m, _C in group]
+                R = len(ids)
+                C = np.stack([c for _m, c in group])                  # R x k x d
+                d2 = None
                 for j in range(d):
-                    hi, lo = _split_sum(Xq[:, j], lab, k, 16)
-                    a["shi"][:, j] += hi
-                    a["slo"][:, j] += lo
-                dq = np.rint(dmin * COST_SCALE).astype(np.int64)
-                hi, lo = _split_sum(dq, lab, k, 21)
-                a["chi"] += hi
-                a["clo"] += lo
-                # farthest point: largest distance, then smallest id
-                order = np.lexsort((pid, -dq))
-                i = order[0]
-                cand = (int(dq[i]), -int(pid[i]), X[i].tolist())
-                if a["far"] is None or cand[:2] > a["far"][:2]:
-                    a["far"] = cand
+                    diff = X[:, j, None, None] - C[None, :, :, j]      # n x R x k
+                    sq = diff * diff
+                    d2 = sq if d2 is None else d2 + sq
+                lab = np.argmin(d2, axis=2)                            # n x R
+                dmin = np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
+                flat = (lab + np.arange(R)[None, :] * k).ravel()       # model-major bins
+                bins = R * k
+                cnt = np.bincount(flat, minlength=bins)
+                dq = np.rint(dmin * COST_SCALE).astype(np.int64)      # n x R
+                chi = np.bincount(flat, weights=(dq >> 21).ravel().astype(np.float64),
+                                  minlength=bins)
+                clo = np.bincount(flat, weights=(dq & _LO21).ravel().astype(np.float64),
+                                  minlength=bins)
+                shi = np.empty((bins, d))
+                slo = np.empty((bins, d))
+                for j in range(d):
+                    shi[:, j] = np.bincount(flat, weights=np.repeat(xhi[:, j], R).astype(
+                        np.float64), minlength=bins)
+                    slo[:, j] = np.bincount(flat, weights=np.repeat(xlo[:, j], R).astype(
+                        np.float64), minlength=bins)
+                top = dq.max(axis=0)                                   # R
+                masked = np.where(dq == top[None, :], pid[:, None], np.iinfo(np.int64).max)
+                far_i = np.argmin(masked, axis=0)                      # smallest id at max
+                for r, model_id in enumerate(ids):
+                    sl = slice(r * k, (r + 1) * k)
+                    a = acc.get(model_id)
+                    if a is None:
+                        a = acc[model_id] = {
+                            "cnt": np.zeros(k, np.int64),
+                            "shi": np.zeros((k, d), np.int64), "slo": np.zeros((k, d), np.int64),
+                            "chi": np.zeros(k, np.int64), "clo": np.zeros(k, np.int64),
+                            "far": None}
+                    a["cnt"] += cnt[sl]
+                    a["chi"] += np.rint(chi[sl]).astype(np.int64)
+                    a["clo"] += np.rint(clo[sl]).astype(np.int64)
+                    a["shi"] += np.rint(shi[sl]).astype(np.int64)
+                    a["slo"] += np.rint(slo[sl]).astype(np.int64)
+                    i = far_i[r]
+                    cand = (int(dq[i, r]), -int(pid[i]), X[i].tolist())
+                    if a["far"] is None or cand[:2] > a["far"][:2]:
+                        a["far"] = cand
     rows = []
     for model_id, a in acc.items():
         k = len(a["cnt"])
