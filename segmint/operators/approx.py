@@ -15,31 +15,23 @@ from segmint.operators.order_stats import count_above, count_above_pairs, quinti
 
 # Quantile sketch accuracy: rank error about n / ACCURACY (0.01 n needs 100).
 ACCURACY = 10_000
-# HyperLogLog register exponent: 2^12 registers, about 1.6% standard error.
-HLL_LG_K = 12
-# Customers estimated at or below this many invoices are counted exactly.
-EXACT_BELOW = 200
+# Theta sketch size, 2^12 entries: exact up to 4,096 distinct values,
+# about 1.6% relative standard error beyond.
+THETA_LG_ENTRIES = 12
 
 
 def approx_customer_frequency(clean: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFrame:
-    """Distinct invoices per customer from HyperLogLog sketches.
+    """Distinct invoices per customer from Theta sketches.
 
-    Small counts (up to ``EXACT_BELOW`` by the estimate) are replaced by the
-    exact distinct count; those customers' lines are few, so the exact pass
-    over them is cheap, and the sketch covers the customers with long
-    histories.
+    One aggregation: each task builds a bounded sketch per customer and only
+    sketches cross the shuffle, however many lines a customer has.  Below
+    the sketch size every hashed invoice is kept, so counts up to 4,096 are
+    exact (up to 64-bit hash collisions); larger counts are estimates.
     """
-    cust, inv = F.col(roles.customer).alias("customer_id"), F.col(roles.invoice).cast("string")
-    est = clean.groupBy(cust).agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg(inv, HLL_LG_K)).alias("est"))
-    small = est.filter(F.col("est") <= EXACT_BELOW).select("customer_id")
-    exact = (clean.select(cust, inv.alias("_inv"))
-             .join(small, "customer_id", "left_semi")
-             .groupBy("customer_id").agg(F.countDistinct("_inv").alias("exact")))
-    return (est.join(exact, "customer_id", "left")
-            .select("customer_id",
-                    F.greatest(F.lit(1), F.coalesce("exact", "est")).cast("bigint")
-                    .alias("frequency")))
+    return clean.groupBy(F.col(roles.customer).alias("customer_id")).agg(
+        F.greatest(F.lit(1), F.theta_sketch_estimate(
+            F.theta_sketch_agg(F.col(roles.invoice).cast("string"), THETA_LG_ENTRIES)))
+        .cast("bigint").alias("frequency"))
 
 
 def approx_edges(kept: DataFrame, n: int, bins: int = 5) -> dict:

@@ -49,6 +49,7 @@ def test_approx_frequency(spark, root):
               for r in jobs.approx_customer_frequency(spark, data).collect()}
     assert exact.keys() == approx.keys()
     big = [c for c, f in exact.items() if f > 100]
+    assert big, "the table should hold customers with long histories"
     for c, f in exact.items():
         if f <= 100:
             assert approx[c] == f
