@@ -3,15 +3,23 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from segmint.config import ANCHOR_OFFSET_DAYS, DEFAULT_ROLES, Roles
+
+# Exact type of a customer's summed spend.
+AMOUNT_SUM_TYPE = "decimal(32,2)"
+# Month-ends scored at the same time (each is a few small Spark jobs).
+MONTHS_IN_FLIGHT = 4
 from segmint.functions.columns import calendar_date
 from segmint.operators.cleaning import clean_transactions
+from segmint.operators.metrics import positive_only, rfm_from_activity
 from segmint.plans.rfm import (
     SEGMENT_COLUMNS,
+    KeptCustomers,
     kept_customers,
     kept_from_activity,
     lines_up_to,
@@ -71,7 +79,7 @@ def invoice_partials(clean: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
 
 
 def snapshot_from_partials(partials: DataFrame, month_end) -> DataFrame:
-    """Segments as of ``month_end`` from invoice partials."""
+    """Segments as of ``month_end`` from invoice partials (one cut-off)."""
     upto = partials.filter(F.col("d") <= F.lit(month_end).cast("date"))
     activity = upto.groupBy("customer_id").agg(
         F.max("d").alias("last_date"),
@@ -82,6 +90,39 @@ def snapshot_from_partials(partials: DataFrame, month_end) -> DataFrame:
                                      *SEGMENT_COLUMNS)
 
 
+def month_end_activity(partials: DataFrame, last_month) -> DataFrame:
+    """Every customer's activity as of every month-end from their first month
+    to ``last_month``: (as_of, customer_id, last_date, frequency,
+    monetary_exact), built in one pass.
+
+    Per (customer, month): invoices first seen that month, spend and latest
+    date.  Running sums and maxima over a window partitioned by customer
+    (one row per month, so a very large customer is a short partition) give
+    the as-of values exactly: an invoice counts from its first dated line,
+    spend and latest date from the lines up to the month's end.
+    """
+    month = F.last_day("d")
+    first = partials.groupBy("customer_id", "invoice").agg(F.min("d").alias("d"))
+    new_inv = first.groupBy("customer_id", month.alias("as_of")).agg(
+        F.count(F.lit(1)).alias("new_inv"))
+    spend = partials.groupBy("customer_id", month.alias("as_of")).agg(
+        F.sum("amount").alias("spend"), F.max("d").alias("last_d"))
+    per_month = new_inv.join(spend, ["customer_id", "as_of"], "full_outer")
+    starts = per_month.groupBy("customer_id").agg(F.min("as_of").alias("first_month"))
+    grid = starts.select("customer_id", F.explode(F.sequence(
+        F.trunc("first_month", "month"), F.trunc(F.lit(last_month).cast("date"), "month"),
+        F.expr("interval 1 month"))).alias("_m")).select(
+        "customer_id", F.last_day("_m").alias("as_of"))
+    running = Window.partitionBy("customer_id").orderBy("as_of").rowsBetween(
+        Window.unboundedPreceding, 0)
+    return (grid.join(per_month, ["customer_id", "as_of"], "left")
+            .select("as_of", "customer_id",
+                    F.max("last_d").over(running).alias("last_date"),
+                    F.sum(F.coalesce("new_inv", F.lit(0))).over(running).alias("frequency"),
+                    F.sum(F.coalesce("spend", F.lit(0))).over(running)
+                    .cast(AMOUNT_SUM_TYPE).alias("monetary_exact")))
+
+
 def upsert_month(spark: SparkSession, snapshot: DataFrame, history: str) -> None:
     """Replace the history's rows of one month-end with a fresh snapshot.
 
@@ -89,27 +130,66 @@ def upsert_month(spark: SparkSession, snapshot: DataFrame, history: str) -> None
     replaces exactly that month's partition, so a rerun leaves no stale rows
     (customers no longer kept disappear) and other months are untouched.
     """
-    snap = snapshot
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        snap.write.mode("overwrite").partitionBy("as_of").parquet(history)
+        snapshot.write.mode("overwrite").partitionBy("as_of").parquet(history)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
 
+def month_folder(history: str, month_end) -> str:
+    """The partition folder of one month-end in the history table."""
+    return f"{history.rstrip('/')}/as_of={dt.date.fromisoformat(str(month_end)).isoformat()}"
+
+
 def build_history(spark: SparkSession, lines: DataFrame, history: str,
                   months: list | None = None, roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Upsert every month-end (or the given ones) and return the history.
 
-    The lines are reduced once to durable invoice partials; each month's
-    snapshot then reads those instead of the raw lines.
+    The lines are reduced once to invoice partials and then, in one pass, to
+    every customer's activity at every month-end.  That table is written
+    partitioned by month-end in ``<history>_activity``, so scoring a month
+    reads only that month's customers.
     """
     clean = clean_transactions(lines, roles)
     partials = stable(invoice_partials(clean, roles))
     if months is None:
         months = month_ends(partials, Roles(date="d"))
-    for month_end in months:
-        upsert_month(spark, snapshot_from_partials(partials, month_end), history)
+    if not months:
+        return spark.read.parquet(history).select("as_of", *SEGMENT_COLUMNS) \
+            if _exists(spark, history) else None
+    staged = f"{history.rstrip('/')}_activity"
+    last = max(dt.date.fromisoformat(str(m)) for m in months)
+    # lines after the last month-end asked for cannot change any snapshot
+    relevant = partials.filter(F.col("d") <= F.lit(last))
+    activity = month_end_activity(relevant, last).filter(
+        F.col("as_of").isin([F.lit(m).cast("date") for m in months]))
+    activity.write.mode("overwrite").partitionBy("as_of").parquet(staged)
+    staged_rows = spark.read.parquet(staged)
+    # Analysis date and kept-customer count of every month in one pass.
+    stats = {r["as_of"]: r for r in staged_rows.groupBy("as_of").agg(
+        F.date_add(F.max("last_date"), ANCHOR_OFFSET_DAYS).alias("anchor"),
+        F.count(F.when(F.col("monetary_exact") > 0, 1)).alias("kept")).collect()}
+
+    def one_month(month_end) -> None:
+        day = dt.date.fromisoformat(str(month_end))
+        rows = staged_rows.filter(F.col("as_of") == F.lit(day)).drop("as_of")
+        stat = stats.get(day)
+        anchor = F.lit(stat["anchor"] if stat else None).cast("date")
+        kept = KeptCustomers(positive_only(rfm_from_activity(rows, anchor)),
+                             stat["kept"] if stat else 0)
+        # Each month is its own partition folder: overwriting it replaces
+        # exactly that month, and months can be written side by side.
+        segment_kept(kept).write.mode("overwrite").parquet(month_folder(history, day))
+
+    with ThreadPoolExecutor(max_workers=MONTHS_IN_FLIGHT) as pool:
+        list(pool.map(one_month, months))
     out = spark.read.parquet(history)
     return out.select("as_of", *SEGMENT_COLUMNS)
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)

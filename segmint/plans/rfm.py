@@ -47,16 +47,18 @@ def kept_customers(clean: DataFrame, roles: Roles = DEFAULT_ROLES,
 
 
 def kept_from_activity(activity: DataFrame, anchor=None,
-                       offset_days: int = ANCHOR_OFFSET_DAYS) -> KeptCustomers:
+                       offset_days: int = ANCHOR_OFFSET_DAYS,
+                       durable: bool = False) -> KeptCustomers:
     """Kept customers from a per-customer activity table (customer_id,
     last_date, frequency, monetary_exact).
 
     The activity of every customer is made durable once (the only pass over
     the lines); the analysis date - latest date plus ``offset_days``, over
     all customers, before the positive-total filter - is read from it as a
-    single value, and the kept customers are a filter of it.
+    single value, and the kept customers are a filter of it.  Pass
+    ``durable=True`` when ``activity`` already reads a written table.
     """
-    durable = stable(activity)
+    durable = activity if durable else stable(activity)
     if anchor is None:
         anchor = durable.agg(F.date_add(F.max("last_date"), offset_days)).first()[0]
         anchor = F.lit(anchor).cast("date")
