@@ -41,8 +41,8 @@ from segmint.operators.scoring import (
 from segmint.plans import history as hist
 from segmint.plans.clustering import cluster_kept, elbow_of, scaled_points, sweep_curve
 from segmint.plans.requests import run_requests, validate_requests
-from segmint.plans.rfm import RFM_COLUMNS, SEGMENT_COLUMNS, kept_customers, rfm_segments as rfm
-from segmint.plans.segmentation import OUTPUT_COLUMNS, run_segmentation, write_curve
+from segmint.plans.rfm import RFM_COLUMNS, kept_customers, rfm_segments as rfm
+from segmint.plans.segmentation import run_segmentation, write_curve
 from segmint.session import checkpoint_dir
 from segmint.sinks.export import read_exported_csv
 from segmint.sinks.publish import read_published

@@ -116,15 +116,6 @@ def _sqdist(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return out
 
 
-def _split_sum(values: np.ndarray, labels: np.ndarray, bins: int, low_bits: int):
-    """Exact per-label sums of non-negative int64 ``values`` as (hi, lo) int64."""
-    hi = values >> low_bits
-    lo = values & ((1 << low_bits) - 1)
-    s_hi = np.bincount(labels, weights=hi.astype(np.float64), minlength=bins)
-    s_lo = np.bincount(labels, weights=lo.astype(np.float64), minlength=bins)
-    return np.rint(s_hi).astype(np.int64), np.rint(s_lo).astype(np.int64)
-
-
 def _lloyd_batches(batches, spec, features, group_col, id_col, lower):
     """Per-partition partial sums for every model in ``spec``.
 
@@ -568,14 +559,3 @@ def assign_by_group(points: DataFrame, centers_by_group: dict, group_col: str,
         cond = F.col(group_col) == F.lit(g)
         expr = F.when(cond, lab) if expr is None else expr.when(cond, lab)
     return points.withColumn(label, expr if expr is not None else F.lit(None).cast("int"))
-
-
-def population_inertia(points: DataFrame, features: Sequence[str] = ("x", "y", "z"),
-                       group_col: str | None = None) -> DataFrame:
-    """k = 1 cost: n times the sum of the population variances."""
-    total = None
-    for f in features:
-        v = F.var_pop(f)
-        total = v if total is None else total + v
-    aggs = [(F.count(F.lit(1)) * total).alias("inertia")]
-    return points.groupBy(group_col).agg(*aggs) if group_col else points.agg(*aggs)

@@ -13,14 +13,12 @@ from segmint.config import (
     AUTO_K_RANGE,
     KMEANS_MAX_ITER,
     KMEANS_RESTARTS,
-    MANUAL_K_RANGE,
     SWEEP_PASSES,
 )
 from segmint.functions.elbow import elbow_point
 from segmint.operators.features import SCALED, minmax_scale, range_values
 from segmint.operators.kmeans import KMeansEngine, KMeansFit, Sweep, assign_clusters
 from segmint.plans.rfm import KeptCustomers
-from segmint.session import stable
 
 
 def parse_k(value, low: int = 1, high: int = 29) -> int:

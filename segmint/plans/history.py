@@ -78,18 +78,6 @@ def invoice_partials(clean: DataFrame, roles: Roles = DEFAULT_ROLES) -> DataFram
         F.sum("total_price").alias("amount"))
 
 
-def snapshot_from_partials(partials: DataFrame, month_end) -> DataFrame:
-    """Segments as of ``month_end`` from invoice partials (one cut-off)."""
-    upto = partials.filter(F.col("d") <= F.lit(month_end).cast("date"))
-    activity = upto.groupBy("customer_id").agg(
-        F.max("d").alias("last_date"),
-        F.countDistinct("invoice").alias("frequency"),
-        F.sum("amount").alias("monetary_exact"))
-    kept = kept_from_activity(activity, offset_days=ANCHOR_OFFSET_DAYS)
-    return segment_kept(kept).select(F.lit(month_end).cast("date").alias("as_of"),
-                                     *SEGMENT_COLUMNS)
-
-
 def month_end_activity(partials: DataFrame, last_month) -> DataFrame:
     """Every customer's activity as of every month-end from their first month
     to ``last_month``: (as_of, customer_id, last_date, frequency,
@@ -123,21 +111,6 @@ def month_end_activity(partials: DataFrame, last_month) -> DataFrame:
                     .cast(AMOUNT_SUM_TYPE).alias("monetary_exact")))
 
 
-def upsert_month(spark: SparkSession, snapshot: DataFrame, history: str) -> None:
-    """Replace the history's rows of one month-end with a fresh snapshot.
-
-    The history is partitioned by ``as_of``; a dynamic partition overwrite
-    replaces exactly that month's partition, so a rerun leaves no stale rows
-    (customers no longer kept disappear) and other months are untouched.
-    """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snapshot.write.mode("overwrite").partitionBy("as_of").parquet(history)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def month_folder(history: str, month_end) -> str:
     """The partition folder of one month-end in the history table."""
     return f"{history.rstrip('/')}/as_of={dt.date.fromisoformat(str(month_end)).isoformat()}"

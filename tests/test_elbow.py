@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-
 from segmint.functions.elbow import clean_curves, find_elbows
 
 CURVES = {
