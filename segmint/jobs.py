@@ -406,10 +406,12 @@ def cluster_profile(spark, data_dir):
 
 
 def assign_new_customers(spark, data_dir, cutoff=CUTOFF):
-    from segmint.plans.rfm import lines_up_to
+    from segmint.plans.history import invoice_partials, kept_as_of
+    from segmint.session import stable
 
     cl = clean(spark, data_dir)
-    train = kept_customers(lines_up_to(cl, cutoff))
+    partials = stable(invoice_partials(cl))
+    train = kept_as_of(partials, cutoff)
     model = cluster_kept(spark, train, "auto")
     model_dir = output_dir(spark, "customer_model", data_dir)
     rows = [("range", name, None, float(lo), float(hi), None, None, None)
@@ -419,7 +421,7 @@ def assign_new_customers(spark, data_dir, cutoff=CUTOFF):
     spark.createDataFrame(rows, "part string, feature string, cluster int, lo double, "
                                 "hi double, x double, y double, z double") \
         .coalesce(1).write.mode("overwrite").parquet(model_dir)
-    current = kept_customers(cl)
+    current = kept_as_of(partials, "9999-12-31")
     scaled = scale(current.table, model.ranges).select("customer_id", *SCALED)
     return assign_clusters(scaled, model.fit.centers, SCALED)
 

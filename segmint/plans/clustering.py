@@ -196,3 +196,22 @@ def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
         out[m] = Clustering(assign_clusters(points, fit.centers, SCALED), fit.k,
                             fallback if m == "auto" else False, curve, fit, ranges)
     return out
+
+
+def cluster_with_curve(spark: SparkSession, kept: KeptCustomers, k, curve_ks,
+                       restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
+                       seed: int = 0) -> Clustering:
+    """Cluster with a given k and report the cost curve over ``curve_ks`` from
+    the same sweep; the chosen fit is then run to its exact fixed point."""
+    k = parse_k(k)
+    points, ranges = scaled_points(kept)
+    if kept.n == 0:
+        empty = points.withColumn("cluster", F.lit(None).cast("int"))
+        return Clustering(empty, 0, False, [], None, ranges)
+    ks = sorted(set(curve_ks) | {k})
+    curve, best = sweep_curve(points, ks, restarts, max_iter, seed)
+    chosen = k if k in best else max(best)
+    fit = _engine(points).refine(best[chosen], max_iter)
+    curve = [(kk, c) for kk, c in curve if kk in set(curve_ks)]
+    return Clustering(assign_clusters(points, fit.centers, SCALED), fit.k, False, curve,
+                      fit, ranges)

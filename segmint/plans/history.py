@@ -38,14 +38,30 @@ def segments_as_of(clean: DataFrame, cutoff, roles: Roles = DEFAULT_ROLES) -> Da
                                      *SEGMENT_COLUMNS)
 
 
+def kept_as_of(partials: DataFrame, cutoff) -> KeptCustomers:
+    """Kept customers at ``cutoff`` from invoice partials (see
+    :func:`invoice_partials`), exactly as from the lines up to that date."""
+    upto = partials.filter(F.col("d") <= F.lit(cutoff).cast("date"))
+    activity = upto.groupBy("customer_id").agg(
+        F.max("d").alias("last_date"),
+        F.countDistinct("invoice").alias("frequency"),
+        F.sum("amount").alias("monetary_exact"))
+    return kept_from_activity(activity, offset_days=ANCHOR_OFFSET_DAYS)
+
+
 def segment_transitions(clean: DataFrame, first, second,
                         roles: Roles = DEFAULT_ROLES) -> DataFrame:
     """Customers per (segment at ``first``, segment at ``second``); a customer
-    not kept at a date is in segment ``none`` there."""
-    a = segments_as_of(clean, first, roles).select("customer_id",
-                                                   F.col("segment").alias("from_segment"))
-    b = segments_as_of(clean, second, roles).select("customer_id",
-                                                    F.col("segment").alias("to_segment"))
+    not kept at a date is in segment ``none`` there.
+
+    Both dates are read from one durable table of invoice partials, so the
+    lines are scanned once.
+    """
+    partials = stable(invoice_partials(clean, roles))
+    a = segment_kept(kept_as_of(partials, first)).select(
+        "customer_id", F.col("segment").alias("from_segment"))
+    b = segment_kept(kept_as_of(partials, second)).select(
+        "customer_id", F.col("segment").alias("to_segment"))
     return (a.join(b, "customer_id", "full_outer")
             .select(F.coalesce("from_segment", F.lit(NO_SEGMENT)).alias("from_segment"),
                     F.coalesce("to_segment", F.lit(NO_SEGMENT)).alias("to_segment"))

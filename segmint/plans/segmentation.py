@@ -26,7 +26,14 @@ from segmint.operators.order_stats import global_rank
 from segmint.operators.profiles import cluster_segment_profile
 from segmint.operators.scoring import add_scores, add_segment
 from segmint.operators.features import minmax_scale
-from segmint.plans.clustering import Clustering, cluster_kept, curve_frame, parse_k
+from segmint.config import MANUAL_K_RANGE
+from segmint.plans.clustering import (
+    Clustering,
+    cluster_kept,
+    cluster_with_curve,
+    curve_frame,
+    parse_k,
+)
 from segmint.plans.rfm import KeptCustomers, kept_customers
 from segmint.sinks.export import export_csv
 from segmint.sinks.publish import publish_table
@@ -95,14 +102,15 @@ def run_segmentation(spark: SparkSession, lines: DataFrame, mode="auto",
         mode = parse_k(mode)
     clean = clean_transactions(lines, roles, subset, marker)
     kept = kept_customers(clean, roles)
-    run = segment_and_cluster(spark, kept, "auto" if auto else mode, restarts, max_iter, seed)
+    clustering = None
+    if not auto and curve_path is not None:
+        # The user's k comes out of the same sweep that draws the k = 1..29 curve.
+        clustering = cluster_with_curve(spark, kept, mode, MANUAL_K_RANGE, restarts,
+                                        max_iter, seed)
+    run = segment_and_cluster(spark, kept, "auto" if auto else mode, restarts, max_iter, seed,
+                              clustering=clustering)
     if curve_path is not None:
-        curve = run.curve
-        if not auto:
-            from segmint.plans.clustering import sweep_curve, scaled_points
-            pts, _ = scaled_points(kept)
-            curve, _best = sweep_curve(pts, range(1, 30), restarts, max_iter, seed)
-        write_curve(spark, curve, run.k, run.fallback, curve_path)
+        write_curve(spark, run.curve, run.k, run.fallback, curve_path)
     if profile_path is not None:
         profile = cluster_segment_profile(run.unrounded)
         profile.write.mode("overwrite").parquet(profile_path)

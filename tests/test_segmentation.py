@@ -11,10 +11,15 @@ from segmint import jobs
 from segmint.plans.segmentation import OUTPUT_COLUMNS, run_segmentation
 
 
-@pytest.mark.parametrize("mode", ["auto", 3])
-def test_segmentation_laws(spark, root, mode):
+@pytest.mark.parametrize("mode,with_curve", [("auto", False), (3, False), (4, True)])
+def test_segmentation_laws(spark, root, scratch, mode, with_curve):
     data = os.path.join(root, "sf0.001")
-    run = run_segmentation(spark, jobs.lines(spark, data), mode)
+    curve = os.path.join(scratch, "curve") if with_curve else None
+    run = run_segmentation(spark, jobs.lines(spark, data), mode, curve_path=curve)
+    if with_curve:
+        written = spark.read.parquet(curve).orderBy("k").collect()
+        assert [r["k"] for r in written] == list(range(1, 30))
+        assert [r["k"] for r in written if r["chosen"]] == [mode]
     res = run.unrounded.toPandas().sort_values("customer_id")
     assert list(run.result.columns) == OUTPUT_COLUMNS
     seg = jobs.rfm_segments(spark, data).toPandas().sort_values("customer_id")
