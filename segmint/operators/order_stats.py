@@ -271,12 +271,16 @@ def global_rank(df: DataFrame, key: str, coarse: str | None = None,
     """Add ``name``: the 1-based position of each row in the order by
     (``coarse``, ``key``), which must be unique.
 
-    Buckets are coarse values; a coarse value holding more than
-    ``bucket_rows`` rows is split into sub-buckets at approximate quantiles
-    of ``key``.  Bucket sizes (one row per bucket) are prefix-summed and
-    joined back; positions inside a bucket come from a window partitioned by
-    the bucket, so no task sees more than about ``bucket_rows`` rows.
+    Buckets are coarse values.  When some coarse values hold more than
+    ``bucket_rows`` rows (at most n / bucket_rows of them, so their list is
+    small), their rows are split further by ranges of ``key`` cut at
+    approximate quantiles and found by binary search (``Bucketizer``), so no
+    bucket holds much more than ``bucket_rows`` rows.  Bucket sizes (one row
+    per bucket) are prefix-summed and joined back; positions inside a bucket
+    come from a window partitioned by the bucket.
     """
+    from pyspark.ml.feature import Bucketizer
+
     base = df if coarse is not None else df.withColumn("_coarse", F.lit(0))
     cc = coarse if coarse is not None else "_coarse"
     sizes = base.groupBy(cc).agg(F.count(F.lit(1)).alias("_n"))
@@ -285,19 +289,21 @@ def global_rank(df: DataFrame, key: str, coarse: str | None = None,
     largest, groups, hot_groups = (stats[0] or 0), stats[1], stats[2]
     parts = max(1, min(1024, math.ceil(largest / bucket_rows)))
     if parts > 1:
-        fracs = [i / parts for i in range(1, parts)]
-        hot = sizes.filter(F.col("_n") > bucket_rows).select(cc)
-        splits = (base.join(hot, cc, "left_semi").groupBy(cc)
-                  .agg(F.percentile_approx(key, fracs, SKETCH_ACCURACY).alias("_splits")))
-        with_splits = base.join(F.broadcast(splits) if hot_groups <= MAX_BROADCAST_BUCKETS
-                                else splits, cc, "left")
-        bucketed = with_splits.withColumn(
-            "_sub", F.coalesce(F.size(F.filter("_splits", lambda s: s < F.col(key))),
-                               F.lit(0))).drop("_splits")
+        hot = [r[0] for r in sizes.filter(F.col("_n") > bucket_rows).select(cc).collect()]
+        in_hot = F.col(cc).isin(hot)
+        keyd = F.col(key).cast("double")
+        cuts = base.filter(in_hot).agg(F.percentile_approx(
+            keyd, [i / parts for i in range(1, parts)], SKETCH_ACCURACY)).first()[0]
+        splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
+        bucketizer = Bucketizer(splits=splits, inputCol="_keyd", outputCol="_b")
+        bucketed = (bucketizer.transform(base.withColumn("_keyd", keyd))
+                    .withColumn("_sub", F.when(in_hot, F.col("_b").cast("int"))
+                                .otherwise(F.lit(0)))
+                    .drop("_keyd", "_b"))
     else:
         bucketed = base.withColumn("_sub", F.lit(0))
     counts = bucketed.groupBy(cc, "_sub").agg(F.count(F.lit(1)).alias("_cnt"))
-    # Prefix sums over the bucket table (one row per bucket, not per customer).
+    # Prefix sums over the bucket table (one row per bucket, not per row).
     running = Window.orderBy(cc, "_sub").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(cc, "_sub", F.coalesce(F.sum("_cnt").over(running),
                                                    F.lit(0)).alias("_offset"))
