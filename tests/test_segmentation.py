@@ -48,3 +48,19 @@ def test_manual_k_rejected_before_reading(spark):
         with pytest.raises(ValueError):
             parse_k(bad)
     assert parse_k(" 05 ") == 5
+
+
+def test_no_clean_lines_give_no_rows(spark, root, scratch):
+    from pyspark.sql import functions as F
+
+    from segmint.sinks.export import read_exported_csv
+    from segmint.jobs import SEGMENTATION_SCHEMA
+
+    lines = jobs.lines(spark, os.path.join(root, "sf0.001")).filter(
+        F.col("invoice").startswith("C") | F.col("invoice").contains("C"))
+    csv = os.path.join(scratch, "csv")
+    run = run_segmentation(spark, lines, "auto", csv_path=csv,
+                           curve_path=os.path.join(scratch, "curve"))
+    assert run.result.count() == 0
+    assert run.result.columns == OUTPUT_COLUMNS
+    assert read_exported_csv(spark, csv, SEGMENTATION_SCHEMA).count() == 0
