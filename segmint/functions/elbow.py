@@ -2,8 +2,8 @@
 
 Over the m points of a curve in k order: scale k to x and cost to y by
 min-max (0 where the range is empty) and take d = (1 - y) - x.  Every
-interior point whose d is at least both neighbours' is a candidate with
-threshold d - 1/(m - 1).  Walking the curve, a point whose d falls below the
+interior point whose d is above its left neighbour's and at least its right
+neighbour's is a candidate with threshold d - 1/(m - 1).  Walking the curve, a point whose d falls below the
 threshold of the latest candidate before it makes that candidate the elbow;
 the first such fall wins.  Without one, the elbow falls back to the largest d
 (smallest k on ties) and is flagged.  Curves of fewer than three points take
@@ -49,7 +49,7 @@ def find_elbows(curves: DataFrame, curve: str = "curve_id", k: str = "k",
     prev_d, next_d = F.lag("_d").over(ordered), F.lead("_d").over(ordered)
     marked = (scaled
               .withColumn("_cand", prev_d.isNotNull() & next_d.isNotNull()
-                          & (F.col("_d") >= prev_d) & (F.col("_d") >= next_d))
+                          & (F.col("_d") > prev_d) & (F.col("_d") >= next_d))
               .withColumn("_thr", F.col("_d") - F.lit(1.0) / (F.col("_m") - 1)))
     latest = F.last(F.when(F.col("_cand"), F.struct(F.col(k).alias("ck"),
                                                     F.col("_thr").alias("thr"))),
@@ -97,7 +97,7 @@ def elbow_point(points: list[tuple[int, float]]) -> tuple[int, bool]:
     for i in range(m):
         if active is not None and d[i] < active[1]:
             return pts[active[0]][0], False
-        if 0 < i < m - 1 and d[i] >= d[i - 1] and d[i] >= d[i + 1]:
+        if 0 < i < m - 1 and d[i] > d[i - 1] and d[i] >= d[i + 1]:
             active = (i, d[i] - 1.0 / (m - 1))
     best = min(range(m), key=lambda i: (-d[i], pts[i][0]))
     return pts[best][0], True

@@ -19,7 +19,7 @@ s AS (
 d AS (SELECT *, (1.0::DOUBLE - y) - x AS d FROM s),
 nb AS (SELECT *, lag(d) OVER o AS pd, lead(d) OVER o AS nd
        FROM d WINDOW o AS (PARTITION BY curve_id ORDER BY k)),
-cand AS (SELECT *, (pd IS NOT NULL AND nd IS NOT NULL AND d >= pd AND d >= nd) AS is_c,
+cand AS (SELECT *, (pd IS NOT NULL AND nd IS NOT NULL AND d > pd AND d >= nd) AS is_c,
                 d - 1.0::DOUBLE / CAST(m - 1 AS DOUBLE) AS thr FROM nb),
 act AS (
   SELECT *,

@@ -541,8 +541,8 @@ def export_csv(spark, data_dir):
 
 def validate_run_requests(spark, data_dir):
     return validate_requests(table(spark, data_dir, "run_requests")).select(
-        "request_id", "requested_at", "mode", "k", "mode_used", "k_used", "publish_to",
-        "upload", "valid", "reason")
+        "request_id", F.col("mode_used").alias("mode"), F.col("k_used").alias("k"), "valid",
+        "reason")
 
 
 def run_requested_segmentations(spark, data_dir):
@@ -569,11 +569,12 @@ def streaming_clean_lines(spark, data_dir):
 
 
 def streaming_rfm_metrics(spark, data_dir):
-    from segmint.streaming import current_metrics, rfm_state_stream
+    from segmint.streaming import rfm_state_stream
 
     out = output_dir(spark, "stream_rfm_metrics", data_dir)
-    rfm_state_stream(spark, _line_files(data_dir), f"{out}/state", f"{out}/_checkpoint")
-    return current_metrics(spark, f"{out}/state")
+    rfm_state_stream(spark, _line_files(data_dir), f"{out}/state", f"{out}/_checkpoint",
+                     metrics_path=f"{out}/metrics")
+    return read_published(spark, f"{out}/metrics")
 
 
 def streaming_rfm_segments(spark, data_dir):

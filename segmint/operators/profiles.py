@@ -76,10 +76,10 @@ def top_customers_per_segment(seg: DataFrame, n: int = 10) -> DataFrame:
     per segment cross the shuffle, however large the segment.
     """
     order = [F.col("monetary").desc(), F.col("customer_id").asc()]
-    return (seg.withColumn("rank", F.row_number().over(
+    return (seg.withColumn("position", F.row_number().over(
         Window.partitionBy("segment").orderBy(*order)))
-            .filter(F.col("rank") <= n)
-            .select("segment", F.col("rank").cast("int"), "customer_id", "recency",
+            .filter(F.col("position") <= n)
+            .select("segment", F.col("position").cast("int"), "customer_id", "recency",
                     "frequency", "monetary"))
 
 

@@ -20,32 +20,32 @@ log = logging.getLogger(__name__)
 K_LOW, K_HIGH = MANUAL_K_RANGE.start, MANUAL_K_RANGE.stop - 1
 
 
-def _mode(col: Column) -> Column:
-    return F.lower(F.trim(col))
-
-
 def validate_requests(requests: DataFrame) -> DataFrame:
     """Normalise and check each request before anything runs.
 
-    The mode is compared trimmed and case-insensitively; a missing or blank
-    mode means the default, automatic.  A manual request needs k written as
-    whole digits (blanks around it allowed) within 1..29.  An automatic
-    request ignores k.  Adds ``mode_used``, ``k_used``, ``valid`` and
+    The mode is trimmed and lower-cased; a missing mode means the default,
+    automatic.  Any mode but ``auto`` or ``manual`` is rejected
+    (``bad_mode``, mode and k null).  A manual request needs k written as
+    decimal digits only (blanks around it and leading zeros allowed) with a
+    value in 1..29, otherwise ``bad_k`` (k null).  An automatic request
+    ignores k (k null).  Adds ``mode_used``, ``k_used``, ``valid`` and
     ``reason`` (null when valid).
     """
-    mode = F.coalesce(F.nullif(_mode(F.col("mode")), F.lit("")), F.lit("auto"))
+    mode = F.coalesce(F.lower(F.trim(F.col("mode"))), F.lit("auto"))
     k_text = F.trim(F.col("k"))
-    digits = k_text.rlike("^[0-9]{1,6}$")
-    k_num = F.when(digits, k_text.cast("int"))
-    reason = (F.when(~mode.isin("auto", "manual"), F.lit("unknown_mode"))
-              .when((mode == "manual") & (F.col("k").isNull() | (k_text == "")),
-                    F.lit("missing_k"))
-              .when((mode == "manual") & ~F.coalesce(digits, F.lit(False)), F.lit("k_not_integer"))
-              .when((mode == "manual") & ~k_num.between(K_LOW, K_HIGH), F.lit("k_out_of_range")))
+    digits = F.coalesce(k_text.rlike("^[0-9]+$"), F.lit(False))
+    significant = F.regexp_replace(k_text, "^0+", "")
+    # at most two significant digits, so the cast cannot overflow
+    k_num = F.when(digits & (F.length(significant) <= 2),
+                   F.when(significant == "", F.lit(0)).otherwise(significant.cast("int")))
+    good_k = F.coalesce(k_num.between(K_LOW, K_HIGH), F.lit(False))
+    bad_mode = ~mode.isin("auto", "manual")
+    reason = (F.when(bad_mode, F.lit("bad_mode"))
+              .when((mode == "manual") & ~good_k, F.lit("bad_k")))
     return requests.select(
         "*",
-        mode.alias("mode_used"),
-        F.when(mode == "manual", k_num).cast("int").alias("k_used"),
+        F.when(~bad_mode, mode).alias("mode_used"),
+        F.when((mode == "manual") & good_k, k_num).cast("int").alias("k_used"),
         reason.isNull().alias("valid"),
         reason.alias("reason"))
 

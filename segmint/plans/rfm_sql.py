@@ -152,10 +152,10 @@ FROM names LEFT JOIN stats USING (segment), total
 TOP_CUSTOMERS_PER_SEGMENT_SQL = _PLAIN + """
 , ordered AS (
   SELECT segment, CAST(row_number() OVER (PARTITION BY segment
-                        ORDER BY monetary DESC, customer_id) AS INTEGER) AS rank,
+                        ORDER BY monetary DESC, customer_id) AS INTEGER) AS position,
          customer_id, recency, frequency, monetary
   FROM segmented)
-SELECT * FROM ordered WHERE rank <= 10
+SELECT * FROM ordered WHERE position <= 10
 """
 FEATURE_RANGES_SQL = _PLAIN + """
 SELECT min(recency) AS recency_min, max(recency) AS recency_max,

@@ -24,7 +24,7 @@ from segmint.config import ANCHOR_OFFSET_DAYS, DEFAULT_ROLES, Roles
 from segmint.functions.columns import calendar_date
 from segmint.operators.cleaning import clean_transactions, quarantined_lines
 from segmint.plans.rfm import SEGMENT_COLUMNS, kept_from_activity, segment_kept
-from segmint.sinks.publish import publish_table
+from segmint.sinks.publish import latest_version, publish_table
 from segmint.sources.transactions import INVOICE_LINE_SCHEMA
 
 BATCH_PREFIX = "batch="
@@ -78,17 +78,28 @@ def _partials(batch: DataFrame, roles: Roles) -> DataFrame:
 
 def rfm_state_stream(spark: SparkSession, source: str, state_path: str, checkpoint: str,
                      once: bool = True, roles: Roles = DEFAULT_ROLES,
-                     segments_path: str | None = None) -> StreamingQuery:
+                     segments_path: str | None = None,
+                     metrics_path: str | None = None) -> StreamingQuery:
     """Fold every micro-batch into the per-(customer, invoice) state; with
-    ``segments_path`` also publish the refreshed segment table after each
-    batch."""
+    ``metrics_path`` / ``segments_path`` also publish the refreshed metrics /
+    segment table after each batch (a new committed version each time)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _partials(batch, roles).write.mode("overwrite").parquet(_batch_dir(state_path, batch_id))
+        if metrics_path is not None:
+            publish_table(current_metrics(spark, state_path), metrics_path)
         if segments_path is not None:
             publish_table(current_segments(spark, state_path), segments_path)
 
-    return _run(read_line_stream(spark, source), handle, checkpoint, once)
+    query = _run(read_line_stream(spark, source), handle, checkpoint, once)
+    if once:
+        # A run with no new files publishes nothing; make sure the tables
+        # exist when state does (for example after a first run was stopped).
+        for path, build in ((metrics_path, current_metrics), (segments_path, current_segments)):
+            if path is not None and latest_version(spark, path) is None \
+                    and latest_version(spark, state_path, prefix=BATCH_PREFIX) is not None:
+                publish_table(build(spark, state_path), path)
+    return query
 
 
 def _activity(spark: SparkSession, state_path: str) -> DataFrame:

@@ -10,6 +10,7 @@ CURVES = {
     "straight": ([50, 40, 30, 20, 10], 2, True),
     "flat": ([5, 5, 5, 5], 2, True),
     "two_points": ([10, 5], 2, True),
+    "plateau_peak": ([100, 40, 40, 40, 35, 34, 33], 3, False),
 }
 
 
