@@ -74,18 +74,22 @@ SEGMENTATION_SCHEMA = T.StructType([
 # ------------------------------------------------------------------ inputs
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored table of the folder."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
 def lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoice lines, read with the declared schema."""
     return read_invoice_lines(spark, f"{data_dir.rstrip('/')}/invoice_lines.parquet")
 
 
 def clean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean invoice lines with their amount."""
     return cleaning.clean_transactions(lines(spark, data_dir))
 
 
 def kept(spark: SparkSession, data_dir: str):
+    """Durable metrics of the customers with a positive total, with their count."""
     return kept_customers(clean(spark, data_dir))
 
 
@@ -106,99 +110,121 @@ def output_dir(spark: SparkSession, name: str, data_dir: str) -> str:
 # ------------------------------------------------------------ line level
 
 def scan_transactions(spark, data_dir):
+    """Invoice lines read with the declared schema; role columns checked first."""
     return lines(spark, data_dir)
 
 
 def line_total(spark, data_dir):
+    """Every line with its exact amount, quantity times price, as decimal(22,2)."""
     return cleaning.line_total(lines(spark, data_dir))
 
 
 def drop_incomplete(spark, data_dir):
+    """Lines with no null in any column and a price that is a number."""
     return cleaning.drop_incomplete(lines(spark, data_dir))
 
 
 def drop_cancellations(spark, data_dir):
+    """Lines whose invoice does not contain the cancellation marker C."""
     return cleaning.drop_cancellations(lines(spark, data_dir))
 
 
 def clean_transactions(spark, data_dir):
+    """Clean lines with their amount, written as a table and read back."""
     out = output_dir(spark, "clean_lines", data_dir)
     clean(spark, data_dir).write.mode("overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
 def quarantined_lines(spark, data_dir):
+    """Every line cleaning removes, with the first rule that removed it."""
     return cleaning.quarantined_lines(lines(spark, data_dir))
 
 
 def line_quality_report(spark, data_dir):
+    """Lines and distinct customers kept and removed per cleaning rule."""
     return cleaning.line_quality_report(lines(spark, data_dir))
 
 
 def invoice_date(spark, data_dir):
+    """Each line's invoice timestamp and its calendar date."""
     return metrics.invoice_date(lines(spark, data_dir))
 
 
 def analysis_date(spark, data_dir):
+    """Latest clean purchase date and the analysis date two days after it."""
     return metrics.analysis_date(clean(spark, data_dir))
 
 
 def late_arrivals(spark, data_dir):
+    """Per invoice day: lines, lines arriving over a day late, worst delay in hours."""
     return metrics.late_arrivals(lines(spark, data_dir))
 
 
 # -------------------------------------------------------- customer level
 
 def customer_recency(spark, data_dir):
+    """Days from each customer's last purchase to the analysis date."""
     return metrics.rfm_metrics(clean(spark, data_dir)).select("customer_id", "recency")
 
 
 def customer_frequency(spark, data_dir):
+    """Distinct invoices per customer."""
     return metrics.rfm_metrics(clean(spark, data_dir)).select("customer_id", "frequency")
 
 
 def customer_monetary(spark, data_dir):
+    """Exact total spend per customer, any sign."""
     return metrics.rfm_metrics(clean(spark, data_dir)).select("customer_id", "monetary")
 
 
 def rfm_metrics(spark, data_dir):
+    """Recency, frequency and monetary value per customer in one grouping."""
     return metrics.rfm_metrics(clean(spark, data_dir))
 
 
 def positive_monetary(spark, data_dir):
+    """Metrics of the customers whose total spend is above zero."""
     return kept(spark, data_dir).table.select(*RFM_COLUMNS)
 
 
 def rfm_segments(spark, data_dir):
+    """Metrics, quintile scores and segment of every kept customer, also written as a table."""
     return rfm(lines(spark, data_dir), output=output_dir(spark, "customer_segments", data_dir))
 
 
 def project_rfm(spark, data_dir):
+    """The published shape of the segment table: key, metrics and segment."""
     return rfm(lines(spark, data_dir)).select("customer_id", "recency", "frequency",
                                               "monetary", "segment")
 
 
 def rfm_segments_orders(spark, data_dir):
+    """Segments of the order tables' customers, order lines seen as invoice lines."""
     order_lines = lines_from_orders(table(spark, data_dir, "lineitem"),
                                     table(spark, data_dir, "orders"))
     return rfm(order_lines)
 
 
 def rfm_segments_events(spark, data_dir):
+    """Segments of the event log's buyers, purchase events seen as invoices."""
     purchases = purchases_from_events(table(spark, data_dir, "events"))
     return rfm(purchases, roles=EVENT_ROLES)
 
 
 def rfm_segments_as_of(spark, data_dir, cutoff=CUTOFF):
+    """Segments as they stood at a cut-off date, from the lines up to it."""
     return hist.segments_as_of(clean(spark, data_dir), cutoff)
 
 
 def quintile_edges(spark, data_dir):
+    """Exact interpolated quintile edges of recency, monetary and frequency rank."""
     k = kept(spark, data_dir)
     return quintile_edge_table(spark, k.table, k.n)
 
 
 def frequency_rank(spark, data_dir):
+    """Unique 1..n rank by frequency, ties by customer id."""
     return frequency_ranked(kept(spark, data_dir).table).select(
         "customer_id", "frequency", F.col("frequency_rank").cast("bigint"))
 
@@ -209,36 +235,44 @@ def _scored(spark, data_dir):
 
 
 def recency_score(spark, data_dir):
+    """Recency quintile score, 5 for the most recent buyers."""
     return _scored(spark, data_dir).select("customer_id", "recency", "recency_score")
 
 
 def frequency_score(spark, data_dir):
+    """Frequency quintile score from the unique frequency rank."""
     return _scored(spark, data_dir).select("customer_id", "frequency", "frequency_score")
 
 
 def monetary_score(spark, data_dir):
+    """Monetary quintile score, 5 for the highest spenders."""
     return _scored(spark, data_dir).select("customer_id", "monetary", "monetary_score")
 
 
 def rfm_scores(spark, data_dir):
+    """All three scores and the recency-frequency code."""
     return add_segment(_scored(spark, data_dir)).select(
         *RFM_COLUMNS, "recency_score", "frequency_score", "monetary_score", "rfm_code")
 
 
 def rfm_code(spark, data_dir):
+    """The two-digit recency-frequency code."""
     return add_segment(_scored(spark, data_dir)).select("customer_id", "rfm_code")
 
 
 def segment_label(spark, data_dir):
+    """The code and the segment it names under the built-in rules."""
     return add_segment(_scored(spark, data_dir)).select("customer_id", "rfm_code", "segment")
 
 
 def segment_rules_apply(spark, data_dir):
+    """Segments from the rules table: the lowest-numbered rule matching the code."""
     return apply_rules_table(_scored(spark, data_dir), table(spark, data_dir, "segment_rules")) \
         .select("customer_id", "rfm_code", "segment", "rule_no")
 
 
 def ordered_row_index(spark, data_dir):
+    """The segment table numbered from 0 in customer order."""
     seg = rfm(lines(spark, data_dir)).select("customer_id", "recency", "frequency",
                                             "monetary", "segment")
     return global_rank(seg, "customer_id", name="_r").select(
@@ -247,18 +281,22 @@ def ordered_row_index(spark, data_dir):
 
 
 def segment_distribution(spark, data_dir):
+    """Customers, share and mean metrics for each of the ten segments."""
     return distribution(rfm(lines(spark, data_dir)))
 
 
 def top_customers_per_segment(spark, data_dir, n: int = 10):
+    """The n highest-spending customers of every segment."""
     return top_customers(rfm(lines(spark, data_dir)), n)
 
 
 def segment_transitions(spark, data_dir, first=CUTOFF, second=LATER_CUTOFF):
+    """Customers moving between segments from one cut-off date to another."""
     return hist.segment_transitions(clean(spark, data_dir), first, second)
 
 
 def segment_history_upsert(spark, data_dir):
+    """Month-end segment history, each month replaced as a whole on rerun."""
     return hist.build_history(spark, lines(spark, data_dir),
                               output_dir(spark, "segment_history", data_dir))
 
@@ -266,21 +304,25 @@ def segment_history_upsert(spark, data_dir):
 # ------------------------------------------------------ approximate forms
 
 def approx_customer_frequency(spark, data_dir):
+    """Distinct invoices per customer from sketches, exact for small counts."""
     return approx_ops.approx_customer_frequency(clean(spark, data_dir))
 
 
 def approx_quintile_edges(spark, data_dir):
+    """Quintile edges from quantile sketches, within 1% of rank."""
     k = kept(spark, data_dir)
     return approx_ops.approx_edge_table(spark, k.table, k.n)
 
 
 def approx_rfm_scores(spark, data_dir):
+    """Scores against sketched edges."""
     k = kept(spark, data_dir)
     return approx_ops.approx_scores(k.table, k.n).select(
         *RFM_COLUMNS, "recency_score", "frequency_score", "monetary_score")
 
 
 def approx_rfm_segments(spark, data_dir):
+    """Segments named from the sketched scores."""
     k = kept(spark, data_dir)
     return add_segment(approx_ops.approx_scores(k.table, k.n)).select(
         *RFM_COLUMNS, "recency_score", "frequency_score", "monetary_score", "segment")
@@ -289,21 +331,25 @@ def approx_rfm_segments(spark, data_dir):
 # ------------------------------------------------------------- features
 
 def feature_ranges(spark, data_dir):
+    """Least and greatest recency, frequency and monetary of kept customers."""
     return ranges_of(kept(spark, data_dir).table)
 
 
 def minmax_scale(spark, data_dir):
+    """Kept customers' metrics scaled to 0..1."""
     k = kept(spark, data_dir)
     return scale(k.table, range_values(k.table)).select("customer_id", *SCALED)
 
 
 def round_features(spark, data_dir):
+    """The scaled metrics rounded to hundredths for publishing."""
     return rnd(minmax_scale(spark, data_dir))
 
 
 # ----------------------------------------------------------- clustering
 
 def kmeans_fit(spark, data_dir, k: int = FIT_K):
+    """Centroids and sizes of a k-means fit on the scaled metrics."""
     fit = cluster_kept(spark, kept(spark, data_dir), k).fit
     if fit is None:
         return spark.createDataFrame([], "cluster int, x double, y double, z double, "
@@ -313,6 +359,7 @@ def kmeans_fit(spark, data_dir, k: int = FIT_K):
 
 
 def kmeans_assign(spark, data_dir, centroids=None):
+    """Every kept customer labelled with the nearest of the given centroids."""
     given = sorted(centroids or GIVEN_CENTROIDS)
     import numpy as np
     centers = np.array([c[1:] for c in given], dtype=float)
@@ -325,12 +372,14 @@ def kmeans_assign(spark, data_dir, centroids=None):
 
 
 def inertia_curve(spark, data_dir):
+    """Best-of-restarts cost for k = 1..29, the manual elbow chart's data."""
     pts, _ = scaled_points(kept(spark, data_dir))
     curve, _best = sweep_curve(pts, MANUAL_K_RANGE)
     return spark.createDataFrame(curve, "k int, inertia double")
 
 
 def select_k(spark, data_dir):
+    """Cost curve for k = 2..19 with the elbow row flagged."""
     pts, _ = scaled_points(kept(spark, data_dir))
     curve, _best = sweep_curve(pts, AUTO_K_RANGE)
     k, fallback = elbow_of(spark, curve) if curve else (1, True)
@@ -339,6 +388,7 @@ def select_k(spark, data_dir):
 
 
 def kmeans_auto(spark, data_dir):
+    """Clusters with k at the elbow; the curve and chosen k are written."""
     c = cluster_kept(spark, kept(spark, data_dir), "auto")
     write_curve(spark, c.curve, c.k, c.fallback, output_dir(spark, "kmeans_auto_curve", data_dir))
     return c.points.select("customer_id", *SCALED, "cluster",
@@ -346,16 +396,19 @@ def kmeans_auto(spark, data_dir):
 
 
 def cluster_points(spark, data_dir, k: int = FIT_K, seed: int = 0):
+    """Seeded, reproducible clustering with a given k."""
     c = cluster_kept(spark, kept(spark, data_dir), k, seed=seed)
     return c.points.select("customer_id", *SCALED, "cluster")
 
 
 def cluster_customers(spark, data_dir, mode="auto"):
+    """Scaled metrics and cluster, k given or automatic."""
     c = cluster_kept(spark, kept(spark, data_dir), mode)
     return c.points.select("customer_id", *SCALED, "cluster")
 
 
 def kmeans_best_of_restarts(spark, data_dir, k: int = FIT_K, restarts: int = 10):
+    """One row per seeded restart with its converged cost; best flagged."""
     pts, _ = scaled_points(kept(spark, data_dir))
     engine = KMeansEngine(pts, features=SCALED, id_col="customer_id")
     sweep = engine.sweep([None], [k], range(restarts), exact=True)
@@ -366,6 +419,7 @@ def kmeans_best_of_restarts(spark, data_dir, k: int = FIT_K, restarts: int = 10)
 
 
 def join_segments_clusters(spark, data_dir):
+    """Each customer's metrics and segment joined with features and cluster."""
     k = kept(spark, data_dir)
     seg = add_segment(add_scores(k.table, k.n)).select("customer_id", "recency", "frequency",
                                                        "monetary", "segment")
@@ -374,6 +428,7 @@ def join_segments_clusters(spark, data_dir):
 
 
 def segment_country_mix(spark, data_dir):
+    """Customers and exact spend per (home country, segment)."""
     from segmint.operators.profiles import segment_country_mix as mix
 
     cl = clean(spark, data_dir)
@@ -381,6 +436,7 @@ def segment_country_mix(spark, data_dir):
 
 
 def cluster_centroids(spark, data_dir):
+    """Automatic clusters' centres in scaled and raw units, with sizes."""
     from segmint.operators.profiles import centroids_in_raw_units
 
     c = cluster_kept(spark, kept(spark, data_dir), "auto")
@@ -398,14 +454,17 @@ def _auto_run(spark, data_dir):
 
 
 def cluster_segment_profile(spark, data_dir):
+    """Mean and count of raw metrics per (cluster, segment) of an automatic run."""
     return profile_pairs(_auto_run(spark, data_dir).unrounded)
 
 
 def cluster_profile(spark, data_dir):
+    """Size, mean metrics and dominant segment of each cluster."""
     return profile_clusters(_auto_run(spark, data_dir).unrounded)
 
 
 def assign_new_customers(spark, data_dir, cutoff=CUTOFF):
+    """Current customers scored with ranges and centroids learned up to a cut-off."""
     from segmint.plans.history import invoice_partials, kept_as_of
     from segmint.session import stable
 
@@ -436,6 +495,7 @@ def _point_sets(spark, data_dir):
 
 
 def cluster_feature_points(spark, data_dir, k: int = POINT_SET_K):
+    """Each stored point set clustered on its own with a given k."""
     pts = _point_sets(spark, data_dir)
     groups = [r["set_name"] for r in pts.select("set_name").distinct().collect()]
     engine = KMeansEngine(pts, group_col="set_name")
@@ -452,6 +512,7 @@ def cluster_feature_points(spark, data_dir, k: int = POINT_SET_K):
 
 
 def feature_points_inertia_curve(spark, data_dir, ks=range(1, 11)):
+    """Cost curve for k = 1..10 on each stored point set."""
     pts = _point_sets(spark, data_dir)
     groups = [r["set_name"] for r in pts.select("set_name").distinct().collect()]
     engine = KMeansEngine(pts, group_col="set_name")
@@ -464,6 +525,7 @@ def feature_points_inertia_curve(spark, data_dir, ks=range(1, 11)):
 
 
 def elbow_from_costs(spark, data_dir):
+    """Elbow of each stored cost curve."""
     curves = clean_curves(table(spark, data_dir, "cost_curves"))
     return find_elbows(curves)
 
@@ -471,6 +533,7 @@ def elbow_from_costs(spark, data_dir):
 # ------------------------------------------------------------ whole jobs
 
 def segmentation_auto(spark, data_dir):
+    """The whole default job; returns the CSV export as read back."""
     out = output_dir(spark, "segmentation_auto", data_dir)
     run = run_segmentation(spark, lines(spark, data_dir), "auto",
                            curve_path=f"{out}/cost_curve", csv_path=f"{out}/csv",
@@ -480,6 +543,7 @@ def segmentation_auto(spark, data_dir):
 
 
 def segmentation_manual(spark, data_dir, k: int = MANUAL_K):
+    """The whole job with a given k; writes the k = 1..29 curve too."""
     out = output_dir(spark, "segmentation_manual", data_dir)
     run = run_segmentation(spark, lines(spark, data_dir), k, curve_path=f"{out}/cost_curve",
                            csv_path=f"{out}/csv")
@@ -487,6 +551,7 @@ def segmentation_manual(spark, data_dir, k: int = MANUAL_K):
 
 
 def segmentation_auto_orders(spark, data_dir):
+    """The whole default job on the order tables."""
     out = output_dir(spark, "segmentation_auto_orders", data_dir)
     order_lines = lines_from_orders(table(spark, data_dir, "lineitem"),
                                     table(spark, data_dir, "orders"))
@@ -500,6 +565,7 @@ def _decoded(spark, data_dir):
 
 
 def ingest_workbooks(spark, data_dir):
+    """Lines decoded from the uploaded workbooks; unreadable files quarantined."""
     decoded = _decoded(spark, data_dir)
     out = output_dir(spark, "workbook_quarantine", data_dir)
     quarantine_of(decoded).write.mode("overwrite").parquet(out)
@@ -507,6 +573,7 @@ def ingest_workbooks(spark, data_dir):
 
 
 def ingest_workbooks_incremental(spark, data_dir):
+    """Lines of every workbook ingested exactly once over reruns."""
     store = output_dir(spark, "workbook_store", data_dir)
     wb = table(spark, data_dir, "workbooks")
     ingest_new_workbooks(spark, wb, store)
@@ -516,6 +583,7 @@ def ingest_workbooks_incremental(spark, data_dir):
 
 
 def segmentation_from_workbooks(spark, data_dir):
+    """The whole default job fed by the uploaded workbooks."""
     out = output_dir(spark, "segmentation_from_workbooks", data_dir)
     decoded = _decoded(spark, data_dir)
     quarantine_of(decoded).write.mode("overwrite").parquet(f"{out}/quarantine")
@@ -527,6 +595,7 @@ def segmentation_from_workbooks(spark, data_dir):
 
 
 def publish_segments(spark, data_dir, target: str = "segments_latest"):
+    """Publishes the segmentation as a new table version and reads it back."""
     out = output_dir(spark, "published", data_dir)
     run_segmentation(spark, lines(spark, data_dir), "auto", publish_to=f"{out}/{target}",
                      upload=True)
@@ -534,18 +603,21 @@ def publish_segments(spark, data_dir, target: str = "segments_latest"):
 
 
 def export_csv(spark, data_dir):
+    """Writes the ordered CSV export and reads it back."""
     out = output_dir(spark, "export", data_dir)
     run_segmentation(spark, lines(spark, data_dir), "auto", csv_path=out)
     return read_exported_csv(spark, out, SEGMENTATION_SCHEMA)
 
 
 def validate_run_requests(spark, data_dir):
+    """Each logged request's normalised mode and k, or why it is rejected."""
     return validate_requests(table(spark, data_dir, "run_requests")).select(
         "request_id", F.col("mode_used").alias("mode"), F.col("k_used").alias("k"), "valid",
         "reason")
 
 
 def run_requested_segmentations(spark, data_dir):
+    """Rows of every valid request's run; publishes where asked."""
     out = output_dir(spark, "requested_runs", data_dir)
     return run_requests(spark, lines(spark, data_dir), table(spark, data_dir, "run_requests"),
                         publish_root=f"{out}/tables", log_path=f"{out}/request_log")
@@ -560,6 +632,7 @@ def _line_files(data_dir: str) -> str:
 
 
 def streaming_clean_lines(spark, data_dir):
+    """Clean lines appended by a resumable stream over the line files."""
     from segmint.streaming import clean_lines_stream
 
     out = output_dir(spark, "stream_clean", data_dir)
@@ -569,6 +642,7 @@ def streaming_clean_lines(spark, data_dir):
 
 
 def streaming_rfm_metrics(spark, data_dir):
+    """Metrics kept current by a resumable stream; the published table."""
     from segmint.streaming import rfm_state_stream
 
     out = output_dir(spark, "stream_rfm_metrics", data_dir)
@@ -578,6 +652,7 @@ def streaming_rfm_metrics(spark, data_dir):
 
 
 def streaming_rfm_segments(spark, data_dir):
+    """Segments refreshed after every streamed batch; the published table."""
     from segmint.streaming import rfm_state_stream
 
     out = output_dir(spark, "stream_rfm_segments", data_dir)
