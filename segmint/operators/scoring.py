@@ -49,11 +49,14 @@ def score_edges(kept: DataFrame, n: int, bins: int = 5) -> dict:
             "frequency": [freq[r] for r in ranks]}
 
 
-def add_scores(kept: DataFrame, n: int | None = None, bins: int = 5) -> DataFrame:
+def add_scores(kept: DataFrame, n: int | None = None, bins: int = 5,
+               strict: bool = False) -> DataFrame:
     """Add ``recency_score``, ``frequency_score`` and ``monetary_score``.
 
     ``kept`` holds customer_id, recency, frequency and monetary_exact for the
     customers with a positive total; pass ``n`` when its row count is known.
+    Coinciding edges leave some scores unused; with ``strict`` they raise
+    ``ValueError`` instead.
     """
     if n is None:
         n = kept.count()
@@ -62,6 +65,13 @@ def add_scores(kept: DataFrame, n: int | None = None, bins: int = 5) -> DataFram
                 .withColumn("frequency_score", F.lit(None).cast("int"))
                 .withColumn("monetary_score", F.lit(None).cast("int")))
     edges = score_edges(kept, n, bins)
+    if strict:
+        ends = kept.agg(F.min("recency"), F.max("recency"), F.min("monetary_exact"),
+                        F.max("monetary_exact")).first()
+        for metric, lo, hi in (("recency", ends[0], ends[1]), ("monetary", ends[2], ends[3])):
+            full = [lo, *edges[metric], hi]
+            if len(set(full)) < len(full):
+                raise ValueError(f"{metric} quintile edges coincide: {full}")
     return (kept
             .withColumn("recency_score",
                         (F.lit(bins) - count_above(F.col("recency"), edges["recency"])).cast("int"))

@@ -154,3 +154,13 @@ def test_rounding_follows_binary_value(spark):
     df = spark.createDataFrame([(0.025,), (0.075,), (0.125,), (0.5,), (1.0,)], "v double")
     got = [r[0] for r in round_features(df, ["v"]).collect()]
     assert got == [round(0.025, 2), round(0.075, 2), round(0.125, 2), 0.5, 1.0]
+
+
+def test_strict_scores_raise_on_equal_edges(spark):
+    rows = [(i, r, 1, 10.0 * i) for i, r in enumerate([1, 1, 1, 1, 1, 9], start=1)]
+    kept = spark.createDataFrame(rows, "customer_id long, recency int, frequency long, "
+                                       "monetary double") \
+        .withColumn("monetary_exact", F.col("monetary").cast("decimal(32,2)"))
+    with pytest.raises(ValueError):
+        add_scores(kept, strict=True)
+    assert add_scores(kept).count() == 6
