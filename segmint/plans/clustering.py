@@ -114,11 +114,20 @@ def sweep_curve(points: DataFrame, ks, restarts: int = KMEANS_RESTARTS,
 
 def cluster_kept(spark: SparkSession, kept: KeptCustomers, mode="auto",
                  restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
-                 seed: int = 0) -> Clustering:
+                 seed: int = 0, backend: str = "exact") -> Clustering:
     """Cluster kept customers with k given (``mode`` an int 1..29) or found at
-    the elbow of the k = 2..19 cost curve (``mode="auto"``)."""
+    the elbow of the k = 2..19 cost curve (``mode="auto"``).
+
+    ``backend="mllib"`` fits with Spark MLlib's ``KMeans`` instead (one fit
+    per k, k-means|| seeding); its labels may change with the partitioning of
+    the input, which the default engine's do not.
+    """
     auto = isinstance(mode, str) and mode.strip().lower() == "auto"
     k_wanted = None if auto else parse_k(mode)
+    if backend == "mllib":
+        return _cluster_with_mllib(spark, kept, k_wanted, max_iter, seed)
+    if backend != "exact":
+        raise ValueError(f"unknown backend {backend!r}")
     points, ranges = scaled_points(kept)
     if kept.n == 0:
         empty = points.withColumn("cluster", F.lit(None).cast("int"))
@@ -215,3 +224,41 @@ def cluster_with_curve(spark: SparkSession, kept: KeptCustomers, k, curve_ks,
     curve = [(kk, c) for kk, c in curve if kk in set(curve_ks)]
     return Clustering(assign_clusters(points, fit.centers, SCALED), fit.k, False, curve,
                       fit, ranges)
+
+
+def _cluster_with_mllib(spark: SparkSession, kept: KeptCustomers, k: int | None,
+                        max_iter: int, seed: int) -> Clustering:
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    from segmint.operators.kmeans import COST_SCALE, KMeansFit
+
+    points, ranges = scaled_points(kept)
+    if kept.n == 0:
+        empty = points.withColumn("cluster", F.lit(None).cast("int"))
+        return Clustering(empty, 0, k is None, [], None, ranges)
+    vectors = VectorAssembler(inputCols=list(SCALED), outputCol="_features").transform(points)
+    distinct = points.select(*SCALED).distinct().count()
+
+    def fit(kk):
+        return KMeans(k=kk, seed=seed, maxIter=max_iter, featuresCol="_features",
+                      predictionCol="cluster").fit(vectors)
+
+    fallback = False
+    curve: list = []
+    if k is None:
+        models = {kk: fit(kk) for kk in AUTO_K_RANGE if kk <= distinct}
+        curve = [(kk, m.summary.trainingCost) for kk, m in models.items()]
+        k, fallback = elbow_point(curve) if curve else (1, True)
+        model = models.get(k) or fit(k)
+    else:
+        k = min(k, distinct)
+        model = fit(k)
+    centers = np.array(model.clusterCenters())
+    sizes = list(model.summary.clusterSizes)
+    labelled = model.transform(vectors).select(
+        "customer_id", *SCALED, F.col("cluster").cast("int").alias("cluster"))
+    result = KMeansFit(None, len(centers), seed, centers, sizes,
+                       int(round(model.summary.trainingCost * COST_SCALE)),
+                       model.summary.numIter, True)
+    return Clustering(labelled, result.k, fallback, curve, result, ranges)

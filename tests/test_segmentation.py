@@ -64,3 +64,16 @@ def test_no_clean_lines_give_no_rows(spark, root, scratch):
     assert run.result.count() == 0
     assert run.result.columns == OUTPUT_COLUMNS
     assert read_exported_csv(spark, csv, SEGMENTATION_SCHEMA).count() == 0
+
+
+def test_mllib_backend(spark, root):
+    from segmint.plans.clustering import cluster_kept
+
+    kept = jobs.kept(spark, os.path.join(root, "sf0.001"))
+    ours = cluster_kept(spark, kept, 4)
+    ml = cluster_kept(spark, kept, 4, backend="mllib")
+    assert ml.k == 4
+    labels = ml.points.toPandas()
+    assert len(labels) == kept.n
+    assert set(labels.cluster) <= set(range(4))
+    assert ours.fit.inertia <= ml.fit.inertia * 1.05
