@@ -455,12 +455,12 @@ def _auto_run(spark, data_dir):
 
 def cluster_segment_profile(spark, data_dir):
     """Mean and count of raw metrics per (cluster, segment) of an automatic run."""
-    return profile_pairs(_auto_run(spark, data_dir).unrounded)
+    return profile_pairs(_auto_run(spark, data_dir).segments)
 
 
 def cluster_profile(spark, data_dir):
     """Size, mean metrics and dominant segment of each cluster."""
-    return profile_clusters(_auto_run(spark, data_dir).unrounded)
+    return profile_clusters(_auto_run(spark, data_dir).segments)
 
 
 def assign_new_customers(spark, data_dir, cutoff=CUTOFF):

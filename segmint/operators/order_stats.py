@@ -267,7 +267,8 @@ def count_above_pairs(first: Column, second: Column, edges: Sequence[tuple]) ->
 
 
 def global_rank(df: DataFrame, key: str, coarse: str | None = None,
-                name: str = "rank", bucket_rows: int = BUCKET_ROWS) -> DataFrame:
+                name: str = "rank", bucket_rows: int = BUCKET_ROWS,
+                n: int | None = None) -> DataFrame:
     """Add ``name``: the 1-based position of each row in the order by
     (``coarse``, ``key``), which must be unique.
 
@@ -277,16 +278,21 @@ def global_rank(df: DataFrame, key: str, coarse: str | None = None,
     approximate quantiles and found by binary search (``Bucketizer``), so no
     bucket holds much more than ``bucket_rows`` rows.  Bucket sizes (one row
     per bucket) are prefix-summed and joined back; positions inside a bucket
-    come from a window partitioned by the bucket.
+    come from a window partitioned by the bucket.  Without ``coarse``, pass
+    the row count ``n`` when it is known, saving the measuring pass.
     """
     from pyspark.ml.feature import Bucketizer
 
     base = df if coarse is not None else df.withColumn("_coarse", F.lit(0))
     cc = coarse if coarse is not None else "_coarse"
     sizes = base.groupBy(cc).agg(F.count(F.lit(1)).alias("_n"))
-    stats = sizes.agg(F.max("_n"), F.count(F.lit(1)),
-                      F.count(F.when(F.col("_n") > bucket_rows, 1))).first()
-    largest, groups, hot_groups = (stats[0] or 0), stats[1], stats[2]
+    if coarse is None and n is not None:
+        # one group of known size: nothing to measure
+        largest, groups, hot_groups = n, 1, int(n > bucket_rows)
+    else:
+        stats = sizes.agg(F.max("_n"), F.count(F.lit(1)),
+                          F.count(F.when(F.col("_n") > bucket_rows, 1))).first()
+        largest, groups, hot_groups = (stats[0] or 0), stats[1], stats[2]
     parts = max(1, min(1024, math.ceil(largest / bucket_rows)))
     if parts > 1:
         hot = [r[0] for r in sizes.filter(F.col("_n") > bucket_rows).select(cc).collect()]

@@ -50,6 +50,7 @@ class SegmentationRun:
 
     result: DataFrame      # OUTPUT_COLUMNS
     unrounded: DataFrame   # the same rows with exact scaled features and scores
+    segments: DataFrame    # the same customers without the row index (cheaper to profile)
     k: int
     fallback: bool
     curve: list
@@ -75,12 +76,12 @@ def segment_and_cluster(spark: SparkSession, kept: KeptCustomers, mode="auto",
         labelled = assign_clusters(scaled, clustering.fit.centers, SCALED)
     else:
         labelled = scaled.withColumn("cluster", F.lit(None).cast("int"))
-    indexed = global_rank(labelled, "customer_id", name="_rank").withColumn(
+    indexed = global_rank(labelled, "customer_id", name="_rank", n=kept.n).withColumn(
         "row_index", (F.col("_rank") - 1).cast("bigint"))
     unrounded = indexed.select(*OUTPUT_COLUMNS, "recency_score", "frequency_score",
                                "monetary_score")
     result = round_features(unrounded.select(*OUTPUT_COLUMNS))
-    return SegmentationRun(result, unrounded, clustering.k, clustering.fallback,
+    return SegmentationRun(result, unrounded, labelled, clustering.k, clustering.fallback,
                            clustering.curve, clustering)
 
 
@@ -112,7 +113,7 @@ def run_segmentation(spark: SparkSession, lines: DataFrame, mode="auto",
     if curve_path is not None:
         write_curve(spark, run.curve, run.k, run.fallback, curve_path)
     if profile_path is not None:
-        profile = cluster_segment_profile(run.unrounded)
+        profile = cluster_segment_profile(run.segments)
         profile.write.mode("overwrite").parquet(profile_path)
     if csv_path is not None:
         export_csv(run.result, csv_path)
