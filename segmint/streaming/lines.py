@@ -12,6 +12,10 @@ date and exact amount - one folder per batch.  The current metrics are a
 grouping of those partials, so the distinct invoice count stays exact even
 when an invoice's lines arrive in different batches (Structured Streaming
 has no distinct aggregation), and late lines simply land in a later batch.
+Every so many batches the state is compacted: all partials up to a batch
+are regrouped into one ``compact=<batch>`` folder, and readers take the
+newest compaction plus the batches after it, so reading the state does not
+grow with the number of batches.
 """
 
 from __future__ import annotations
@@ -24,10 +28,14 @@ from segmint.config import ANCHOR_OFFSET_DAYS, DEFAULT_ROLES, Roles
 from segmint.functions.columns import calendar_date
 from segmint.operators.cleaning import clean_transactions, quarantined_lines
 from segmint.plans.rfm import SEGMENT_COLUMNS, kept_from_activity, segment_kept
-from segmint.sinks.publish import latest_version, publish_table
+from segmint.sinks.publish import committed_folders, latest_version, publish_table
 from segmint.sources.transactions import INVOICE_LINE_SCHEMA
 
 BATCH_PREFIX = "batch="
+COMPACT_PREFIX = "compact="
+# Batches between two compactions of the RFM state.
+COMPACT_EVERY = 20
+STATE_SCHEMA = "customer_id bigint, invoice string, last_date date, amount decimal(32,2)"
 
 
 def read_line_stream(spark: SparkSession, source: str, schema=INVOICE_LINE_SCHEMA,
@@ -73,19 +81,22 @@ def _partials(batch: DataFrame, roles: Roles) -> DataFrame:
     return clean.groupBy(F.col(roles.customer).alias("customer_id"),
                          F.col(roles.invoice).cast("string").alias("invoice")).agg(
         F.max(calendar_date(roles.date)).alias("last_date"),
-        F.sum("total_price").alias("amount"))
+        F.sum("total_price").cast("decimal(32,2)").alias("amount"))
 
 
 def rfm_state_stream(spark: SparkSession, source: str, state_path: str, checkpoint: str,
                      once: bool = True, roles: Roles = DEFAULT_ROLES,
                      segments_path: str | None = None,
-                     metrics_path: str | None = None) -> StreamingQuery:
+                     metrics_path: str | None = None,
+                     compact_every: int = COMPACT_EVERY) -> StreamingQuery:
     """Fold every micro-batch into the per-(customer, invoice) state; with
     ``metrics_path`` / ``segments_path`` also publish the refreshed metrics /
     segment table after each batch (a new committed version each time)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         _partials(batch, roles).write.mode("overwrite").parquet(_batch_dir(state_path, batch_id))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact_state(spark, state_path)
         if metrics_path is not None:
             publish_table(current_metrics(spark, state_path), metrics_path)
         if segments_path is not None:
@@ -102,8 +113,41 @@ def rfm_state_stream(spark: SparkSession, source: str, state_path: str, checkpoi
     return query
 
 
+def _folder_id(name: str) -> int:
+    return int(name.split("=", 1)[1])
+
+
+def read_state(spark: SparkSession, state_path: str) -> DataFrame:
+    """The RFM state: the newest compaction and every committed batch after it."""
+    root = state_path.rstrip("/")
+    compacts = committed_folders(spark, state_path, COMPACT_PREFIX)
+    upto = _folder_id(compacts[-1]) if compacts else -1
+    folders = [f"{root}/{compacts[-1]}"] if compacts else []
+    folders += [f"{root}/{b}" for b in committed_folders(spark, state_path, BATCH_PREFIX)
+                if _folder_id(b) > upto]
+    if not folders:
+        return spark.createDataFrame([], STATE_SCHEMA)
+    return spark.read.schema(STATE_SCHEMA).parquet(*folders)
+
+
+def compact_state(spark: SparkSession, state_path: str) -> str | None:
+    """Regroup the state up to the newest committed batch into one folder."""
+    batches = committed_folders(spark, state_path, BATCH_PREFIX)
+    if not batches:
+        return None
+    last = _folder_id(batches[-1])
+    target = f"{state_path.rstrip('/')}/{COMPACT_PREFIX}{last:012d}"
+    state = read_state(spark, state_path)
+    (state.groupBy("customer_id", "invoice")
+     .agg(F.max("last_date").alias("last_date"),
+          F.sum("amount").cast("decimal(32,2)").alias("amount"))
+     .select(*[c.split(" ")[0] for c in STATE_SCHEMA.split(", ")])
+     .write.mode("overwrite").parquet(target))
+    return target
+
+
 def _activity(spark: SparkSession, state_path: str) -> DataFrame:
-    partials = spark.read.parquet(state_path)
+    partials = read_state(spark, state_path)
     return partials.groupBy("customer_id").agg(
         F.max("last_date").alias("last_date"),
         F.countDistinct("invoice").alias("frequency"),

@@ -26,10 +26,14 @@ def _landing(root, scratch):
 def test_stream_matches_batch_and_resumes(spark, root, scratch):
     land = _landing(root, scratch)
     state, ckpt = os.path.join(scratch, "state"), os.path.join(scratch, "ckpt")
-    rfm_state_stream(spark, land, state, ckpt)
+    rfm_state_stream(spark, land, state, ckpt, compact_every=1)
     # a second file arrives: the same lines again (repeated rows all count)
     shutil.copy(os.path.join(land, "part-1.parquet"), os.path.join(land, "part-2.parquet"))
-    rfm_state_stream(spark, land, state, ckpt)
+    rfm_state_stream(spark, land, state, ckpt, compact_every=1)
+    assert any(name.startswith("compact=") for name in os.listdir(state))
+    # a third file after the compaction is read on top of it
+    shutil.copy(os.path.join(land, "part-1.parquet"), os.path.join(land, "part-3.parquet"))
+    rfm_state_stream(spark, land, state, ckpt, compact_every=0)
     rfm_state_stream(spark, land, state, ckpt)   # nothing new: no change
     lines = read_invoice_lines(spark, land)
     want = rfm_metrics(clean_transactions(lines)).toPandas()
