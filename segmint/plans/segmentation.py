@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from segmint.config import CANCEL_MARKER, DEFAULT_ROLES, KMEANS_MAX_ITER, KMEANS_RESTARTS, Roles
+from segmint.operators.approx import approx_scores
 from segmint.operators.cleaning import clean_transactions
 from segmint.operators.features import SCALED, round_features
 from segmint.operators.kmeans import assign_clusters
@@ -61,16 +62,21 @@ class SegmentationRun:
 def segment_and_cluster(spark: SparkSession, kept: KeptCustomers, mode="auto",
                         restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
                         seed: int = 0, clustering: Clustering | None = None,
-                        scored: DataFrame | None = None) -> SegmentationRun:
+                        scored: DataFrame | None = None,
+                        approximate: bool = False) -> SegmentationRun:
     """Segments and clusters of kept customers, columns carried through.
 
     ``clustering`` and ``scored`` may be passed in when several runs share
-    them (see :mod:`segmint.plans.requests`).
+    them (see :mod:`segmint.plans.requests`).  With ``approximate`` the
+    scores use sketched quintile edges (one pass; a customer within about
+    1% of ranks of an edge may score one away from the exact rule).
     """
     if clustering is None:
         clustering = cluster_kept(spark, kept, mode, restarts, max_iter, seed)
     if scored is None:
-        scored = add_segment(add_scores(kept.table, kept.n))
+        scores = (approx_scores(kept.table, kept.n) if approximate
+                  else add_scores(kept.table, kept.n))
+        scored = add_segment(scores)
     scaled = minmax_scale(scored, clustering.ranges)
     if clustering.fit is not None:
         labelled = assign_clusters(scaled, clustering.fit.centers, SCALED)
@@ -90,7 +96,8 @@ def run_segmentation(spark: SparkSession, lines: DataFrame, mode="auto",
                      restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
                      seed: int = 0, curve_path: str | None = None,
                      csv_path: str | None = None, publish_to: str | None = None,
-                     upload: bool = False, profile_path: str | None = None) -> SegmentationRun:
+                     upload: bool = False, profile_path: str | None = None,
+                     approximate: bool = False) -> SegmentationRun:
     """Run the whole job on invoice lines.
 
     ``mode`` is ``"auto"`` (k at the elbow of the k = 2..19 curve, with the
@@ -109,7 +116,7 @@ def run_segmentation(spark: SparkSession, lines: DataFrame, mode="auto",
         clustering = cluster_with_curve(spark, kept, mode, MANUAL_K_RANGE, restarts,
                                         max_iter, seed)
     run = segment_and_cluster(spark, kept, "auto" if auto else mode, restarts, max_iter, seed,
-                              clustering=clustering)
+                              clustering=clustering, approximate=approximate)
     if curve_path is not None:
         write_curve(spark, run.curve, run.k, run.fallback, curve_path)
     if profile_path is not None:

@@ -77,3 +77,14 @@ def test_mllib_backend(spark, root):
     assert len(labels) == kept.n
     assert set(labels.cluster) <= set(range(4))
     assert ours.fit.inertia <= ml.fit.inertia * 1.05
+
+
+def test_approximate_scores_option(spark, root):
+    data = os.path.join(root, "sf0.01")
+    lines = jobs.lines(spark, data)
+    exact = run_segmentation(spark, lines, 3).unrounded.toPandas().set_index("customer_id")
+    approx = run_segmentation(spark, lines, 3, approximate=True).unrounded.toPandas() \
+        .set_index("customer_id")
+    assert list(approx.index.sort_values()) == list(exact.index.sort_values())
+    for s in ("recency_score", "frequency_score", "monetary_score"):
+        assert (abs(approx[s] - exact.loc[approx.index, s]) <= 1).all()
