@@ -13,6 +13,7 @@ from segmint.operators.scoring import add_scores, add_segment
 from segmint.plans.clustering import cluster_modes
 from segmint.plans.rfm import kept_customers
 from segmint.plans.segmentation import OUTPUT_COLUMNS, segment_and_cluster
+from segmint.session import stable
 from segmint.sinks.publish import publish_table
 
 log = logging.getLogger(__name__)
@@ -76,6 +77,8 @@ def run_requests(spark: SparkSession, lines: DataFrame, requests: DataFrame,
     runs = {key: segment_and_cluster(spark, kept, mode, restarts, max_iter,
                                      clustering=clusterings[mode], scored=scored)
             for key, mode in zip(keys, modes)}
+    # Several requests can share one configuration: compute each result once.
+    results = {key: stable(run.result) for key, run in runs.items()}
     parts = []
     outcome = []
     for r in plan:
@@ -84,12 +87,12 @@ def run_requests(spark: SparkSession, lines: DataFrame, requests: DataFrame,
             continue
         key = ("auto", None) if r["mode_used"] == "auto" else ("manual", r["k_used"])
         run = runs[key]
-        rows = run.result.select(F.lit(r["request_id"]).cast("bigint").alias("request_id"),
-                                 *OUTPUT_COLUMNS)
+        rows = results[key].select(F.lit(r["request_id"]).cast("bigint").alias("request_id"),
+                                   *OUTPUT_COLUMNS)
         parts.append(rows)
         published = None
         if r["upload"] and r["publish_to"] and publish_root:
-            published = publish_table(run.result,
+            published = publish_table(results[key],
                                       f"{publish_root.rstrip('/')}/{r['publish_to']}")
             log.info("request %s published to %s", r["request_id"], published)
         outcome.append((r["request_id"], "ran", None, run.k, published))
