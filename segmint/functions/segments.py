@@ -56,7 +56,7 @@ def segment_of(code: Column, rules=SEGMENT_RULES) -> Column:
     pairs = []
     for k, v in mapping.items():
         pairs += [F.lit(k), F.lit(v)]
-    return F.element_at(F.create_map(*pairs), code) if pairs else F.lit(None).cast("string")
+    return F.try_element_at(F.create_map(*pairs), code) if pairs else F.lit(None).cast("string")
 
 
 def rules_code_map(rules: DataFrame, bins: int = 5) -> DataFrame:

@@ -164,3 +164,13 @@ def test_strict_scores_raise_on_equal_edges(spark):
     with pytest.raises(ValueError):
         add_scores(kept, strict=True)
     assert add_scores(kept).count() == 6
+
+
+def test_custom_rules_leave_unmatched_codes_null(spark):
+    from segmint.functions.segments import segment_of
+
+    df = spark.createDataFrame([("55",), ("11",), ("34",)], "rfm_code string")
+    rules = [("5[4-5]", "champions"), ("[1-2][1-2]", "hibernating")]
+    got = {r["rfm_code"]: r["s"] for r in
+           df.select("rfm_code", segment_of(F.col("rfm_code"), rules).alias("s")).collect()}
+    assert got == {"55": "champions", "11": "hibernating", "34": None}
