@@ -18,10 +18,11 @@ def exact_price(price: str) -> Column:
     """A unit price read at its value to the cent; null for null or NaN.
 
     Prices carry at most two decimals, so the decimal cast of the double's
-    shortest representation is the exact price.
+    shortest representation is the exact price (a value that no decimal can
+    hold, such as an infinity, also becomes null rather than failing the job).
     """
     p = F.col(price)
-    return F.when(~F.isnan(p), p.cast("decimal(18,2)"))
+    return F.when(~F.isnan(p), p.try_cast("decimal(18,2)"))
 
 
 def line_amount(quantity: str | None, price: str) -> Column:

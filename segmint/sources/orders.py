@@ -26,7 +26,7 @@ def lines_from_orders(lineitem: DataFrame, orders: DataFrame) -> DataFrame:
         F.when(F.col("l_returnflag") == "R", F.concat(F.lit(CANCEL_MARKER), key))
         .otherwise(key).alias("invoice"),
         F.col("l_partkey").cast("string").alias("description"),
-        F.col("l_quantity").cast("int").alias("quantity"),
+        F.col("l_quantity").try_cast("int").alias("quantity"),
         F.col("o_orderdate").alias("invoice_ts"),
         F.col("l_extendedprice").alias("price"),
         F.col("o_custkey").alias("customer_id"),
