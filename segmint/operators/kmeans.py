@@ -11,20 +11,26 @@ Results do not depend on row order or partitioning:
 
 * coordinates are summed as integers on a 2^-32 grid and squared distances
   on a 2^-40 grid, so every sum is exact and order-free;
-* seeding is k-means++ (Arthur and Vassilvitskii, 2007): the next centre is
-  drawn with probability proportional to the squared distance to the
-  nearest chosen centre, by an exponential race whose random numbers are a
-  hash of (point id, seed, step) - the draw is the point with the least
-  ``-log(u) / D``, found with one ``min`` aggregation;
+* seeding is scalable k-means++ (Bahmani et al., 2012, after Arthur and
+  Vassilvitskii, 2007): a few passes each draw a batch of points with
+  probability proportional to the squared distance to the candidates so
+  far, by an exponential race whose random numbers are a hash of (point id,
+  seed, step) - the batch is the points with the least ``-log(u) / D``; one
+  more pass weights every candidate by the points nearest to it, and
+  k-means++ over the weighted candidates (a bounded set, on the driver)
+  gives the centre sequence;
 * Lloyd iterations (Lloyd, 1982) run until the centroids repeat exactly,
   i.e. a fixed point where every point is nearest its own cluster mean (ties
   go to the lower label).  An empty cluster is moved to the point farthest
-  from its centre.
-
-The centres of k-means++ are drawn one after another, so the first k centres
-of a 29-centre draw are a k-means++ start for every k <= 29: one seeding
-serves the whole sweep.  A start with fewer distinct points than k stops
-early, which caps k at the number of distinct points.
+  from its centre.  Cost-curve sweeps may stop at the usual tolerance; the
+  fit whose labels are used is then run on to the fixed point.
+
+The k-means++ centres are drawn one after another, so the first k centres of
+a 29-centre sequence are a k-means++ start for every k <= 29: one seeding
+serves the whole sweep.  Each start is first refined by Lloyd iterations on
+its weighted candidates, which costs no pass over the data.  A start with
+fewer distinct points than k stops early, which caps k at the number of
+distinct points.
 """
 
 from __future__ import annotations
