@@ -324,16 +324,25 @@ class KMeansEngine:
         d = len(self.features)
         schema = "start int, race double, pid long, " + ", ".join(f"x{j} double" for j in range(d))
         feats, gcol, idc = self.features, self.group_col, self.id_col
-        best = Window.partitionBy("start").orderBy("race", "pid")
-        rows = (self.points.mapInPandas(
+        partial = self.points.mapInPandas(
             lambda it, spec=spec, step=step: _race_batches(it, spec, feats, gcol, idc, step, take),
             schema)
-            .withColumn("_r", F.row_number().over(best)).filter(F.col("_r") <= take)
-            .collect())
+        starts = sum(len(v) for v in spec.values())
+        if self._partitions * take * starts <= DIRECT_MERGE_ROWS:
+            # each partition sends at most ``take`` rows per start: keep the
+            # least race keys on the driver instead of shuffling them
+            rows = sorted(partial.collect(), key=lambda r: (r["start"], r["race"], r["pid"]))
+        else:
+            best = Window.partitionBy("start").orderBy("race", "pid")
+            rows = (partial.withColumn("_r", F.row_number().over(best))
+                    .filter(F.col("_r") <= take).collect())
         out: dict[int, list] = {}
         for r in rows:
-            out.setdefault(r["start"], []).append(
-                (r["pid"], [r[f"x{j}"] for j in range(d)]))
+            got = out.setdefault(r["start"], [])
+            if len(got) < take:
+                got.append((r["pid"], [r[f"x{j}"] for j in range(d)]))
+        for got in out.values():
+            got.sort(key=lambda item: item[0])
         return out
 
     def seed(self, groups: Iterable, seeds: Iterable[int], max_centers: int,
@@ -375,13 +384,17 @@ class KMeansEngine:
             if len(cands[sid][0]):
                 spec.setdefault(g, []).append((sid, cands[sid][0]))
         feats, gcol = self.features, self.group_col
-        wrows = (self.points.mapInPandas(
+        partial = self.points.mapInPandas(
             lambda it, spec=spec: _weight_batches(it, spec, feats, gcol),
             "start int, cand int, cnt long")
-            .groupBy("start", "cand").agg(F.sum("cnt").alias("cnt")).collect())
+        width = sum(len(cands[sid][0]) for sid in starts)
+        if self._partitions * width <= DIRECT_MERGE_ROWS:
+            wrows = partial.collect()
+        else:
+            wrows = partial.groupBy("start", "cand").agg(F.sum("cnt").alias("cnt")).collect()
         weights = {sid: np.zeros(len(cands[sid][0])) for sid in starts}
         for r in wrows:
-            weights[r["start"]][r["cand"]] = r["cnt"]
+            weights[r["start"]][r["cand"]] += r["cnt"]
         out = {}
         for sid, (g, s) in starts.items():
             X, ids = cands[sid]
