@@ -50,3 +50,25 @@ def test_csv_export_header_and_order(spark, scratch):
     assert sorted(r["customer_id"] for r in back) == [3, 5, 9, 12, 1000]
     export_csv(df.limit(2), path)
     assert read_exported_csv(spark, path, schema).count() == 2
+
+
+def test_segmentation_export_header_and_order(spark, root):
+    from segmint import jobs
+
+    data = os.path.join(root, "sf0.001")
+    back = jobs.export_csv(spark, data)
+    folder = jobs.output_dir(spark, "export", data)
+    if folder.startswith("file:"):
+        folder = folder[len("file:"):]
+    parts = sorted(glob.glob(os.path.join(folder, "part-*.csv")))
+    ids = []
+    for p in parts:
+        with open(p) as fh:
+            lines = fh.read().splitlines()
+        if lines:
+            assert lines[0] == (",customer_id,recency,frequency,monetary,segment,"
+                                "recency_n,frequency_n,monetary_n,cluster")
+            ids += [int(line.split(",")[1]) for line in lines[1:]]
+    assert ids == sorted(ids) and len(ids) == back.count()
+    rows = back.orderBy("customer_id").collect()
+    assert [r["row_index"] for r in rows] == list(range(len(rows)))
