@@ -13,6 +13,8 @@ import hashlib
 import logging
 import os
 
+import numpy as np
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -361,7 +363,6 @@ def kmeans_fit(spark, data_dir, k: int = FIT_K):
 def kmeans_assign(spark, data_dir, centroids=None):
     """Every kept customer labelled with the nearest of the given centroids."""
     given = sorted(centroids or GIVEN_CENTROIDS)
-    import numpy as np
     centers = np.array([c[1:] for c in given], dtype=float)
     labels = [c[0] for c in given]
     pts, _ = scaled_points(kept(spark, data_dir))
