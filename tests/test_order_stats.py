@@ -54,3 +54,21 @@ def test_global_rank_without_coarse(spark):
     df = spark.createDataFrame([(i,) for i in ids], "c long")
     ranked = global_rank(df, "c", bucket_rows=100).collect()
     assert {r["c"]: r["rank"] for r in ranked} == {c: i + 1 for i, c in enumerate(sorted(ids))}
+
+
+def test_decimal_values_through_sketch_rounds(spark):
+    from decimal import Decimal
+
+    from pyspark.sql import functions as F
+
+    from segmint.operators.order_stats import select_ranks
+
+    rng = random.Random(4)
+    values = [Decimal(rng.randint(-500, 200000)) / 100 for _ in range(3000)] + [Decimal("7.77")] * 500
+    df = spark.createDataFrame([(v,) for v in values], "v decimal(32,2)")
+    ranks = [1, 600, 1500, 2400, 3500]
+    got = select_ranks(df, {"m": (F.col("v"), ranks)}, fetch_limit=16, accuracy=50)["m"]
+    want = sorted(values)
+    for r in ranks:
+        assert got[r].value == want[r - 1]
+        assert got[r].below == sum(v < want[r - 1] for v in values)
