@@ -142,11 +142,12 @@ def cluster_kept(spark: SparkSession, kept: KeptCustomers, mode="auto",
             k, fallback = elbow_of(spark, curve)
         fit = _engine(points).refine(best[k], max_iter)
     else:
-        curve, best = sweep_curve(points, [k_wanted], restarts, max_iter, seed, exact=True)
+        curve, best = sweep_curve(points, [k_wanted], restarts, max_iter, seed)
         if not best:
             curve, best = _capped(points, k_wanted, restarts, max_iter, seed)
         k = max(best)
-        fit = best[k]
+        # restarts stop at the usual tolerance; the best one runs on to a fixed point
+        fit = _engine(points).refine(best[k], max_iter)
         fallback = False
     labelled = assign_clusters(points, fit.centers, SCALED)
     return Clustering(labelled, fit.k, fallback, curve, fit, ranges)
@@ -155,7 +156,7 @@ def cluster_kept(spark: SparkSession, kept: KeptCustomers, mode="auto",
 def _capped(points: DataFrame, k: int, restarts: int, max_iter: int, seed: int):
     """Fit with k capped at the number of distinct points."""
     distinct = points.select(*SCALED).distinct().count()
-    return sweep_curve(points, [min(k, distinct)], restarts, max_iter, seed, exact=True)
+    return sweep_curve(points, [min(k, distinct)], restarts, max_iter, seed)
 
 
 def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
