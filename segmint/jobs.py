@@ -500,13 +500,18 @@ def cluster_feature_points(spark, data_dir, k: int = POINT_SET_K):
     pts = _point_sets(spark, data_dir)
     groups = [r["set_name"] for r in pts.select("set_name").distinct().collect()]
     engine = KMeansEngine(pts, group_col="set_name")
-    best = engine.sweep(groups, [k], range(10), exact=True).best()
+    best = engine.sweep(groups, [k], range(10), SWEEP_PASSES, exact=False).best()
     # a set with fewer distinct points than k is fitted at its cap
     missing = [g for g in groups if (g, k) not in best]
     for g in missing:
         cap = pts.filter(F.col("set_name") == g).select("x", "y", "z").distinct().count()
-        more = engine.sweep([g], [min(k, cap)], range(10), exact=True).best()
+        more = engine.sweep([g], [min(k, cap)], range(10), SWEEP_PASSES, exact=False).best()
         best.update({(g, k): fit for (_g, _k), fit in more.items()})
+    # restarts stopped at the usual tolerance; each set's best runs on to a fixed point
+    unfinished = {(g, fit.k, fit.seed): fit.centers for (g, _k), fit in best.items()
+                  if not fit.converged}
+    for fit in engine.lloyd(unfinished) if unfinished else []:
+        best[(fit.group, k)] = fit
     centers = {g: best[(g, k)].centers for g in groups}
     return assign_by_group(pts, centers, "set_name").select(
         F.col("pid").alias("point_id"), "set_name", "cluster")

@@ -119,3 +119,24 @@ def test_centroids_in_raw_units(spark, root):
         assert ranges["recency_min"] - 1e-9 <= r["recency"] <= ranges["recency_max"] + 1e-9
         span = ranges["monetary_max"] - ranges["monetary_min"]
         assert r["monetary"] == pytest.approx(ranges["monetary_min"] + r["monetary_n"] * span)
+
+
+def test_point_sets_clustered_on_their_own(spark, root):
+    from segmint import jobs
+
+    data = os.path.join(root, "sf0.01")
+    out = jobs.cluster_feature_points(spark, data, k=3).toPandas()
+    pts = spark.read.parquet(os.path.join(data, "feature_points.parquet")).toPandas()
+    merged = pts.merge(out, on=["point_id", "set_name"])
+    assert len(merged) == len(pts)
+    for name, g in merged.groupby("set_name"):
+        distinct = len(g[["x", "y", "z"]].drop_duplicates())
+        k = min(3, distinct)
+        assert sorted(g.cluster.unique()) == list(range(k)), name
+        X = g[["x", "y", "z"]].to_numpy()
+        means = g.groupby("cluster")[["x", "y", "z"]].mean().sort_index().to_numpy()
+        d = ((X[:, None, :] - means[None]) ** 2).sum(-1)
+        own = d[np.arange(len(X)), g.cluster.to_numpy()]
+        assert np.all(own <= d.min(1) + 1e-9), name
+        # repeated points share a cluster
+        assert g.groupby(["x", "y", "z"]).cluster.nunique().max() == 1, name
