@@ -3,13 +3,14 @@
 A document is the set of its word shingles.  Documents with equal sets form one
 class, and one document stands for it.  Two classes whose similarity reaches the
 threshold agree in a whole MinHash band almost surely (at 0.8 and the defaults
-they miss with a chance of 5 in 100 million).  The MinHash samples are folded
+they miss with a chance of 4 in 100 million).  The MinHash samples are folded
 into an odd sketch, a bitmap of parities; the population count of two sketches'
 XOR estimates the similarity and drops most chance meetings.  What is left is
 confirmed on the full sets.
 
 Members of a bucket are not paired with each other.  First each is compared with
-the bucket's smallest member, which joins most true groups.  Then, only in
+the bucket's centre, the member that meets the most others in all its buckets,
+which joins most true groups.  Then, only in
 buckets that still hold several components, the members outside the bucket's
 largest component are compared with the members of other components.  So no link
 between different components is left untested, and a large group of copies costs
@@ -29,13 +30,15 @@ from segmint.llm.components import connected_components
 from segmint.llm.word_hashes import mix, word_hashes
 from segmint.session import ship_package, stable
 
-BANDS, ROWS = 32, 4
+BANDS, ROWS = 73, 7
+#: MinHash samples of a set; the bands use the first BANDS * ROWS, the sketch all.
+SAMPLES = 512
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
-# A pair at the threshold stays above this estimate by more than eight standard deviations.
-SKETCH_MARGIN = 0.3
+#: A pair at the threshold stays above an estimate lower by this by five standard deviations.
+SKETCH_MARGIN = 0.12
 _HASH_BITS = np.uint64(48)
-_STEPS = np.random.default_rng(77).integers(1 << 31, size=(2, BANDS * ROWS), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
+_STEPS = np.random.default_rng(77).integers(1 << 31, size=(2, SAMPLES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(column: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -64,7 +67,7 @@ def min_hashes(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """MinHash samples (one row each) of the non-empty sets laid end to end."""
     starts = (np.cumsum(sizes) - sizes)[sizes > 0]
     x = (mix(values) >> np.uint64(32)).astype(np.uint32)
-    out = np.empty((BANDS * ROWS, len(starts)), np.uint32)
+    out = np.empty((SAMPLES, len(starts)), np.uint32)
     for n, (factor, add) in enumerate(_STEPS.T):
         np.minimum.reduceat(x * factor + add, starts, out=out[n])
     return out
@@ -130,7 +133,7 @@ def _estimated_apart(one: Column, other: Column) -> Column:
 
 def most_bits_apart(similarity: float) -> int:
     """XOR bits expected of two sketches whose sets have this similarity."""
-    differing = 2 * BANDS * ROWS * (1 - similarity)
+    differing = 2 * SAMPLES * (1 - similarity)
     return int(SKETCH_BITS / 2 * (1 - (1 - 2 / SKETCH_BITS) ** differing))
 
 
@@ -180,8 +183,11 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
 
     # Links between classes through shared bands.
     bands = classes.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.min("id").alias("a"), F.count("*").alias("n")).filter("n > 1")
-    members = stable(bands.join(shared, "band").select("band", "a", F.col("id").alias("b")))
+    shared = bands.groupBy("band").agg(F.count("*").alias("n")).filter("n > 1")
+    members = stable(bands.join(shared, "band").select("band", "n", F.col("id").alias("b")))
+    company = stable(members.groupBy("b").agg(F.sum("n").alias("company")))
+    centres = (members.join(company, "b").groupBy("band")
+               .agg(F.max(F.struct("company", "b")).alias("centre")).select("band", F.col("centre.b").alias("a")))
     sketches = classes.select("id", "sketch")
     most = most_bits_apart(percent / 100 - SKETCH_MARGIN)
 
@@ -191,7 +197,8 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
         return (pairs.join(one, "a").join(other, "b")
                 .filter(_estimated_apart(F.col("sketch_a"), F.col("sketch_b")) <= most).select("a", "b"))
 
-    first = stable(alike(members.filter("a < b").select("a", "b").distinct()))
+    first = stable(alike(members.join(centres, "band").filter("a != b")
+                         .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
     involved = members.select(F.col("b").alias("id")).distinct()
     sets = stable(map_slices(source.join(involved, "id", "left_semi"),
                              lambda part: _packed_sets(part, words), f"id {kind}, members binary"))

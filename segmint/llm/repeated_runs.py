@@ -23,7 +23,7 @@ from segmint.session import ship_package, stable
 #: Runs of one anchor that are settled together; anchors with more kinds of runs
 #: have their windows counted one by one, spread by the windows' hashes.
 MOST_KINDS = 2000
-GROUP_BYTES = 1 << 20
+GROUP_BYTES = 1 << 18
 KEY = ["key_a", "key_b"]
 
 
@@ -208,8 +208,9 @@ def repeated_window_starts(texts: DataFrame, kind: Windows,
         judge, "gram long, print long, start int, stop int")
     if not crowded.isEmpty():
         window = ["window_a", "window_b"]
-        singles = stable(fetched(kinds.join(crowded, "gram", "left_semi"), _single_windows,
-                                 "window_a long, window_b long, gram long, print long, n long, start int"))
+        # not made durable: within one plan all users of the texts share their shuffle
+        singles = fetched(kinds.join(crowded, "gram", "left_semi"), _single_windows,
+                          "window_a long, window_b long, gram long, print long, n long, start int")
         again = singles.groupBy(*window).agg(F.sum("n").alias("total")).filter("total > 1")
         repeated = repeated.union(singles.join(again, window).select(
             "gram", "print", "start", (F.col("start") + 1).alias("stop")))

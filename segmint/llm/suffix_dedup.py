@@ -31,7 +31,7 @@ def suffix_ranks(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     width = 7
     for step in range(width):
         key = key << 9 | text[np.minimum(place + step, ends)]
-    order = np.argsort(key, kind="stable")
+    order = np.argsort(key)
     opens = np.append(True, key[order][1:] != key[order][:-1])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
@@ -45,15 +45,14 @@ def suffix_ranks(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
         after = np.where(open_places + width <= ends[open_places],
                          rank[np.minimum(open_places + width, n - 1)] + 1, 0)
         key = rank[open_places] << 32 | after
-        order = np.argsort(key, kind="stable")
+        order = np.argsort(key)
         key, moved = key[order], open_places[order]
         at = np.arange(len(key))
         new = np.maximum.accumulate(np.where(np.append(True, key[1:] != key[:-1]), at, 0))
         old = np.maximum.accumulate(np.where(np.append(True, key[1:] >> 32 != key[:-1] >> 32), at, 0))
         rank[moved] += new - old
         width *= 2
-    order = np.argsort(rank, kind="stable")
-    rank[order] = np.arange(n)
+    rank[np.argsort(rank << 32 | place)] = place.copy()
     return rank
 
 
