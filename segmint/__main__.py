@@ -29,7 +29,7 @@ def main(argv=None) -> None:
     parser.add_argument("--publish", help="table location to publish the result to")
     parser.add_argument("--cores", type=int, default=8, help="local cores when no cluster")
     args = parser.parse_args(argv)
-    mode = "auto" if args.k is None else parse_k(args.k)
+    mode = "auto" if args.k is None else parse_k(args.k, high=29, text=True)
     logging.basicConfig(level=logging.INFO)
     spark = local_session(cores=args.cores)
     lines = read_invoice_lines(spark, args.lines)

@@ -16,10 +16,6 @@ AUTO_K_RANGE = range(2, 20)
 # Restarts and iteration cap of one k-means fit.
 KMEANS_RESTARTS = 10
 KMEANS_MAX_ITER = 300
-# Lloyd passes of each fit in a cost-curve sweep.  The curve only needs each
-# k's best restart, whose cost settles well before this; the fit whose labels
-# are published is then run on to an exact fixed point.
-SWEEP_PASSES = 30
 
 
 @dataclass(frozen=True)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.config import AUTO_K_RANGE, MANUAL_K_RANGE, SWEEP_PASSES
+from segmint.config import AUTO_K_RANGE, MANUAL_K_RANGE
 from segmint.functions.elbow import clean_curves, find_elbows
 from segmint.operators import approx as approx_ops
 from segmint.operators import cleaning, metrics
@@ -41,7 +41,14 @@ from segmint.operators.scoring import (
     quintile_edge_table,
 )
 from segmint.plans import history as hist
-from segmint.plans.clustering import cluster_kept, elbow_of, scaled_points, sweep_curve
+from segmint.plans.clustering import (
+    cluster_kept,
+    distinct_points,
+    elbow_of,
+    parse_k,
+    scaled_points,
+    sweep_curve,
+)
 from segmint.plans.requests import run_requests, validate_requests
 from segmint.plans.rfm import RFM_COLUMNS, kept_customers, rfm_segments as rfm
 from segmint.plans.segmentation import run_segmentation, write_curve
@@ -411,10 +418,11 @@ def cluster_customers(spark, data_dir, mode="auto"):
 def kmeans_best_of_restarts(spark, data_dir, k: int = FIT_K, restarts: int = 10):
     """One row per seeded restart with its converged cost; best flagged."""
     pts, _ = scaled_points(kept(spark, data_dir))
-    engine = KMeansEngine(pts, features=SCALED, id_col="customer_id")
-    sweep = engine.sweep([None], [k], range(restarts), exact=True)
-    fits = sorted(sweep.runs, key=lambda f: f.seed)
-    best = min(fits, key=lambda f: (f.cost_units, f.seed))
+    k, fits, best = min(k, distinct_points(pts)), [], None
+    if k:
+        engine = KMeansEngine(pts, features=SCALED, id_col="customer_id")
+        fits = sorted(engine.sweep([None], [k], range(restarts), exact=True).runs, key=lambda f: f.seed)
+        best = min(fits, key=lambda f: (f.cost_units, f.seed))
     return spark.createDataFrame([(f.seed, f.inertia, f is best) for f in fits],
                                  "seed int, inertia double, best boolean")
 
@@ -473,6 +481,8 @@ def assign_new_customers(spark, data_dir, cutoff=CUTOFF):
     partials = stable(invoice_partials(cl))
     train = kept_as_of(partials, cutoff)
     model = cluster_kept(spark, train, "auto")
+    if model.fit is None:  # nobody bought up to the cut-off
+        return model.points.limit(0)
     model_dir = output_dir(spark, "customer_model", data_dir)
     rows = [("range", name, None, float(lo), float(hi), None, None, None)
             for name, (lo, hi) in model.ranges.items()]
@@ -500,12 +510,12 @@ def cluster_feature_points(spark, data_dir, k: int = POINT_SET_K):
     pts = _point_sets(spark, data_dir)
     groups = [r["set_name"] for r in pts.select("set_name").distinct().collect()]
     engine = KMeansEngine(pts, group_col="set_name")
-    best = engine.sweep(groups, [k], range(10), SWEEP_PASSES, exact=False).best()
+    best = engine.sweep(groups, [k], range(10), exact=False).best()
     # a set with fewer distinct points than k is fitted at its cap
     missing = [g for g in groups if (g, k) not in best]
     for g in missing:
         cap = pts.filter(F.col("set_name") == g).select("x", "y", "z").distinct().count()
-        more = engine.sweep([g], [min(k, cap)], range(10), SWEEP_PASSES, exact=False).best()
+        more = engine.sweep([g], [min(k, cap)], range(10), exact=False).best()
         best.update({(g, k): fit for (_g, _k), fit in more.items()})
     # restarts stopped at the usual tolerance; each set's best runs on to a fixed point
     unfinished = {(g, fit.k, fit.seed): fit.centers for (g, _k), fit in best.items()
@@ -522,7 +532,7 @@ def feature_points_inertia_curve(spark, data_dir, ks=range(1, 11)):
     pts = _point_sets(spark, data_dir)
     groups = [r["set_name"] for r in pts.select("set_name").distinct().collect()]
     engine = KMeansEngine(pts, group_col="set_name")
-    best = engine.sweep(groups, ks, range(10), SWEEP_PASSES, exact=False).best()
+    best = engine.sweep(groups, ks, range(10), exact=False).best()
     exact1 = {r["set_name"]: r["inertia"] for r in
               pts.groupBy("set_name").agg((F.count(F.lit(1)) * (
                   F.var_pop("x") + F.var_pop("y") + F.var_pop("z"))).alias("inertia")).collect()}
@@ -538,21 +548,25 @@ def elbow_from_costs(spark, data_dir):
 
 # ------------------------------------------------------------ whole jobs
 
-def segmentation_auto(spark, data_dir):
-    """The whole default job; returns the CSV export as read back."""
+def segmentation_auto(spark, data_dir, publish_to: str | None = None):
+    """The whole default job; returns the CSV export as read back.  With
+    ``publish_to`` the result also replaces the table at that location."""
     out = output_dir(spark, "segmentation_auto", data_dir)
     run = run_segmentation(spark, lines(spark, data_dir), "auto",
                            curve_path=f"{out}/cost_curve", csv_path=f"{out}/csv",
-                           profile_path=f"{out}/profile", publish_to=f"{out}/published",
-                           upload=False)
+                           profile_path=f"{out}/profile", publish_to=publish_to,
+                           upload=publish_to is not None)
     return read_exported_csv(spark, f"{out}/csv", SEGMENTATION_SCHEMA)
 
 
-def segmentation_manual(spark, data_dir, k: int = MANUAL_K):
-    """The whole job with a given k; writes the k = 1..29 curve too."""
+def segmentation_manual(spark, data_dir, k: int = MANUAL_K, publish_to: str | None = None):
+    """The whole job with a given k; writes the k = 1..29 curve too.  With
+    ``publish_to`` the result also replaces the table at that location."""
+    k = parse_k(k, high=max(MANUAL_K_RANGE))
     out = output_dir(spark, "segmentation_manual", data_dir)
     run = run_segmentation(spark, lines(spark, data_dir), k, curve_path=f"{out}/cost_curve",
-                           csv_path=f"{out}/csv")
+                           csv_path=f"{out}/csv", publish_to=publish_to,
+                           upload=publish_to is not None)
     return read_exported_csv(spark, f"{out}/csv", SEGMENTATION_SCHEMA)
 
 
@@ -583,8 +597,6 @@ def ingest_workbooks_incremental(spark, data_dir):
     store = output_dir(spark, "workbook_store", data_dir)
     wb = table(spark, data_dir, "workbooks")
     ingest_new_workbooks(spark, wb, store)
-    # a rerun finds every path already committed and adds nothing
-    ingest_new_workbooks(spark, wb, store)
     return ingested_lines(spark, store)
 
 

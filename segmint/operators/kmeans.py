@@ -45,9 +45,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Largest number of per-partition partial rows merged on the driver instead of
-# by a grouped aggregation.
-DIRECT_MERGE_ROWS = 200_000
 COORD_SCALE = 2 ** 32      # grid of coordinate sums (features lie in a bounded range)
 COST_SCALE = 2 ** 40       # grid of squared distances
 _LO16 = (1 << 16) - 1
@@ -317,7 +314,6 @@ class KMeansEngine:
         self.group_col = group_col
         self.lower = lower
         self._candidates: dict = {}
-        self._partitions = self.points.rdd.getNumPartitions()
 
     # -- seeding
     def _run_race(self, spec: dict, step: int, take: int) -> dict:
@@ -327,15 +323,10 @@ class KMeansEngine:
         partial = self.points.mapInPandas(
             lambda it, spec=spec, step=step: _race_batches(it, spec, feats, gcol, idc, step, take),
             schema)
-        starts = sum(len(v) for v in spec.values())
-        if self._partitions * take * starts <= DIRECT_MERGE_ROWS:
-            # each partition sends at most ``take`` rows per start: keep the
-            # least race keys on the driver instead of shuffling them
-            rows = sorted(partial.collect(), key=lambda r: (r["start"], r["race"], r["pid"]))
-        else:
-            best = Window.partitionBy("start").orderBy("race", "pid")
-            rows = (partial.withColumn("_r", F.row_number().over(best))
-                    .filter(F.col("_r") <= take).collect())
+        # each partition sends at most ``take`` rows per start
+        best = Window.partitionBy("start").orderBy("race", "pid")
+        rows = (partial.withColumn("_r", F.row_number().over(best))
+                .filter(F.col("_r") <= take).collect())
         out: dict[int, list] = {}
         for r in rows:
             got = out.setdefault(r["start"], [])
@@ -387,11 +378,7 @@ class KMeansEngine:
         partial = self.points.mapInPandas(
             lambda it, spec=spec: _weight_batches(it, spec, feats, gcol),
             "start int, cand int, cnt long")
-        width = sum(len(cands[sid][0]) for sid in starts)
-        if self._partitions * width <= DIRECT_MERGE_ROWS:
-            wrows = partial.collect()
-        else:
-            wrows = partial.groupBy("start", "cand").agg(F.sum("cnt").alias("cnt")).collect()
+        wrows = partial.groupBy("start", "cand").agg(F.sum("cnt").alias("cnt")).collect()
         weights = {sid: np.zeros(len(cands[sid][0])) for sid in starts}
         for r in wrows:
             weights[r["start"]][r["cand"]] += r["cnt"]
@@ -439,14 +426,9 @@ class KMeansEngine:
             feats, gcol, idc = self.features, self.group_col, self.id_col
             partial = self.points.mapInPandas(
                 lambda it, spec=spec: _lloyd_batches(it, spec, feats, gcol, idc, lower), schema)
-            width = sum(models[m]["k"] + 1 for m in active)
-            if self._partitions * width <= DIRECT_MERGE_ROWS:
-                # few partial rows: merge them on the driver, saving a shuffle
-                per = _merge_partials(partial.collect(), d)
-            else:
-                per = {}
-                for r in partial.groupBy("model", "cluster").agg(*sums).collect():
-                    per.setdefault(r["model"], {})[r["cluster"]] = r
+            per: dict = {}
+            for r in partial.groupBy("model", "cluster").agg(*sums).collect():
+                per.setdefault(r["model"], {})[r["cluster"]] = r
             for m in active:
                 v = models[m]
                 k = v["k"]
@@ -519,29 +501,6 @@ class KMeansEngine:
         return done
 
 
-def _merge_partials(rows, d: int) -> dict:
-    """Sum per-partition partial rows by (model, cluster) on the driver."""
-    per: dict[int, dict] = {}
-    keys = ["cnt", "chi", "clo"] + [f"shi{j}" for j in range(d)] + [f"slo{j}" for j in range(d)]
-    for r in rows:
-        slot = per.setdefault(r["model"], {})
-        c = r["cluster"]
-        if c < 0:
-            far = (r["far_d"], r["far_negid"])
-            cur = slot.get(-1)
-            if cur is None or far > (cur["far"]["far_d"], cur["far"]["far_negid"]):
-                slot[-1] = {"far": {"far_d": r["far_d"], "far_negid": r["far_negid"],
-                                    **{f"fx{j}": r[f"fx{j}"] for j in range(d)}}}
-            continue
-        acc = slot.get(c)
-        if acc is None:
-            slot[c] = {key: r[key] for key in keys}
-        else:
-            for key in keys:
-                acc[key] += r[key]
-    return per
-
-
 def nearest_center(features: Sequence[str], centers: np.ndarray) -> tuple[Column, Column]:
     """(label, squared distance) of the nearest centre, ties to the lower label,
     as JVM-side expressions over the feature columns."""

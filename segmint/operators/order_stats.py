@@ -293,7 +293,7 @@ def global_rank(df: DataFrame, key: str, coarse: str | None = None,
         stats = sizes.agg(F.max("_n"), F.count(F.lit(1)),
                           F.count(F.when(F.col("_n") > bucket_rows, 1))).first()
         largest, groups, hot_groups = (stats[0] or 0), stats[1], stats[2]
-    parts = max(1, min(1024, math.ceil(largest / bucket_rows)))
+    parts = max(1, math.ceil(largest / bucket_rows))
     if parts > 1:
         hot = [r[0] for r in sizes.filter(F.col("_n") > bucket_rows).select(cc).collect()]
         in_hot = F.col(cc).isin(hot)

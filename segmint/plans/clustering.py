@@ -9,35 +9,25 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from segmint.config import (
-    AUTO_K_RANGE,
-    KMEANS_MAX_ITER,
-    KMEANS_RESTARTS,
-    SWEEP_PASSES,
-)
+from segmint.config import AUTO_K_RANGE, KMEANS_MAX_ITER, KMEANS_RESTARTS
 from segmint.functions.elbow import elbow_point
 from segmint.operators.features import SCALED, minmax_scale, range_values
 from segmint.operators.kmeans import KMeansEngine, KMeansFit, Sweep, assign_clusters
 from segmint.plans.rfm import KeptCustomers
 
 
-def parse_k(value, low: int = 1, high: int = 29) -> int:
-    """A cluster count given as an int or digit string within ``low..high``.
+def parse_k(value, high: int | None = None, text: bool = False) -> int:
+    """A cluster count: an integer from 1 to ``high`` (no limit by default).
 
-    Anything else (fractions, words, blanks, out-of-range values) raises
-    ``ValueError``.
+    With ``text`` a string of digits as typed by a user is read too.  Anything
+    else (fractions, words, blanks, out-of-range values) raises ``ValueError``.
     """
-    if isinstance(value, bool):
-        raise ValueError(f"k must be an integer in {low}..{high}, got {value!r}")
-    if isinstance(value, (int, np.integer)):
-        k = int(value)
-    elif isinstance(value, str) and value.strip().isdigit() and value.strip().isascii():
-        k = int(value.strip())
-    else:
-        raise ValueError(f"k must be an integer in {low}..{high}, got {value!r}")
-    if not low <= k <= high:
-        raise ValueError(f"k must be an integer in {low}..{high}, got {value!r}")
-    return k
+    if text and isinstance(value, str) and value.strip().isdigit() and value.strip().isascii():
+        value = int(value.strip())
+    if (isinstance(value, bool) or not isinstance(value, (int, np.integer)) or value < 1
+            or (high is not None and value > high)):
+        raise ValueError(f"k must be an integer from 1{f' to {high}' if high else ''}, got {value!r}")
+    return int(value)
 
 
 @dataclass
@@ -63,11 +53,12 @@ def scaled_points(kept: KeptCustomers) -> tuple[DataFrame, dict]:
     literals), so every clustering pass reads that table directly.  When the
     table has far more partitions than its size needs (many small shuffle
     partitions), it is coalesced, without a shuffle, to about
-    ``POINTS_PER_TASK`` points per task.
+    ``POINTS_PER_TASK`` points per task, but never below one task per core.
     """
     ranges = range_values(kept.table)
     pts = minmax_scale(kept.table, ranges).select("customer_id", *SCALED)
-    parts = max(1, -(-kept.n // POINTS_PER_TASK))
+    cores = kept.table.sparkSession.sparkContext.defaultParallelism
+    parts = max(cores, -(-kept.n // POINTS_PER_TASK))
     if pts.rdd.getNumPartitions() > parts:
         pts = pts.coalesce(parts)
     # Every pass reads the points: keep the four columns in memory (a lost
@@ -99,8 +90,7 @@ def sweep_curve(points: DataFrame, ks, restarts: int = KMEANS_RESTARTS,
     points is left out) and the best fits, each run to an exact fixed point
     (``exact``) or to the usual tolerance."""
     engine = _engine(points)
-    passes = max_iter if exact else min(max_iter, SWEEP_PASSES)
-    sweep: Sweep = engine.sweep([None], ks, range(seed, seed + restarts), passes, exact)
+    sweep: Sweep = engine.sweep([None], ks, range(seed, seed + restarts), max_iter, exact)
     best = {k: fit for (_g, k), fit in sweep.best().items()}
     curve = [(k, best[k].inertia) for k in sorted(best)]
     if 1 in best:
@@ -115,8 +105,8 @@ def sweep_curve(points: DataFrame, ks, restarts: int = KMEANS_RESTARTS,
 def cluster_kept(spark: SparkSession, kept: KeptCustomers, mode="auto",
                  restarts: int = KMEANS_RESTARTS, max_iter: int = KMEANS_MAX_ITER,
                  seed: int = 0, backend: str = "exact") -> Clustering:
-    """Cluster kept customers with k given (``mode`` an int 1..29) or found at
-    the elbow of the k = 2..19 cost curve (``mode="auto"``).
+    """Cluster kept customers with k given (``mode`` a positive int, capped at the
+    number of distinct points) or found at the elbow of the k = 2..19 cost curve (``mode="auto"``).
 
     ``backend="mllib"`` fits with Spark MLlib's ``KMeans`` instead (one fit
     per k, k-means|| seeding); its labels may change with the partitioning of
@@ -142,9 +132,8 @@ def cluster_kept(spark: SparkSession, kept: KeptCustomers, mode="auto",
             k, fallback = elbow_of(spark, curve)
         fit = _engine(points).refine(best[k], max_iter)
     else:
-        curve, best = sweep_curve(points, [k_wanted], restarts, max_iter, seed)
-        if not best:
-            curve, best = _capped(points, k_wanted, restarts, max_iter, seed)
+        k = min(k_wanted, distinct_points(points))
+        curve, best = sweep_curve(points, [k], restarts, max_iter, seed)
         k = max(best)
         # restarts stop at the usual tolerance; the best one runs on to a fixed point
         fit = _engine(points).refine(best[k], max_iter)
@@ -153,10 +142,9 @@ def cluster_kept(spark: SparkSession, kept: KeptCustomers, mode="auto",
     return Clustering(labelled, fit.k, fallback, curve, fit, ranges)
 
 
-def _capped(points: DataFrame, k: int, restarts: int, max_iter: int, seed: int):
-    """Fit with k capped at the number of distinct points."""
-    distinct = points.select(*SCALED).distinct().count()
-    return sweep_curve(points, [min(k, distinct)], restarts, max_iter, seed)
+def distinct_points(points: DataFrame) -> int:
+    """Number of distinct scaled points, the most clusters there can be."""
+    return points.select(*SCALED).distinct().count()
 
 
 def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
@@ -173,11 +161,12 @@ def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
     if kept.n == 0:
         empty = points.withColumn("cluster", F.lit(None).cast("int"))
         return {m: Clustering(empty, 0, m == "auto", [], None, ranges) for m in modes}
-    manual = sorted({parse_k(m) for m in modes if m != "auto"})
+    most = distinct_points(points)
+    capped = {m: min(parse_k(m), most) for m in modes if m != "auto"}
+    manual = sorted(set(capped.values()))
     ks = sorted(set(manual) | (set(AUTO_K_RANGE) if "auto" in modes else set()))
     engine = _engine(points)
-    sweep = engine.sweep([None], ks, range(seed, seed + restarts),
-                         min(max_iter, SWEEP_PASSES), exact=False)
+    sweep = engine.sweep([None], ks, range(seed, seed + restarts), max_iter, exact=False)
     best = {k: fit for (_g, k), fit in sweep.best().items()}
     chosen: dict = {}
     auto_curve: list = []
@@ -187,7 +176,7 @@ def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
         k_auto, fallback = elbow_of(spark, auto_curve) if auto_curve else (1, True)
         chosen["auto"] = k_auto
     for k in manual:
-        chosen[k] = k if k in best else max(best)
+        chosen[k] = k
     need = sorted(set(chosen.values()))
     missing = [k for k in need if k not in best]
     if missing:
@@ -200,7 +189,7 @@ def cluster_modes(spark: SparkSession, kept: KeptCustomers, modes,
             best[fit.k] = fit
     out = {}
     for m in modes:
-        k = chosen["auto" if m == "auto" else parse_k(m)]
+        k = chosen["auto" if m == "auto" else capped[m]]
         fit = best[k]
         curve = auto_curve if m == "auto" else [(kk, best[kk].inertia) for kk in sorted(best)]
         out[m] = Clustering(assign_clusters(points, fit.centers, SCALED), fit.k,
@@ -218,6 +207,7 @@ def cluster_with_curve(spark: SparkSession, kept: KeptCustomers, k, curve_ks,
     if kept.n == 0:
         empty = points.withColumn("cluster", F.lit(None).cast("int"))
         return Clustering(empty, 0, False, [], None, ranges)
+    k = min(k, distinct_points(points))
     ks = sorted(set(curve_ks) | {k})
     curve, best = sweep_curve(points, ks, restarts, max_iter, seed)
     chosen = k if k in best else max(best)

@@ -146,8 +146,10 @@ def build_history(spark: SparkSession, lines: DataFrame, history: str,
     if months is None:
         months = month_ends(partials, Roles(date="d"))
     if not months:
-        return spark.read.parquet(history).select("as_of", *SEGMENT_COLUMNS) \
-            if _exists(spark, history) else None
+        if _exists(spark, history):
+            return spark.read.parquet(history).select("as_of", *SEGMENT_COLUMNS)
+        none = segment_kept(kept_customers(clean, roles)).limit(0)
+        return none.select(F.lit(None).cast("date").alias("as_of"), *SEGMENT_COLUMNS)
     staged = f"{history.rstrip('/')}_activity"
     last = max(dt.date.fromisoformat(str(m)) for m in months)
     # lines after the last month-end asked for cannot change any snapshot

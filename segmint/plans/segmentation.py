@@ -107,7 +107,7 @@ def run_segmentation(spark: SparkSession, lines: DataFrame, mode="auto",
     """
     auto = isinstance(mode, str) and mode.strip().lower() == "auto"
     if not auto:
-        mode = parse_k(mode)
+        mode = parse_k(mode, high=max(MANUAL_K_RANGE))
     clean = clean_transactions(lines, roles, subset, marker)
     kept = kept_customers(clean, roles)
     clustering = None

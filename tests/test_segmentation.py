@@ -46,8 +46,8 @@ def test_manual_k_rejected_before_reading(spark):
 
     for bad in ("abc", "2.5", "", 0, 30, "-2", True):
         with pytest.raises(ValueError):
-            parse_k(bad)
-    assert parse_k(" 05 ") == 5
+            parse_k(bad, high=29, text=True)
+    assert parse_k(" 05 ", text=True) == 5
 
 
 def test_no_clean_lines_give_no_rows(spark, root, scratch):

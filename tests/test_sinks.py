@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import glob
 import os
+import uuid
 
 from pyspark.sql import types as T
 
@@ -72,3 +73,13 @@ def test_segmentation_export_header_and_order(spark, root):
     assert ids == sorted(ids) and len(ids) == back.count()
     rows = back.orderBy("customer_id").collect()
     assert [r["row_index"] for r in rows] == list(range(len(rows)))
+
+
+def test_named_table_shows_the_newest_version_only(spark, scratch):
+    from segmint.sinks.publish import name_published
+
+    name = "segments_" + uuid.uuid4().hex
+    for rows in (10, 3):
+        name_published(spark, name, publish_table(spark.range(rows), f"{scratch}/named"))
+        assert spark.table(name).count() == rows
+    spark.sql(f"DROP TABLE {name}")
