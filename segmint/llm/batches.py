@@ -54,12 +54,13 @@ def raw_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def map_slices(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None],
-               schema: str | StructType, column: str = "text") -> DataFrame:
+               schema: str | StructType, column: str = "text",
+               limit: int = SLICE_BYTES) -> DataFrame:
     """Apply ``work`` to memory-sized slices of ``df`` on the executors."""
     ship_package(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, column):
+        for part in slices(batches, column, limit):
             out = work(part)
             if out is not None and out.num_rows:
                 yield out

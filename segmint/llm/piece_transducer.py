@@ -30,8 +30,12 @@ from segmint.llm.token_counts import split_words
 
 START = -1
 CACHED_WORDS = 200_000
-CACHED_PAIRS = 2_000_000
+CACHED_PAIRS = 1_000_000
+#: Text encoded at once: its ids are Python lists until they become a column.
+ENCODED_BYTES = 1 << 20
 LONGEST_CACHED = 200
+#: New words composed at once; their arcs take a few hundred bytes each.
+TOGETHER = 10_000
 
 
 class PieceTransducer:
@@ -55,7 +59,7 @@ class PieceTransducer:
                         else piece.replace(SPACE, " ").encode()
                         for piece, kind in zip(model.pieces, model.kinds, strict=True)]
         self.by_word = model.dummy_prefix and model.words_are_separate
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...] | list[int]] = {}
         self.pairs: dict[int, bool] = {}
         nodes = {prefix: n for n, prefix in enumerate(self.trie)}
         steps = sorted((nodes[p[:-1]] << 21 | ord(p[-1]), n) for p, n in nodes.items() if len(p) > 1)
@@ -211,8 +215,11 @@ class PieceTransducer:
 
     def _learn(self, words: list[str]) -> None:
         """Encode new words together and remember them."""
-        for word, path in zip(words, self._finite_paths([SPACE + word for word in words])):
-            self.known[word] = path if min(path) >= 0 else self._with_bytes(path)
+        for at in range(0, len(words), TOGETHER):
+            part = words[at:at + TOGETHER]
+            for word, path in zip(part, self._finite_paths([SPACE + word for word in part]), strict=True):
+                # tuples of numbers cost the garbage collector nothing
+                self.known[word] = tuple(path if min(path) >= 0 else self._with_bytes(path))
 
     def _with_bytes(self, path: list[int]) -> list[int]:
         """Write characters without a piece as the ids of their bytes."""
@@ -285,7 +292,7 @@ def encode_texts(documents: DataFrame, id_column: str = "doc_id", text_column: s
 
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
-    return map_slices(texts, work, f"id {kind}, token_ids array<int>").withColumnRenamed("id", id_column)
+    return map_slices(texts, work, f"id {kind}, token_ids array<int>", limit=ENCODED_BYTES).withColumnRenamed("id", id_column)
 
 
 def decode_tokens(encoded: DataFrame, id_column: str = "doc_id", tokens_column: str = "token_ids",
@@ -324,4 +331,4 @@ def encode_and_check(documents: DataFrame, id_column: str = "doc_id", text_colum
     texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     kind = texts.schema["id"].dataType.simpleString()
     return map_slices(texts, work, f"id {kind}, n_tokens long, token_ids array<int>, "
-                      "decoded_sha256 string, restored boolean").withColumnRenamed("id", id_column)
+                      "decoded_sha256 string, restored boolean", limit=ENCODED_BYTES).withColumnRenamed("id", id_column)

@@ -15,6 +15,7 @@ a feature need a step of their own.
 from __future__ import annotations
 
 import re
+import sys
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from segmint.llm.batches import map_slices
 
-TRAINING_TEXTS = 8000
+TRAINING_TEXTS = 6000
 TRAINING_CHARS = 20_000
 MAX_FEATURES = 5000
 STEMS = (4, 5, 6)
@@ -91,16 +92,19 @@ def _ascend(gradient, start: np.ndarray, rounds: int, rate: float) -> np.ndarray
 def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     """Train on labelled texts.  Without examples of both labels every text gets
     the share of toxic ones as its score."""
-    words = [WORD.findall((text or "").lower()) for text in texts]
+    words = [list(map(sys.intern, WORD.findall((text or "").lower()))) for text in texts]
     toxic = np.array(labels, bool)
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3))
     blank = ToxicityModel({}, -5.0, np.zeros((2, 2)), 0.0, float(np.log(share / (1 - share))))
     if toxic.all() or not toxic.any():
         return blank
     seen: dict[str, list[int]] = {}
-    for row, label in zip(words, toxic.tolist(), strict=True):
-        for feature in {f for word in set(row) for f in features_of(word)}:
-            seen.setdefault(feature, [0, 0])[label] += 1
+    for wanted in (True, False):  # features of clean texts alone need no count
+        for row, label in zip(words, toxic.tolist(), strict=True):
+            if label is wanted:
+                for feature in {f for word in set(row) for f in features_of(word)}:
+                    if label or feature in seen:
+                        seen.setdefault(feature, [0, 0])[label] += 1
     # Keep features whose share of toxic documents is far above the usual one: so
     # far that among all features less than one is expected to get there by chance.
     chosen = []
