@@ -10,22 +10,25 @@ confirmed on the full sets.
 
 Members of a bucket are not paired with each other.  First each is compared with
 the bucket's centre, the member that meets the most others in all its buckets,
-which joins most true groups.  Then, only in
-buckets that still hold several components, the members outside the bucket's
-largest component are compared with the members of other components.  So no link
-between different components is left untested, and a large group of copies costs
-one comparison for each copy.
+which joins most true groups.  Documents that met the same centre but are still in
+different components are then looked up by the shingles that tell them from the
+centre: two sets that reach the threshold must share one of the first few shingles
+in any common order, and in this order those that the centre lacks come first.  A
+document too far from the centre to be linked to it has enough of these, so it
+meets only documents that differ from the centre in the same way.  No link is
+lost, and a large group of near copies costs a few rows for each copy.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from segmint.llm.batches import map_slices, slices
+from segmint.llm.batches import SLICE_BYTES, map_slices, slices
 from segmint.llm.components import connected_components
 from segmint.llm.word_hashes import mix, word_hashes
 from segmint.session import ship_package, stable
@@ -38,6 +41,10 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 #: A pair at the threshold stays above an estimate lower by this by five standard deviations.
 SKETCH_MARGIN = 0.12
 _HASH_BITS = np.uint64(48)
+#: Sizes of sets fall into classes that are 10% wide.
+_CLASSES = [1]
+while _CLASSES[-1] < 1 << 31:
+    _CLASSES.append(max(_CLASSES[-1] + 1, _CLASSES[-1] * 110 // 100))
 _STEPS = np.random.default_rng(77).integers(1 << 31, size=(2, SAMPLES), dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
 
@@ -159,6 +166,49 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         run, f"a {kind}, b {kind}")
 
 
+def first_shingles(own: np.ndarray, centre: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The shingles by which a set finds similar ones near the same centre.
+
+    For every class of sizes that a similar set can have: the smaller and the larger
+    of the two sets' classes, and the shingles of which the two must share one.  Sets
+    of n and m shingles that reach the threshold share at least
+    percent * (n + m) / (100 + percent), so the first shared one comes early in both.
+    """
+    size = len(own)
+    order = np.concatenate([np.setdiff1d(own, centre, assume_unique=True), np.intersect1d(own, centre, assume_unique=True)])
+    mine = bisect_right(_CLASSES, size) - 1
+    least, most = -(-percent * size // 100), 100 * size // percent
+    for other in range(bisect_right(_CLASSES, least) - 1, bisect_right(_CLASSES, most)):
+        shared = -(-percent * (size + max(_CLASSES[other], least)) // (100 + percent))
+        if shared <= size:
+            yield min(mine, other), max(mine, other), order[:size - shared + 1]
+
+
+def _lookups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``key``, ``b``, ``stray``, the set's ``size`` and the shingles ``left`` from this one
+    on, for every first shingle of the documents ``b`` near each ``centre``."""
+    def keys(part: pa.RecordBatch) -> pa.RecordBatch:
+        found, rows, left = [], [], []
+        sizes = np.array([len(own.as_py()) // 6 for own in part.column("own")], np.int32)
+        salts = part.column("salt").to_numpy().view(np.uint64)
+        for row, (own, centre) in enumerate(zip(part.column("own"), part.column("core"), strict=True)):
+            for low, high, shingles in first_shingles(_unpack(own.as_py()), _unpack(centre.as_py()), percent):
+                found.append(mix(mix(shingles ^ salts[row]) + np.uint64(low << 16 | high)))
+                rows.append(np.full(len(shingles), row))
+                left.append(sizes[row] - np.arange(len(shingles), dtype=np.int32))
+        at = pa.array(np.concatenate(rows))
+        return pa.record_batch({"key": np.concatenate(found).view(np.int64), "b": part.column("b").take(at),
+                                "stray": part.column("stray").take(at), "size": sizes[at.to_numpy()],
+                                "left": np.concatenate(left)})
+
+    own = sets.select(F.col("id").alias("b"), F.col("members").alias("own"))
+    core = sets.select(F.col("id").alias("centre"), F.col("members").alias("core"))
+    kind = near.schema["b"].dataType.simpleString()
+    return map_slices(near.join(own, "b").join(core, "centre").select(
+        F.xxhash64("centre").alias("salt"), "b", "stray", "own", "core"),
+        keys, f"key long, b {kind}, stray boolean, size int, left int", "own", SLICE_BYTES // 8)
+
+
 def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80,
                               id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles``, ``component_id`` (the smallest id
@@ -206,22 +256,24 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     links = stable(_confirm(first, sets, percent))
     found = connected_components(links)
 
-    # Buckets that still hold several components.
-    placed = (members.join(found.withColumnRenamed("id", "b"), "b", "left")
-              .select("band", "b", F.coalesce("component", "b").alias("component")))
-    sizes = placed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    mixed = sizes.groupBy("band").agg(F.count("*").alias("parts"),
-                                      F.max_by("component", F.struct("n", "component")).alias("largest")
-                                      ).filter("parts > 1").select("band", "largest")
-    placed = stable(placed.join(mixed, "band").join(sketches.withColumnRenamed("id", "b"), "b"))
-    strays = placed.filter("component != largest").select(
-        "band", F.col("b").alias("a"), F.col("component").alias("component_a"), F.col("sketch").alias("sketch_a"))
-    later = (strays.join(placed, "band")
-             .filter((F.col("component_a") != F.col("component"))
-                     & ((F.col("component") == F.col("largest")) | (F.col("a") < F.col("b")))
-                     & (_estimated_apart(F.col("sketch_a"), F.col("sketch")) <= most))
+    # Documents near one centre that are still in several components.  Each has been
+    # compared with the centre itself.
+    near = (members.join(centres, "band").filter("a != b").select(F.col("a").alias("centre"), "b").distinct()
+            .join(found.withColumnRenamed("id", "b"), "b", "left")
+            .select("centre", "b", F.coalesce("component", "b").alias("component")))
+    sizes = near.groupBy("centre", "component").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("centre").agg(F.count("*").alias("parts"),
+                                        F.max_by("component", F.struct("n", "component")).alias("largest")
+                                        ).filter("parts > 1")
+    near = near.join(mixed, "centre").withColumn("stray", F.col("component") != F.col("largest"))
+    lookups = stable(_lookups(near, sets, percent))
+    strays = lookups.filter("stray").select("key", F.col("b").alias("a"), F.col("size").alias("size_a"),
+                                            F.col("left").alias("left_a"))
+    enough = percent * (F.col("size") + F.col("size_a")) <= (100 + percent) * F.least("left", "left_a")
+    later = (strays.join(lookups, "key").filter(enough & (~F.col("stray") | (F.col("a") < F.col("b"))))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
              .join(first, ["a", "b"], "left_anti"))
+    later = alike(later)
     more = stable(_confirm(later, sets, percent))
     if not more.isEmpty():
         found = connected_components(links.union(more))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from segmint.llm import repeated_runs
 from segmint.llm.chat_format import ChatTemplate, conversation_digests, format_conversations, read_back
 from segmint.llm.decontamination import benchmark_overlap
-from segmint.llm.near_dedup import near_duplicate_components
+from segmint.llm.near_dedup import first_shingles, near_duplicate_components
 from segmint.llm.neighbours import nearest_neighbours
 from segmint.llm.piece_model import default_model_path
 from segmint.llm.piece_transducer import decode_tokens, encode_texts
@@ -142,6 +142,26 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("size", [1, 4, 37, 150])
+def test_similar_sets_meet_in_their_first_shingles(size):
+    rng = random.Random(size)
+    centre = set(rng.sample(range(400), size))
+    sets = []
+    for _ in range(120):
+        own = set(rng.choice([centre, *sets[-20:]]))
+        own -= set(rng.sample(sorted(own), rng.randint(0, len(own) // 5)))
+        sets.append(own | set(rng.sample(range(400), rng.randint(0, size // 5))))
+
+    def lookups(own):
+        arrays = (np.array(sorted(x), np.uint64) for x in (own, centre))
+        return {(low, high, x) for low, high, first in first_shingles(*arrays, 80) for x in first.tolist()}
+
+    keys = [lookups(own) for own in sets]
+    linked = [(a, b) for a in range(120) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(linked) > 100
+    assert all(keys[a] & keys[b] for a, b in linked)
+
+
 def test_benchmark_overlap_equals_brute_force(spark, documents):
     rows = [(n, (t or "")[n:n + 90]) for n, t in enumerate(texts()[:12])] + [(90, None), (91, "..."), (92, "Two"), (None, "ONE")]
     split = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
