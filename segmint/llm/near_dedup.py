@@ -186,7 +186,8 @@ def first_shingles(own: np.ndarray, centre: np.ndarray, percent: int) -> Iterato
 
 def _lookups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """``key``, ``b``, ``stray``, the set's ``size`` and the shingles ``left`` from this one
-    on, for every first shingle of the documents ``b`` near each ``centre``."""
+    on, for every first shingle of the documents ``b`` near each ``centre``, in the
+    order that the centre's ``guide`` gives."""
     def keys(part: pa.RecordBatch) -> pa.RecordBatch:
         found, rows, left = [], [], []
         sizes = np.array([len(own.as_py()) // 6 for own in part.column("own")], np.int32)
@@ -202,9 +203,9 @@ def _lookups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                                 "left": np.concatenate(left)})
 
     own = sets.select(F.col("id").alias("b"), F.col("members").alias("own"))
-    core = sets.select(F.col("id").alias("centre"), F.col("members").alias("core"))
+    core = sets.select(F.col("id").alias("guide"), F.col("members").alias("core"))
     kind = near.schema["b"].dataType.simpleString()
-    return map_slices(near.join(own, "b").join(core, "centre").select(
+    return map_slices(near.join(own, "b").join(core, "guide").select(
         F.xxhash64("centre").alias("salt"), "b", "stray", "own", "core"),
         keys, f"key long, b {kind}, stray boolean, size int, left int", "own", SLICE_BYTES // 8)
 
@@ -237,7 +238,8 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     members = stable(bands.join(shared, "band").select("band", "n", F.col("id").alias("b")))
     company = stable(members.groupBy("b").agg(F.sum("n").alias("company")))
     centres = (members.join(company, "b").groupBy("band")
-               .agg(F.max(F.struct("company", "b")).alias("centre")).select("band", F.col("centre.b").alias("a")))
+               .agg(F.max(F.struct("company", "b")).alias("centre"))
+               .select("band", F.col("centre.b").alias("a"), "centre.company"))
     sketches = classes.select("id", "sketch")
     most = most_bits_apart(percent / 100 - SKETCH_MARGIN)
 
@@ -265,7 +267,11 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     mixed = sizes.groupBy("centre").agg(F.count("*").alias("parts"),
                                         F.max_by("component", F.struct("n", "component")).alias("largest")
                                         ).filter("parts > 1")
-    near = near.join(mixed, "centre").withColumn("stray", F.col("component") != F.col("largest"))
+    # A centre may be an edited copy itself and lack what all others share, so its
+    # group is ordered by the document with the most company that the centre met.
+    guides = members.join(centres, "band").groupBy(F.col("b").alias("centre")).agg(
+        F.max_by("a", F.struct("company", "a")).alias("guide"))
+    near = near.join(mixed, "centre").join(guides, "centre").withColumn("stray", F.col("component") != F.col("largest"))
     lookups = stable(_lookups(near, sets, percent))
     strays = lookups.filter("stray").select("key", F.col("b").alias("a"), F.col("size").alias("size_a"),
                                             F.col("left").alias("left_a"))
