@@ -35,8 +35,11 @@ def approx_customer_frequency(clean: DataFrame, roles: Roles = DEFAULT_ROLES) ->
 
 
 def approx_edges(kept: DataFrame, n: int, bins: int = 5) -> dict:
-    """Approximate inner edges of recency, monetary and the frequency rank."""
-    fracs = [j / bins for j in range(1, bins)]
+    """Approximate inner edges of recency, monetary and the frequency rank.
+
+    An edge that falls between two ranks is interpolated from both."""
+    places = [divmod(j * (n - 1), bins) for j in range(1, bins)]
+    fracs = [(min(below + step, n - 1) + 0.5) / n for below, _ in places for step in (0, 1)]
     row = kept.agg(
         F.percentile_approx("recency", fracs, ACCURACY).alias("r"),
         F.percentile_approx("monetary_exact", fracs, ACCURACY).alias("m"),
@@ -45,7 +48,12 @@ def approx_edges(kept: DataFrame, n: int, bins: int = 5) -> dict:
         F.min("recency").alias("rmin"), F.max("recency").alias("rmax"),
         F.min("monetary_exact").alias("mmin"), F.max("monetary_exact").alias("mmax"),
     ).first()
-    return {"recency": list(row["r"]), "monetary": list(row["m"]),
+
+    def between(found: list) -> list:
+        return [low + (high - low) * part / bins
+                for low, high, (_, part) in zip(found[::2], found[1::2], places)]
+
+    return {"recency": between(row["r"]), "monetary": between(row["m"]),
             "frequency_value": list(row["f"]),
             "recency_range": (row["rmin"], row["rmax"]),
             "monetary_range": (row["mmin"], row["mmax"])}

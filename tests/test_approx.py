@@ -5,13 +5,15 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pytest
 
 from segmint import jobs
 from segmint.operators.scoring import quintile_edge_table
 
 
-def test_approx_edges_within_one_percent_of_rank(spark, root):
-    data = os.path.join(root, "sf0.01")
+@pytest.mark.parametrize("size", ["sf0.001", "sf0.01"])
+def test_approx_edges_within_one_percent_of_rank(spark, root, size):
+    data = os.path.join(root, size)
     kept = jobs.kept(spark, data)
     exact = {r["metric"]: r for r in quintile_edge_table(spark, kept.table, kept.n).collect()}
     approx = {r["metric"]: r for r in jobs.approx_quintile_edges(spark, data).collect()}
@@ -26,6 +28,10 @@ def test_approx_edges_within_one_percent_of_rank(spark, root):
             lo = np.searchsorted(values, e[j], "left")
             hi = np.searchsorted(values, e[j], "right") - 1
             target = j * (n - 1) / 5
+            # a value between two ranks has its place between them
+            if lo > hi:
+                below, above = values[hi], values[lo]
+                lo = hi = hi + (e[j] - below) / (above - below)
             assert lo - 0.01 * n <= target <= hi + 0.01 * n, (metric, j)
     assert [approx["frequency_rank"][f"e{j}"] for j in range(6)] == \
         [exact["frequency_rank"][f"e{j}"] for j in range(6)]
