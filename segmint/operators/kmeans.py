@@ -9,16 +9,17 @@ k of a sweep, every restart and every point group are batched together.
 
 Results do not depend on row order or partitioning:
 
-* coordinates are summed as integers on a 2^-32 grid and squared distances
-  on a 2^-40 grid, so every sum is exact and order-free;
+* coordinates are summed as integers on a 2^-48 grid and squared distances
+  on a 2^-40 grid, both relative to a power of two that no coordinate of the
+  group exceeds, so every sum is exact and order-free at any scale;
 * seeding is scalable k-means++ (Bahmani et al., 2012, after Arthur and
   Vassilvitskii, 2007): a few passes each draw a batch of points with
   probability proportional to the squared distance to the candidates so
   far, by an exponential race whose random numbers are a hash of (point id,
   seed, step) - the batch is the points with the least ``-log(u) / D``; one
   more pass weights every candidate by the points nearest to it, and
-  k-means++ over the weighted candidates (a bounded set, on the driver)
-  gives the centre sequence;
+  greedy k-means++ over the weighted candidates (a bounded set, on the
+  driver) gives the centre sequence;
 * Lloyd iterations (Lloyd, 1982) run until the centroids repeat exactly,
   i.e. a fixed point where every point is nearest its own cluster mean (ties
   go to the lower label).  An empty cluster is moved to the point farthest
@@ -45,9 +46,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COORD_SCALE = 2 ** 32      # grid of coordinate sums (features lie in a bounded range)
-COST_SCALE = 2 ** 40       # grid of squared distances
-_LO16 = (1 << 16) - 1
+COORD_SCALE = 2 ** 48      # grid of coordinate sums, relative to the group's largest value
+COST_SCALE = 2 ** 40       # grid of squared distances, likewise
+_LO24 = (1 << 24) - 1
 _LO21 = (1 << 21) - 1
 _MASK64 = (1 << 64) - 1
 
@@ -64,10 +65,11 @@ class KMeansFit:
     cost_units: int                # inertia on the 2^-40 grid
     iterations: int
     converged: bool
+    exponent: int = 0              # coordinates are relative to 2 ** exponent
 
     @property
     def inertia(self) -> float:
-        return self.cost_units / COST_SCALE
+        return math.ldexp(self.cost_units / COST_SCALE, 2 * self.exponent)
 
 
 @dataclass
@@ -119,11 +121,11 @@ def _sqdist(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return out
 
 
-def _lloyd_batches(batches, spec, features, group_col, id_col, lower):
+def _lloyd_batches(batches, spec, features, group_col, id_col, exponents):
     """Per-partition partial sums for every model in ``spec``.
 
-    ``spec`` maps group -> list of (model_id, centers).  Models with the same
-    k are evaluated together as one (points x models x k) array.  Yields one
+    ``spec`` maps group -> list of (model_id, centers), ``exponents`` group ->
+    power of two that bounds its coordinates.  Models with the same k are evaluated together as one (points x models x k) array.  Yields one
     row per (model, cluster) with counts and exact coordinate and cost sums,
     plus a row with cluster -1 holding the model's farthest point (largest
     distance, then smallest id).
@@ -139,8 +141,9 @@ def _lloyd_batches(batches, spec, features, group_col, id_col, lower):
             X = sub[list(features)].to_numpy(dtype=np.float64)
             pid = sub[id_col].to_numpy(dtype=np.int64)
             n = len(pid)
-            Xq = np.rint((X - lower) * COORD_SCALE).astype(np.int64)
-            xhi, xlo = Xq >> 16, Xq & _LO16
+            exponent = exponents[g if group_col is not None else None]
+            Xq = np.rint(np.ldexp(X, -exponent) * COORD_SCALE).astype(np.int64)
+            xhi, xlo = Xq >> 24, Xq & _LO24
             by_k: dict[int, list] = {}
             for model_id, C in models:
                 by_k.setdefault(C.shape[0], []).append((model_id, C))
@@ -158,7 +161,7 @@ def _lloyd_batches(batches, spec, features, group_col, id_col, lower):
                 flat = (lab + np.arange(R)[None, :] * k).ravel()       # model-major bins
                 bins = R * k
                 cnt = np.bincount(flat, minlength=bins)
-                dq = np.rint(dmin * COST_SCALE).astype(np.int64)      # n x R
+                dq = np.rint(np.ldexp(dmin, -2 * exponent) * COST_SCALE).astype(np.int64)  # n x R
                 chi = np.bincount(flat, weights=(dq >> 21).ravel().astype(np.float64),
                                   minlength=bins)
                 clo = np.bincount(flat, weights=(dq & _LO21).ravel().astype(np.float64),
@@ -258,19 +261,22 @@ def _weight_batches(batches, spec, features, group_col):
 
 def _local_kmeanspp(C: np.ndarray, w: np.ndarray, ids: np.ndarray, seed: int,
                     m: int) -> np.ndarray:
-    """Weighted k-means++ over a small candidate set (driver side)."""
+    """Greedy weighted k-means++ over a small candidate set (driver side): of
+    several draws, each step takes the one that leaves the least cost."""
     chosen: list[int] = []
-    D = np.ones(len(C))
+    D = np.full(len(C), np.inf)
     for step in range(m):
-        weight = w * D
+        weight = w * D if step else w
         pos = weight > 0
         if not pos.any():
             break
         u = uniform01(ids, seed, 1_000 + step)
         key = np.where(pos, -np.log(u) / np.where(pos, weight, 1.0), np.inf)
-        i = int(np.lexsort((ids, key))[0])
-        chosen.append(i)
-        D = np.minimum(D if step else np.full(len(C), np.inf), _sqdist(C, C[i:i + 1])[:, 0])
+        draws = np.lexsort((ids, key))[:min(int(pos.sum()), 2 + int(math.log(m)) if step else 1)]
+        left = np.minimum(D[:, None], _sqdist(C, C[draws]))
+        best = int(np.argmin(w @ left))
+        chosen.append(int(draws[best]))
+        D = left[:, best]
     return C[chosen]
 
 
@@ -302,8 +308,7 @@ class KMeansEngine:
     """
 
     def __init__(self, points: DataFrame, features: Sequence[str] = ("x", "y", "z"),
-                 id_col: str = "pid", group_col: str | None = None,
-                 lower: float = 0.0):
+                 id_col: str = "pid", group_col: str | None = None):
         from segmint.session import ship_package
 
         ship_package(points.sparkSession)
@@ -312,8 +317,8 @@ class KMeansEngine:
         self.features = list(features)
         self.id_col = id_col
         self.group_col = group_col
-        self.lower = lower
         self._candidates: dict = {}
+        self._spreads: dict | None = None
 
     # -- seeding
     def _run_race(self, spec: dict, step: int, take: int) -> dict:
@@ -415,7 +420,7 @@ class KMeansEngine:
                 + [F.sum(f"slo{j}").alias(f"slo{j}") for j in range(d)]
                 + [F.max(F.struct("far_d", "far_negid", *[f"fx{j}" for j in range(d)]))
                    .alias("far")])
-        lower = self.lower
+        exponents = {g: exponent for g, (exponent, _variance) in self._spread().items()}
         for _ in range(max_iter + 1):
             active = [m for m, v in models.items() if not v["done"]]
             if not active:
@@ -425,7 +430,7 @@ class KMeansEngine:
                 spec.setdefault(models[m]["group"], []).append((m, models[m]["C"]))
             feats, gcol, idc = self.features, self.group_col, self.id_col
             partial = self.points.mapInPandas(
-                lambda it, spec=spec: _lloyd_batches(it, spec, feats, gcol, idc, lower), schema)
+                lambda it, spec=spec: _lloyd_batches(it, spec, feats, gcol, idc, exponents), schema)
             per: dict = {}
             for r in partial.groupBy("model", "cluster").agg(*sums).collect():
                 per.setdefault(r["model"], {})[r["cluster"]] = r
@@ -439,8 +444,9 @@ class KMeansEngine:
                 for c in range(k):
                     if cnt[c] > 0:
                         for j in range(d):
-                            total = (got[c][f"shi{j}"] << 16) + got[c][f"slo{j}"]
-                            new[c, j] = float(Fraction(total, cnt[c] * COORD_SCALE)) + lower
+                            total = (got[c][f"shi{j}"] << 24) + got[c][f"slo{j}"]
+                            new[c, j] = math.ldexp(float(Fraction(total, cnt[c] * COORD_SCALE)),
+                                                   exponents[v["group"]])
                 empties = [c for c in range(k) if cnt[c] == 0]
                 if empties and -1 in got and got[-1]["far"] is not None:
                     far = got[-1]["far"]
@@ -452,21 +458,30 @@ class KMeansEngine:
                 if fixed or close or v["iters"] > max_iter:
                     v["done"] = True
                     v["fit"] = KMeansFit(v["group"], k, v["seed"], v["C"].copy(), cnt, cost,
-                                         v["iters"], fixed)
+                                         v["iters"], fixed, exponents.get(v["group"], 0))
                 else:
                     v["C"] = new
         return [v["fit"] for v in models.values()]
 
-    def tolerance(self, groups: Iterable, rel: float = 1e-4) -> dict:
+    def _spread(self) -> dict:
+        """Per group: the least exponent of two that bounds its coordinates, and
+        the mean feature variance."""
+        if self._spreads is None:
+            group = F.col(self.group_col) if self.group_col else F.lit(None)
+            variance = sum((F.var_pop(f) for f in self.features), F.lit(0.0)) / len(self.features)
+            reach = F.greatest(F.lit(0.0), *[F.max(F.abs(f)) for f in self.features])
+            rows = self.points.groupBy(group.alias("g")).agg(reach.alias("reach"),
+                                                             variance.alias("variance")).collect()
+            self._spreads = {}
+            for r in rows:
+                mantissa, exponent = math.frexp(r["reach"])
+                self._spreads[r["g"]] = (exponent - (mantissa == 0.5), r["variance"])
+        return self._spreads
+
+    def tolerance(self, rel: float = 1e-4) -> dict:
         """Per group: ``rel`` times the mean feature variance (the usual
         k-means stopping threshold on the total squared centre shift)."""
-        aggs = [F.var_pop(f).alias(f) for f in self.features]
-        if self.group_col:
-            rows = self.points.groupBy(self.group_col).agg(*aggs).collect()
-            return {r[self.group_col]: rel * float(np.mean([r[f] or 0.0 for f in self.features]))
-                    for r in rows}
-        r = self.points.agg(*aggs).first()
-        return {None: rel * float(np.mean([r[f] or 0.0 for f in self.features]))}
+        return {g: rel * variance for g, (_exponent, variance) in self._spread().items()}
 
     def sweep(self, groups: Iterable, ks: Iterable[int], seeds: Iterable[int],
               max_iter: int = 300, exact: bool = True) -> Sweep:
@@ -489,7 +504,7 @@ class KMeansEngine:
                     if X is not None and len(X) >= k:
                         start = _local_lloyd(X, w, start)
                     inits[(g, k, s)] = start
-        tol = None if exact else self.tolerance(groups)
+        tol = None if exact else self.tolerance()
         return Sweep(self.lloyd(inits, max_iter, tol))
 
     def refine(self, fit: KMeansFit, max_iter: int = 300) -> KMeansFit:

@@ -92,6 +92,17 @@ def test_k1_cost_is_total_variance(spark):
     assert fit.inertia == pytest.approx(((X - X.mean(0)) ** 2).sum(), rel=1e-9)
 
 
+@pytest.mark.parametrize("factor", [1e-3, 1e6])
+def test_costs_hold_at_any_scale(spark, factor):
+    X = np.random.default_rng(5).normal(size=(300, 3)) * factor
+    pts = stable(spark.createDataFrame([(i, *map(float, x)) for i, x in enumerate(X)],
+                                       "pid long, x double, y double, z double"))
+    for k, fit in ((k, f) for (_g, k), f in KMeansEngine(pts).sweep([None], [1, 4], range(3)).best().items()):
+        cost = ((X[:, None] - fit.centers[None]) ** 2).sum(-1).min(1).sum()
+        assert fit.inertia == pytest.approx(cost, rel=1e-9), k
+        assert fit.converged
+
+
 def test_close_to_mllib_on_stored_sets(spark, root):
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
