@@ -5,11 +5,16 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from segmint.operators.cleaning import clean_transactions
 from segmint.operators.metrics import rfm_metrics
 from segmint.plans.rfm import rfm_segments
+from segmint.sinks import read_published
 from segmint.sources import read_invoice_lines
 from segmint.streaming import clean_lines_stream, current_metrics, current_segments, rfm_state_stream
+from segmint.streaming import lines as streamed
 
 from sqlcheck import rows_of
 
@@ -55,3 +60,26 @@ def test_clean_stream_splits_lines(spark, root, scratch):
     q = spark.read.parquet(quarantine).count()
     assert k + q == total
     assert k == clean_transactions(read_invoice_lines(spark, land)).count()
+
+
+def test_run_stopped_inside_a_batch_resumes(spark, root, scratch, monkeypatch):
+    """Lines arrive in order of ingestion; the third batch fails after its state is written."""
+    land, state, ckpt, table = (os.path.join(scratch, name) for name in ("land", "state", "ckpt", "table"))
+    lines = read_invoice_lines(spark, os.path.join(root, "sf0.001", "invoice_lines.parquet"))
+    lines.repartitionByRange(5, "ingested_at").write.parquet(land)
+    publish, calls = streamed.publish_table, []
+
+    def failing(df, location):
+        calls.append(location)
+        if len(calls) == 3:
+            raise OSError("no space left")
+        return publish(df, location)
+
+    monkeypatch.setattr(streamed, "publish_table", failing)
+    options = {"metrics_path": table, "compact_every": 2, "max_files_per_trigger": 1}
+    with pytest.raises(StreamingQueryException):
+        rfm_state_stream(spark, land, state, ckpt, **options)
+    rfm_state_stream(spark, land, state, ckpt, **options)
+    assert len(calls) == 6
+    want = rfm_metrics(clean_transactions(lines)).toPandas()
+    assert rows_of(read_published(spark, table).toPandas())[0] == rows_of(want)[0]
