@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 
 from segmint.session import ship_package
 
-SLICE_BYTES = 4 << 20
+#: Work on a slice takes up to about a hundred times its bytes.
+SLICE_BYTES = 1 << 20
 SLICE_ROWS = 1 << 16
 
 

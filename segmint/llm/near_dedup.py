@@ -207,7 +207,7 @@ def _lookups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     kind = near.schema["b"].dataType.simpleString()
     return map_slices(near.join(own, "b").join(core, "guide").select(
         F.xxhash64("centre").alias("salt"), "b", "stray", "own", "core"),
-        keys, f"key long, b {kind}, stray boolean, size int, left int", "own", SLICE_BYTES // 8)
+        keys, f"key long, b {kind}, stray boolean, size int, left int", "own", SLICE_BYTES // 2)
 
 
 def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80,
