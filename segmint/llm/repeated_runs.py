@@ -175,7 +175,8 @@ def repeated_window_starts(texts: DataFrame, kind: Windows,
     ship_package(texts.sparkSession)
     runs = map_slices(texts.select(*KEY, "text"), lambda part: _runs(part, kind),
                       "gram long, print long, key_a long, key_b int, low int, windows int")
-    often = runs.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram")
+    # made durable, so that the join has no grouping in its stage and Spark can split a gram that many texts share
+    often = stable(runs.groupBy("gram").agg(F.count("*").alias("n")).filter("n > 1").select("gram"))
     places = stable(runs.join(often, "gram"))
     kinds = stable(places.groupBy("gram", "print").agg(
         F.count("*").alias("n"), F.min(F.struct(*KEY, "low", "windows")).alias("first")))
