@@ -27,6 +27,8 @@ from segmint.llm.batches import map_slices
 TRAINING_TEXTS = 6000
 TRAINING_CHARS = 20_000
 MAX_FEATURES = 5000
+#: Share of the kept features that may owe their place to chance.
+CHANCE_SHARE = 0.1
 STEMS = (4, 5, 6)
 WORD = re.compile(r"\w+")
 CONTEXT = 6
@@ -105,15 +107,18 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
                 for feature in {f for word in set(row) for f in features_of(word)}:
                     if label or feature in seen:
                         seen.setdefault(feature, [0, 0])[label] += 1
-    # Keep features whose share of toxic documents is far above the usual one: so
-    # far that among all features less than one is expected to get there by chance.
-    chosen = []
+    # Keep features whose share of toxic documents is far above the usual one.  How far
+    # follows from how many pass: at most a tenth of those kept may get there by
+    # chance, so words of languages with few texts stay, and the chain weighs them.
+    surprises = {}
     for feature, (good, bad) in seen.items():
         part = bad / (good + bad)
-        surprise = bad * np.log(part / share) + good * np.log((1 - part) / (1 - share)) if 0 < part < 1 else (
-            -bad * np.log(share))
-        if part > 0.8 and surprise > np.log(len(seen)) + 1:
-            chosen.append(feature)
+        if part > 0.8:
+            surprises[feature] = bad * np.log(part / share) + (
+                good * np.log((1 - part) / (1 - share)) if good else 0.0)
+    ranked = np.sort(list(surprises.values()))[::-1]
+    passing = ranked[len(seen) * np.exp(-ranked) <= CHANCE_SHARE * np.arange(1, len(ranked) + 1)]
+    chosen = [f for f, surprise in surprises.items() if len(passing) and surprise >= passing[-1]]
     chosen = sorted(chosen, key=lambda f: (-seen[f][1], f))[:MAX_FEATURES]
     if not chosen:
         return blank

@@ -200,6 +200,16 @@ def test_toxic_words_are_found_in_new_texts(spark):
     assert [tuple(span) for span in found[1][2]] == [(6, 14), (19, 27)]
 
 
+def test_toxic_words_of_a_rare_language_are_learnt(spark):
+    rng = random.Random(3)
+    common, rare = [f"w{n}" for n in range(2000)], [f"é{n}" for n in range(300)]
+    rows = [(" ".join([*rng.choices(common, k=40), *(["grubbish", "snorfing"] if n % 8 == 0 else [])]), n % 8 == 0) for n in range(800)]
+    rows += [(" ".join([*rng.choices(rare, k=40), *(["vlöm"] if n < 4 else [])]), n < 4) for n in range(40)]
+    model = fit([text for text, _ in rows], [int(bad) for _, bad in rows])
+    new = spark.createDataFrame([(1, "é1 é2 vlöm é3"), (2, "é1 é2 é3"), (3, "w1 grubbish w2")], "doc_id long, text string")
+    assert as_map(score_toxicity(new, model), "predicted") == {1: (1,), 2: (0,), 3: (1,)}
+
+
 def test_pages_return_from_archives(spark):
     long = "<p>" + "é" * 80
     rows = [(5, "http://a/ b\r\n", long), (3, None, long), (4, "u", "short"), (6, "u", "short"), (7, "u", None), (8, "u", "\r\n\r\n")]
