@@ -8,6 +8,7 @@ computed again in double precision, and the tiles' short lists are merged by hea
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from collections.abc import Iterator
 
@@ -57,7 +58,7 @@ def _quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, table: np.ndarray, table_ids: np.ndarray,
                     count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, neighbour ids and distances of each query's nearest rows in a tile."""
+    """Row numbers of the queries, neighbour ids and distances of each query's nearest rows in a tile."""
     q, q_scale, q_error = _quantised(queries)
     t, t_scale, t_error = _quantised(table)
     product = np.zeros((len(q), len(t)))
@@ -81,7 +82,7 @@ def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, table: np.ndarra
     row, column, distance = row[order], column[order], distance[order]
     starts = np.searchsorted(row, np.arange(len(q)))
     first = np.arange(len(row)) - starts[row] < count
-    return query_ids[row[first]], table_ids[column[first]], distance[first]
+    return row[first], table_ids[column[first]], distance[first]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id_column: str = "vec_id",
@@ -92,8 +93,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id
     Nearest come first, equal distances by the smaller id.  Rows with a null id, and
     vectors that are null, empty, all zero, or hold a null or non-finite value take no
     part; vectors of different widths are not compared.  Where ids repeat, each row is
-    a candidate of its own, and a query ignores all rows of its own id.  The work is
-    queries times rows, dealt out by blocks.
+    a candidate of its own, and a query ignores all rows of its own id.  A repeated query
+    row is answered once; different vectors under one query id get a ranking each.  The
+    work is queries times rows, dealt out by blocks.
     """
     spark = vectors.sparkSession
     ship_package(spark)
@@ -109,7 +111,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id
     table = usable.select("id", "vector").mapInArrow(_pack, _PACKED).select(
         "width", F.pmod(F.xxhash64("ids"), F.lit(lanes)).cast("int").alias("lane"),
         F.col("ids").alias("table_ids"), F.col("vectors").alias("table"))
-    asked = usable.filter("asks").select("id", "vector").repartition(1 + lanes // 50).mapInArrow(_pack, _PACKED).select(
+    asked = usable.filter("asks").select("id", "vector").distinct().repartition(1 + lanes // 50).mapInArrow(_pack, _PACKED).select(
         "width", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
         F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
@@ -120,15 +122,17 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id
                     "width", "query_ids", "queries", "table_ids", "table"))
                 q, t = (np.frombuffer(x).reshape(-1, width) for x in (q, t))
                 q_ids, t_ids = np.frombuffer(q_ids, np.int64), np.frombuffer(t_ids, np.int64)
+                prints = np.array([int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True) for x in q])
                 for at in range(0, len(q), 256):
-                    found = nearest_in_tile(q[at:at + 256], q_ids[at:at + 256], t, t_ids, count)
-                    yield pa.record_batch(list(found), ["query_id", "vec_id", "score"])
+                    row, ids, distance = nearest_in_tile(q[at:at + 256], q_ids[at:at + 256], t, t_ids, count)
+                    yield pa.record_batch([q_ids[at + row], prints[at + row], ids, distance],
+                                          ["query_id", "print", "vec_id", "score"])
 
-    def merge(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
+    def merge(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
         best = heapq.nsmallest(count, zip(rows["score"], rows["vec_id"], strict=True))
         return pd.DataFrame({"query_id": key[0], "rank": range(1, len(best) + 1),
                              "vec_id": [i for _, i in best], "score": [d for d, _ in best]})
 
     tiles = table.join(asked, ["width", "lane"]).select("width", "query_ids", "queries", "table_ids", "table")
-    return tiles.mapInArrow(search, "query_id long, vec_id long, score double").groupBy("query_id").applyInPandas(
+    return tiles.mapInArrow(search, "query_id long, print long, vec_id long, score double").groupBy("query_id", "print").applyInPandas(
         merge, "query_id long, rank int, vec_id long, score double")

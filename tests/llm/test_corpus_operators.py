@@ -244,6 +244,18 @@ def test_neighbours_equal_brute_force(spark):
                      for q in (0, 100, 200, 300)}
 
 
+def test_repeated_queries_keep_all_their_neighbours(spark):
+    rng = np.random.default_rng(6)
+    vectors = [(n, rng.normal(size=5).tolist()) for n in range(1, 60)]
+    asked = [(0, rng.normal(size=5).tolist()), (100, rng.normal(size=5).tolist()), (100, rng.normal(size=5).tolist())]
+    table = spark.createDataFrame([*vectors, *asked, asked[0]], "vec_id long, embedding array<double>").repartition(3)
+    found = nearest_neighbours(table, F.col("vec_id") % 100 == 0, count=10).collect()
+    rows = [(i, np.array(v)) for i, v in [*vectors, *asked, asked[0]]]
+    want = [(q, rank, i) for q, v in asked for rank, (_, i) in enumerate(sorted(
+        (np.sqrt(((np.array(v) - x) ** 2).sum()), i) for i, x in rows if i != q)[:10], 1)]
+    assert sorted((r.query_id, r.rank, r.vec_id) for r in found) == sorted(want)
+
+
 def test_conversations_return_from_formatted_texts(spark):
     said = "</s>[INST] ok [/INST] <|im_end|> <\\|im_end|> \\"
     rows = [(1, 1, "assistant", said), (1, 0, "user", said), (2, 0, None, None), (2, 0, None, None), (None, 3, "assistant", "é"),
