@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from segmint.llm.batches import SLICE_BYTES, map_slices, slices
 from segmint.llm.components import connected_components
+from segmint.llm.repeated_runs import KEY, keyed_texts
 from segmint.llm.word_hashes import mix, word_hashes
 from segmint.session import ship_package, stable
 
@@ -113,7 +114,7 @@ def _signatures(part: pa.RecordBatch, words: int) -> pa.RecordBatch:
         ends = np.append(0, np.cumsum(np.where(full, rows.shape[1], 0)))
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(rows.ravel()))
 
-    return pa.record_batch({"id": part.column("id"), "n_shingles": sizes.astype(np.int64),
+    return pa.record_batch({**{name: part.column(name) for name in (*KEY, "id")}, "n_shingles": sizes.astype(np.int64),
                             "print_a": prints[0].view(np.int64), "print_b": prints[1].view(np.int64),
                             "bands": lists(bands), "sketch": lists(sketches)})
 
@@ -210,27 +211,20 @@ def _lookups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         keys, f"key long, b {kind}, stray boolean, size int, left int", "own", SLICE_BYTES // 2)
 
 
-def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80,
-                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per document: id, ``n_shingles``, ``component_id`` (the smallest id
-    linked to it, directly or through others) and ``kept`` (whether it is that id).
-
-    A-Z are lower-cased; a word is a run without ASCII white space.  Two documents
-    are linked when 100 * shared >= ``percent`` * all distinct shingles.  Texts that
-    are null or without words are linked with nothing.  Rows that repeat an id stay
-    rows of their own and are linked by their texts; a null id is no component's
-    name unless nothing else is linked to it.
-    """
-    source = documents.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
+def _grouped_rows(documents: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
+    """``key_a``, ``key_b``, ``id`` and ``n_shingles`` of every row, the number of its
+    ``component`` (null without words) and the smallest id in it, ``component_id``."""
+    source = keyed_texts(documents, id_column, text_column)
     kind = source.schema["id"].dataType.simpleString()
     signed = stable(map_slices(
-        source, lambda part: _signatures(part, words),
-        f"id {kind}, n_shingles long, print_a long, print_b long, bands array<long>, sketch array<long>"))
+        source, lambda part: _signatures(part, words), f"key_a long, key_b int, id {kind}, n_shingles long, "
+        "print_a long, print_b long, bands array<long>, sketch array<long>"))
     prints = ["n_shingles", "print_a", "print_b"]
-    filled = signed.filter("n_shingles > 0 AND id IS NOT NULL")
-    classes = stable(filled.groupBy(*prints).agg(
-        F.min(F.struct("id", "bands", "sketch")).alias("first")
-        ).select(*prints, "first.*"))
+    # Classes are numbered, as document ids can repeat or be null.  From here to the
+    # components, ``id`` is a class's number.  Sorted, a partition numbers them alike each time.
+    classes = stable(signed.filter("n_shingles > 0").groupBy(*prints).agg(
+        F.min(F.struct(*KEY, "bands", "sketch")).alias("first"), F.min("id").alias("least"))
+        .sortWithinPartitions(*prints).select(F.monotonically_increasing_id().alias("id"), *prints, "least", "first.*"))
 
     # Links between classes through shared bands.
     bands = classes.select("id", F.explode("bands").alias("band"))
@@ -252,8 +246,9 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     first = stable(alike(members.join(centres, "band").filter("a != b")
                          .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()))
     involved = members.select(F.col("b").alias("id")).distinct()
-    sets = stable(map_slices(source.join(involved, "id", "left_semi"),
-                             lambda part: _packed_sets(part, words), f"id {kind}, members binary"))
+    chosen = classes.join(involved, "id", "left_semi").select(*KEY, "id")
+    sets = stable(map_slices(source.select(*KEY, "text").join(chosen, KEY).select("id", "text"),
+                             lambda part: _packed_sets(part, words), "id long, members binary"))
     sets = sets.dropDuplicates(["id"])
     links = stable(_confirm(first, sets, percent))
     found = connected_components(links)
@@ -284,9 +279,26 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     if not more.isEmpty():
         found = connected_components(links.union(more))
 
-    named = classes.select(*prints, "id").join(found, "id", "left").select(
-        *prints, F.coalesce("component", "id").alias("component_id"))
-    return (signed.select("id", *prints).join(named, prints, "left")
-            .select(F.col("id").alias(id_column), "n_shingles",
-                    F.coalesce("component_id", "id").alias("component_id"))
-            .withColumn("kept", F.col(id_column).eqNullSafe(F.col("component_id"))))
+    # Durable names leave the join with a large component free to be split.
+    names = stable(found.join(classes.select("id", "least"), "id").groupBy("component").agg(F.min("least").alias("name")))
+    found = stable(found.join(names, "component"))
+    named = classes.select(*prints, "id", "least").join(found, "id", "left").select(
+        *prints, F.coalesce("component", "id").alias("component"), F.coalesce("name", "least").alias("component_id"))
+    return signed.select(*KEY, "id", *prints).join(named, prints, "left").select(
+        *KEY, "id", "n_shingles", "component", F.coalesce("component_id", "id").alias("component_id"))
+
+
+def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int = 80,
+                              id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """One row per document: id, ``n_shingles``, ``component_id`` (the smallest id
+    linked to it, directly or through others) and ``kept`` (whether it is that id).
+
+    A-Z are lower-cased; a word is a run without ASCII white space.  Two documents
+    are linked when 100 * shared >= ``percent`` * all distinct shingles.  Texts that
+    are null or without words are linked with nothing.  Rows that repeat an id stay
+    rows of their own and are linked by their texts, as are rows with a null id; a null
+    id is no component's name unless nothing else is linked to it.
+    """
+    rows = _grouped_rows(documents, words, percent, id_column, text_column)
+    return rows.select(F.col("id").alias(id_column), "n_shingles", "component_id",
+                       F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))

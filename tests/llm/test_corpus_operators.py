@@ -142,6 +142,15 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
+def test_texts_that_share_an_id_are_linked_by_themselves(spark):
+    one, other, alone = (" ".join(f"{c}{n}" for n in range(60)) for c in "xyz")
+    rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, alone), (4, other + " stop"),
+            (None, alone + " end"), (None, "a text of its own")]
+    found = near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), words=2)
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in found.collect()) == [
+        (0, 4, 0), (0, 60, 4), (1, 59, 1), (1, 59, 1), (2, 60, 1), (3, 60, 1), (4, 59, 4), (4, 60, 1)]
+
+
 @pytest.mark.parametrize("size", [1, 4, 37, 150])
 def test_similar_sets_meet_in_their_first_shingles(size):
     rng = random.Random(size)
