@@ -12,8 +12,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from segmint.llm import near_dedup
 from segmint.llm.decontamination import benchmark_overlap
-from segmint.llm.near_dedup import near_duplicate_components
 from segmint.llm.piece_transducer import encode_and_check
 from segmint.llm.suffix_dedup import cut_repeated_text
 from segmint.llm.toxicity import drop_toxic_texts, fit_from_tables
@@ -27,9 +27,8 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document, that with the smallest id, of each group of near duplicates."""
-    found = near_duplicate_components(docs, words=5, percent=80)
-    return docs.join(found.filter("NOT kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One row, that with the smallest id, of each group of near duplicates."""
+    return near_dedup.drop_near_duplicates(docs, words=5, percent=80)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

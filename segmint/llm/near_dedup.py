@@ -302,3 +302,26 @@ def near_duplicate_components(documents: DataFrame, words: int = 5, percent: int
     rows = _grouped_rows(documents, words, percent, id_column, text_column)
     return rows.select(F.col("id").alias(id_column), "n_shingles", "component_id",
                        F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def drop_near_duplicates(documents: DataFrame, words: int = 5, percent: int = 80,
+                         id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, but only one row of each component.
+
+    The row with the smallest id stays; a null id comes last.  Of rows that repeat both
+    id and text any one stays.  Texts without words are in no component: they go only
+    where they repeat under an id.
+    """
+    keys = stable(_grouped_rows(documents, words, percent, id_column, text_column).groupBy(*KEY).agg(
+        F.count("*").alias("n"), F.min("id").alias("id"), F.min("component").alias("component")))
+    first = keys.filter("component IS NOT NULL").groupBy("component").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", *KEY)).alias("first")).select("first.key_a", "first.key_b")
+    stays = first.union(keys.filter("component IS NULL").select(*KEY))
+    repeated = stable(keys.filter("n > 1 AND (component IS NOT NULL OR id IS NOT NULL)").select(*KEY)
+                      .join(stays, KEY, "left_semi"))
+    gone = stable(keys.select(*KEY).join(stays, KEY, "left_anti").union(repeated))
+    rows = keyed_texts(documents, id_column, text_column, F.struct(*documents.columns)).select(*KEY, F.col("id").alias("row"))
+    kept = rows.join(gone, KEY, "left_anti")
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(repeated, KEY, "left_semi").dropDuplicates(KEY))
+    return kept.select("row.*")

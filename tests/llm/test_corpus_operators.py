@@ -16,6 +16,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from segmint.llm import repeated_runs
 from segmint.llm.chat_format import ChatTemplate, conversation_digests, format_conversations, read_back
 from segmint.llm.decontamination import benchmark_overlap
@@ -151,6 +152,18 @@ def test_texts_that_share_an_id_are_linked_by_themselves(spark):
         (0, 4, 0), (0, 60, 4), (1, 59, 1), (1, 59, 1), (2, 60, 1), (3, 60, 1), (4, 59, 4), (4, 60, 1)]
 
 
+def test_a_document_delivered_twice_stays_whole(spark):
+    one, other = (" ".join(f"{c}{n}" for n in range(90)) for c in "xy")
+    rows = [(1, one, "k", None), (1, one, "k", None), (2, other, "k", "i"), (3, None, "k", "i"), (3, None, "k", "i"),
+            (None, other + " end", "k", "i"), (None, "short", "k", "i"), (None, "", "k", "i"), (None, "", "k", "i")]
+    docs = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    for stage in (corpus_pipeline.drop_near_duplicates, corpus_pipeline.cut_repeated_passages):
+        docs = stage(spark, docs, "")
+    assert sorted(map(str, docs.select("doc_id", "text", "id").toLocalIterator())) == sorted(
+        str(r) for r in spark.createDataFrame([(i, t, k) for i, t, _, k in (rows[0], *rows[2:4], *rows[6:])],
+                                              "doc_id long, text string, id string").collect())
+
+
 @pytest.mark.parametrize("size", [1, 4, 37, 150])
 def test_similar_sets_meet_in_their_first_shingles(size):
     rng = random.Random(size)
