@@ -13,7 +13,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from segmint.llm import near_dedup
-from segmint.llm.decontamination import benchmark_overlap
+from segmint.llm.decontamination import drop_contaminated_texts
 from segmint.llm.piece_transducer import encode_and_check
 from segmint.llm.suffix_dedup import cut_repeated_text
 from segmint.llm.toxicity import drop_toxic_texts, fit_from_tables
@@ -38,8 +38,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which less than a twentieth repeats benchmark items."""
-    found = benchmark_overlap(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return drop_contaminated_texts(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

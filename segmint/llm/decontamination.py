@@ -42,19 +42,10 @@ def _sized(hashes: DataFrame) -> DataFrame:
     return F.broadcast(hashes) if hashes.count() <= BROADCAST_HASHES else hashes
 
 
-def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5,
-                      id_column: str = "doc_id", text_column: str = "text",
-                      item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
-    """One row per document: id, ``n_words``, ``n_hit`` (words inside an occurrence
-    of an item's window), ``items`` (ids of such items, sorted as strings) and
-    ``contaminated`` (some words are hit, and at least ``percent`` of all).
-
-    A window is ``window`` consecutive words of an item, or all words of an item
-    that has fewer.  Null or empty texts have no words.  Repeated rows repeat; items
-    with a null id count as hits but are not listed; other columns are ignored.
-    """
+def _overlap(texts: DataFrame, benchmark: DataFrame, window: int, percent: int, item_column: str,
+             item_text_column: str) -> DataFrame:
+    """What ``benchmark_overlap`` gives, with the rows' keys."""
     gram = max(1, window * 2 // 3)
-    texts = keyed_texts(documents, id_column, text_column)
     items = (benchmark.select(F.col(item_column).cast("string").alias("item"),
                               words_of(F.col(item_text_column)).alias("words"))
              .withColumn("length", F.least(F.size("words"), F.lit(window))).filter("length > 0"))
@@ -99,6 +90,33 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int =
     n_hit, n_words = F.coalesce("n_hit", F.lit(0)).cast("long"), F.col("n_words")
     return (texts.select("id", *KEY, F.size(words_of(F.col("text"))).cast("long").alias("n_words"))
             .join(hit.join(named, KEY, "left"), KEY, "left")
-            .select(F.col("id").alias(id_column), "n_words", n_hit.alias("n_hit"),
+            .select(*KEY, "id", "n_words", n_hit.alias("n_hit"),
                     F.coalesce("items", F.array().cast("array<string>")).alias("items"),
                     ((n_hit > 0) & (100 * n_hit >= percent * n_words)).alias("contaminated")))
+
+
+def benchmark_overlap(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5,
+                      id_column: str = "doc_id", text_column: str = "text",
+                      item_column: str = "item_id", item_text_column: str = "text") -> DataFrame:
+    """One row per document: id, ``n_words``, ``n_hit`` (words inside an occurrence
+    of an item's window), ``items`` (ids of such items, sorted as strings) and
+    ``contaminated`` (some words are hit, and at least ``percent`` of all).
+
+    A window is ``window`` consecutive words of an item, or all words of an item
+    that has fewer.  Null or empty texts have no words.  Repeated rows repeat; items
+    with a null id count as hits but are not listed; other columns are ignored.
+    """
+    texts = keyed_texts(documents, id_column, text_column)
+    return _overlap(texts, benchmark, window, percent, item_column, item_text_column).select(
+        F.col("id").alias(id_column), "n_words", "n_hit", "items", "contaminated")
+
+
+def drop_contaminated_texts(documents: DataFrame, benchmark: DataFrame, window: int = 13, percent: int = 5,
+                            id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id",
+                            item_text_column: str = "text") -> DataFrame:
+    """The documents, with all their columns, that are not contaminated.  Each row is
+    judged by its own text, whether its id is null or repeats."""
+    texts = keyed_texts(documents, id_column, text_column)
+    found = _overlap(texts, benchmark, window, percent, item_column, item_text_column).filter("contaminated")
+    rows = keyed_texts(documents, id_column, text_column, F.struct(*documents.columns)).select(*KEY, F.col("id").alias("row"))
+    return rows.join(found.select(*KEY), KEY, "left_anti").select("row.*")

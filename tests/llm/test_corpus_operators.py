@@ -208,6 +208,14 @@ def test_benchmark_overlap_equals_brute_force(spark, documents):
     assert as_map(found, "n_words", "n_hit", "items", "contaminated") == want
 
 
+def test_contaminated_texts_go_whatever_their_id(spark, scratch):
+    item = " ".join(f"q{n}" for n in range(20))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    rows = [(None, item, "k", "i"), (None, "clean", "k", "i"), (1, item, "k", "i"), (1, "also clean", "k", None), (2, None, "k", "i")]
+    left = corpus_pipeline.drop_contaminated(spark, spark.createDataFrame(rows, SCHEMA), scratch)
+    assert sorted(map(str, map(tuple, left.collect()))) == sorted(map(str, (rows[1], rows[3], rows[4])))
+
+
 def test_toxic_words_are_found_in_new_texts(spark):
     rng = random.Random(2)
     words = [f"w{n}" for n in range(300)]
