@@ -5,8 +5,9 @@ class, and one document stands for it.  Two classes whose similarity reaches the
 threshold agree in a whole MinHash band almost surely (at 0.8 and the defaults
 they miss with a chance of 4 in 100 million).  The MinHash samples are folded
 into an odd sketch, a bitmap of parities; the population count of two sketches'
-XOR estimates the similarity and drops most chance meetings.  What is left is
-confirmed on the full sets.
+XOR estimates the similarity and drops most chance meetings.  It drops a pair at
+0.8 as rarely as the bands miss one, so together they lose 7 in 100 million.  What
+is left is confirmed on the full sets.
 
 Members of a bucket are not paired with each other.  First each is compared with
 the bucket's centre, the member that meets the most others in all its buckets,
@@ -39,8 +40,8 @@ BANDS, ROWS = 73, 7
 SAMPLES = 512
 SKETCH_WORDS = 8
 SKETCH_BITS = 64 * SKETCH_WORDS
-#: A pair at the threshold stays above an estimate lower by this by five standard deviations.
-SKETCH_MARGIN = 0.12
+#: Pairs are dropped when their estimate is lower than the threshold by more than this.
+SKETCH_MARGIN = 0.19
 _HASH_BITS = np.uint64(48)
 #: Sizes of sets fall into classes that are 10% wide.
 _CLASSES = [1]

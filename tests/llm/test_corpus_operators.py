@@ -17,7 +17,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from segmint.llm import repeated_runs
+from segmint.llm import near_dedup, repeated_runs
 from segmint.llm.chat_format import ChatTemplate, conversation_digests, format_conversations, read_back
 from segmint.llm.decontamination import benchmark_overlap
 from segmint.llm.near_dedup import first_shingles, near_duplicate_components
@@ -164,6 +164,20 @@ def test_a_document_delivered_twice_stays_whole(spark):
                                               "doc_id long, text string, id string").collect())
 
 
+def test_sketches_lose_no_more_pairs_than_bands():
+    bits, samples = near_dedup.SKETCH_BITS, near_dedup.SAMPLES
+    most = near_dedup.most_bits_apart(0.8 - near_dedup.SKETCH_MARGIN)
+    differing = np.array([1.0])  # chances of 0, 1, ... differing samples at a similarity of 0.8
+    for _ in range(samples):
+        differing = np.append(0.8 * differing, 0) + np.append(0, 0.2 * differing)
+    odd, places, lost = np.eye(1, bits + 1)[0], np.arange(bits + 1), 0.0
+    for chance in differing:
+        lost += chance * odd[most + 1:].sum()
+        for _ in range(2):  # each differing sample flips a bit in either sketch
+            odd = np.append(0, (odd * (bits - places) / bits)[:-1]) + np.append((odd * places / bits)[1:], 0)
+    assert lost <= (1 - 0.8 ** near_dedup.ROWS) ** near_dedup.BANDS
+
+
 @pytest.mark.parametrize("size", [1, 4, 37, 150])
 def test_similar_sets_meet_in_their_first_shingles(size):
     rng = random.Random(size)
