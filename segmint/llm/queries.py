@@ -77,3 +77,17 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
     archives = write_archives(mark_revisits(_table(spark, data_dir, "pages")))
     return read_pages(stable(normalise_archives(archives)))
+
+
+def equal_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose texts are equal but for the case of A-Z."""
+    from segmint.llm.exact_dedup import exact_duplicates
+
+    return exact_duplicates(_table(spark, data_dir, "documents"))
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level BPE and of a piece model meet in every document."""
+    from segmint.llm.token_alignment import align_tokenizers
+
+    return align_tokenizers(_table(spark, data_dir, "documents"))
