@@ -17,7 +17,10 @@ import hashlib
 import json
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -35,7 +38,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 CHUNK_BYTES = 4 << 20
 #: Longer texts are encoded in parts of about this many characters, cut before a word.
 PART_CHARACTERS = 1 << 19
-KNOWN_WINDOWS = 200_000
+KNOWN_WINDOWS = 400_000
 _WORD_START = re.compile(r"(?<=\S) (?=\S)")
 _CHUNK = ("ids array<{kind}>, n_a array<long>, n_b array<long>, n_groups array<long>, n_links array<long>, "
           "groups_sha256 array<string>, pairs array<long>, holders array<long>, places binary, times binary, ends array<long>")
@@ -71,6 +74,17 @@ def text_parts(text: str) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+class _Windows(dict[tuple[int, ...], int]):
+    """Numbers of windows by their ids; a window that is new is aligned first."""
+
+    def __init__(self, align: Callable[[tuple[int, ...]], int]) -> None:
+        self.align = align
+
+    def __missing__(self, window: tuple[int, ...]) -> int:
+        self[window] = number = self.align(window)
+        return number
+
+
 class Aligner:
     """Encodes texts with both tokenizers and aligns their tokens."""
 
@@ -85,69 +99,88 @@ class Aligner:
         self.bytes_b = [piece.replace(SPACE, " ").encode() if kind == NORMAL else bytes([int(piece[3:5], 16)]) if kind == BYTE
                         else b"" for piece, kind in zip(model.pieces, model.kinds, strict=True)]
         self.sizes_a, self.sizes_b = (np.array([*map(len, x)], np.int64) for x in (self.bytes_a, self.bytes_b))
+        # Inside windows the ids of B follow on those of A.
+        self.moved = len(self.bytes_a)
+        self.lengths = [*self.sizes_a.tolist(), *self.sizes_b.tolist()]
         self.spaced_a, self.spaced_b = (np.array([x[:1] == b" " for x in y]) for y in (self.bytes_a, self.bytes_b))
+        self.digits = [*map(str, range(len(self.bytes_a))), *map(str, range(len(self.bytes_b)))]
         self.forget()
 
     def forget(self) -> None:
-        self.windows: dict[tuple[tuple[int, ...], tuple[int, ...]], int] = {}
-        self.written: list[str] = []       # of each window: its groups as text,
-        self.group_counts: list[int] = []  # their number,
-        self.link_counts: list[int] = []   # its number of links
-        self.links: list[int] = []         # and their pairs' numbers, window after window
-        self.pairs: dict[int, int] = {}    # number of each pair of ids
-
-    def encode(self, text: str | None) -> tuple[list[int], list[int]] | None:
-        """Ids of both tokenizers, or None where there is no text or their bytes differ from it."""
+        self.known = _Windows(self._align)
+        self.written: list[str] = []    # of each window: its groups as text,
+        self.group_counts = array("q")  # their number,
+        self.link_counts = array("q")   # its number of links
+        self.links = array("q")         # and their pairs' numbers, window after window
+        self.pairs = defaultdict[int, int](count().__next__)  # number of each pair of ids
+
+    def encode(self, text: str | None) -> list[np.ndarray] | None:
+        """Ids of both tokenizers, or None where there is no text or B's bytes differ from it.
+        (A has an entry for each byte, so its bytes are always those of the text.)"""
         if not text:
             return None
-        a: list[int] = []
-        b: list[int] = []
+        found: tuple[list[np.ndarray], ...] = [], []
         for part in text_parts(text):
-            more_a, more_b = self.encoding.encode_ordinary(" " + part), self.pieces.encode(part)
-            want = b" " + part.encode()
-            if b"".join(map(self.bytes_a.__getitem__, more_a)) != want or b"".join(map(self.bytes_b.__getitem__, more_b)) != want:
+            pieces = self.pieces.encode(part)
+            if b"".join(map(self.bytes_b.__getitem__, pieces)) != b" " + part.encode():
                 return None
-            a += more_a
-            b += more_b
-        return a, b
-
-    def _align(self, window: tuple[tuple[int, ...], tuple[int, ...]]) -> int:
-        """Groups and links of a new window."""
-        a, b = window
-        ends_a, ends_b = (np.cumsum(sizes[list(ids)]).tolist() for sizes, ids in ((self.sizes_a, a), (self.sizes_b, b)))
-        groups, links = [], []
-        i = j = from_i = from_j = 0
-        while i < len(a) and j < len(b):
-            links.append(self.pairs.setdefault(a[i] << 32 | b[j], len(self.pairs)))
-            one, other = ends_a[i], ends_b[j]
-            i += one <= other
-            j += other <= one
-            if one == other:
-                groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                from_i, from_j = i, j
-        self.written.append(";".join(groups))
-        self.group_counts.append(len(groups))
-        self.link_counts.append(len(links))
-        self.links += links
-        self.windows[window] = number = len(self.windows)
-        return number
+            found[0].append(np.array(self.encoding.encode_ordinary(" " + part), np.int64))
+            found[1].append(np.array(pieces, np.int64))
+        return [np.concatenate(ids) for ids in found]
+
+    def _align(self, window: tuple[int, ...]) -> int:
+        """Groups and links of a new window: ids of A, then those of B, moved on by the size of A."""
+        sizes, digits, pairs, link = self.lengths, self.digits, self.pairs, self.links.append
+        cut = 1
+        while window[cut] < self.moved:
+            cut += 1
+        i, j, groups, links, text = 0, cut, 0, 0, ""
+        a, b = window[0], window[cut]
+        left, right = digits[a], digits[b]
+        ahead = sizes[a] - sizes[b]  # bytes by which A's token ends after B's
+        while True:
+            link(pairs[a << 32 | b])
+            links += 1
+            if ahead < 0:
+                i += 1
+                a = window[i]
+                ahead += sizes[a]
+                left += "," + digits[a]
+            elif ahead:
+                j += 1
+                b = window[j]
+                ahead -= sizes[b]
+                right += "," + digits[b]
+            else:
+                groups += 1
+                text += left + "|" + right
+                i += 1
+                if i == cut:
+                    break
+                j += 1
+                a, b = window[i], window[j]
+                ahead = sizes[a] - sizes[b]
+                left, right = ";" + digits[a], digits[b]
+        self.written.append(text)
+        self.group_counts.append(groups)
+        self.link_counts.append(links)
+        return len(self.written) - 1
 
     def chunk(self, part: pa.RecordBatch) -> dict[str, list]:
         """One row for a slice of documents: figures of each, distinct id pairs with the
         number of documents that hold them, and each document's pairs."""
-        if len(self.windows) > KNOWN_WINDOWS:
+        if len(self.known) > KNOWN_WINDOWS:
             self.forget()
         rows = part.num_rows
         n_a, n_b = np.zeros(rows, np.int64), np.zeros(rows, np.int64)
-        all_a: list[int] = []
-        all_b: list[int] = []
+        all_a, all_b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for row, text in enumerate(part.column("text")):
             if found := self.encode(text.as_py()):
                 n_a[row], n_b[row] = map(len, found)
-                all_a += found[0]
-                all_b += found[1]
+                all_a.append(found[0])
+                all_b.append(found[1])
 
-        numbers, window_ends = self._windows(tuple(all_a), tuple(all_b))
+        numbers, window_ends = self._windows(np.concatenate(all_a), np.concatenate(all_b))
         holder = np.searchsorted(np.cumsum(n_a), window_ends, "left")  # the document of each window
         first = np.searchsorted(holder, np.arange(rows + 1))
         prints = [hashlib.sha256(";".join(map(self.written.__getitem__, numbers[start:stop].tolist())).encode()).hexdigest()
@@ -166,30 +199,29 @@ class Aligner:
         codes = np.fromiter(self.pairs, np.int64, len(self.pairs))[used]
         places = (np.cumsum(used) - 1)[pair]
         ends = np.searchsorted(keyed[starts] >> 40, np.arange(rows), "right")
-        count = lambda x: np.bincount(holder, x[numbers], rows).astype(np.int64)
-        return {"n_a": [n_a], "n_b": [n_b], "n_groups": [count(group_counts)],
-                "n_links": [count(link_counts)], "groups_sha256": [prints], "pairs": [codes], "holders": [holders[used]],
+        total = lambda x: np.bincount(holder, x[numbers], rows).astype(np.int64)
+        return {"n_a": [n_a], "n_b": [n_b], "n_groups": [total(group_counts)],
+                "n_links": [total(link_counts)], "groups_sha256": [prints], "pairs": [codes], "holders": [holders[used]],
                 "places": [_packed(np.diff(places, prepend=0))], "times": [_packed(times)], "ends": [ends]}
 
-    def _windows(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    def _windows(self, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number of each window of the texts laid end to end, and its end among the tokens A."""
-        if not a:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        ids_a, ids_b = np.array(a), np.array(b)
-        ends_a, ends_b = np.cumsum(self.sizes_a[ids_a]), np.cumsum(self.sizes_b[ids_b])
+        if not len(a):
+            return a, a
+        ends_a, ends_b = np.cumsum(self.sizes_a[a]), np.cumsum(self.sizes_b[b])
         place = np.zeros(ends_a[-1] + 1, np.int32)
         place[ends_b] = np.arange(1, len(b) + 1)
         stop_a = np.flatnonzero(place[ends_a]) + 1
         stop_b = place[ends_a[stop_a - 1]]
-        spaced = self.spaced_a[np.append(ids_a, ids_a[:1])[stop_a]] & self.spaced_b[np.append(ids_b, ids_b[:1])[stop_b]]
-        stop_a, stop_b = stop_a[spaced], stop_b[spaced]
-        numbers, known, i, j = [], self.windows.get, 0, 0
-        for next_i, next_j in zip(stop_a.tolist(), stop_b.tolist(), strict=True):
-            window = a[i:next_i], b[j:next_j]
-            number = known(window)
-            numbers.append(self._align(window) if number is None else number)
-            i, j = next_i, next_j
-        return np.array(numbers, np.int64), stop_a
+        spaced = self.spaced_a[np.append(a, a[:1])[stop_a]] & self.spaced_b[np.append(b, b[:1])[stop_b]]
+        stop_a, stop_b = stop_a[spaced], stop_b[spaced].astype(np.int64)
+        # Each window's ids of A and then those of B.
+        mixed = np.empty(len(a) + len(b), np.int64)
+        mixed[np.arange(len(a)) + np.repeat(np.append(0, stop_b[:-1]), np.diff(stop_a, prepend=0))] = a
+        mixed[np.arange(len(b)) + np.repeat(stop_a, np.diff(stop_b, prepend=0))] = b + self.moved
+        stops = (stop_a + stop_b).tolist()
+        windows = map(tuple(mixed.tolist()).__getitem__, map(slice, [0, *stops], stops))
+        return np.fromiter(map(self.known.__getitem__, windows), np.int64, len(stops)), stop_a
 
 
 def _packed(values: np.ndarray) -> bytes:
