@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from segmint.config import AUTO_K_RANGE, MANUAL_K_RANGE
+from segmint.config import AUTO_K_RANGE, DEFAULT_ROLES, MANUAL_K_RANGE
 from segmint.functions.elbow import clean_curves, find_elbows
 from segmint.operators import approx as approx_ops
-from segmint.operators import cleaning, metrics
+from segmint.operators import assortment, cleaning, lifetime, metrics
 from segmint.operators.features import SCALED, feature_ranges as ranges_of
 from segmint.operators.features import minmax_scale as scale, range_values, round_features as rnd
 from segmint.operators.kmeans import KMeansEngine, assign_by_group, assign_clusters
@@ -40,6 +40,7 @@ from segmint.operators.scoring import (
     frequency_ranked,
     quintile_edge_table,
 )
+from segmint.operators.silhouette import cluster_silhouette as silhouettes
 from segmint.plans import history as hist
 from segmint.plans.clustering import (
     cluster_kept,
@@ -49,12 +50,14 @@ from segmint.plans.clustering import (
     scaled_points,
     sweep_curve,
 )
+from segmint.plans.periods import cohort_retention as retention, monthly_figures
+from segmint.plans.refresh import refresh_segmentation
 from segmint.plans.requests import run_requests, validate_requests
-from segmint.plans.rfm import RFM_COLUMNS, kept_customers, rfm_segments as rfm
-from segmint.plans.segmentation import run_segmentation, write_curve
-from segmint.session import checkpoint_dir
+from segmint.plans.rfm import RFM_COLUMNS, kept_customers, rfm_segments as rfm, segment_kept
+from segmint.plans.segmentation import run_segmentation, segment_and_cluster, write_curve
+from segmint.session import checkpoint_dir, stable
 from segmint.sinks.export import read_exported_csv
-from segmint.sinks.publish import read_published
+from segmint.sinks.publish import publish_together, read_published
 from segmint.sources import read_invoice_lines
 from segmint.sources.events import EVENT_ROLES, purchases_from_events
 from segmint.sources.incremental import ingest_new_workbooks, ingested_lines
@@ -613,11 +616,10 @@ def segmentation_from_workbooks(spark, data_dir):
 
 
 def publish_segments(spark, data_dir, target: str = "segments_latest"):
-    """Publishes the segmentation as a new table version and reads it back."""
-    out = output_dir(spark, "published", data_dir)
-    run_segmentation(spark, lines(spark, data_dir), "auto", publish_to=f"{out}/{target}",
-                     upload=True)
-    return read_published(spark, f"{out}/{target}")
+    """Replaces the rows of the named reporting table with the latest segmentation."""
+    run = run_segmentation(spark, lines(spark, data_dir), "auto")
+    publish_together(spark, {target: run.result}, output_dir(spark, "published", data_dir))
+    return spark.table(target)
 
 
 def export_csv(spark, data_dir):
@@ -677,3 +679,73 @@ def streaming_rfm_segments(spark, data_dir):
     rfm_state_stream(spark, _line_files(data_dir), f"{out}/state", f"{out}/_checkpoint",
                      segments_path=f"{out}/segments")
     return read_published(spark, f"{out}/segments")
+
+
+# ------------------------------------------------- follow-up of segments
+
+def _partials(spark, data_dir, roles=DEFAULT_ROLES):
+    """Durable clean lines summed per customer, invoice and day."""
+    return stable(hist.invoice_partials(cleaning.clean_transactions(lines(spark, data_dir), roles), roles))
+
+
+def _days_before_last(partials, days: int = 90):
+    """The date that lies ``days`` before the latest purchase; None without purchases."""
+    return partials.agg(F.date_sub(F.max("d"), days)).first()[0]
+
+
+def dashboard_refresh(spark, data_dir, segments="dashboard_segments", clusters="dashboard_clusters",
+                      general="dashboard_general", customers="dashboard_customers", roles=DEFAULT_ROLES):
+    """Four dashboard tables filled from one segmentation and replaced together; returns the
+    general one, figures by month."""
+    partials = _partials(spark, data_dir, roles)
+    run = segment_and_cluster(spark, hist.kept_as_of(partials, "9999-12-31"))
+    rows = stable(run.result)
+    publish_together(spark, {segments: distribution(rows), clusters: profile_clusters(rows),
+                             general: monthly_figures(partials), customers: rows}, output_dir(spark, "dashboards", data_dir))
+    return spark.table(general)
+
+
+def segmentation_refresh(spark, data_dir, cutoff=None, target: str = "segments_latest"):
+    """The segmentation on newer data, published under the cluster numbers of the one at
+    ``cutoff`` (by default 90 days before the latest purchase), next to that one's."""
+    partials = _partials(spark, data_dir)
+    now, both = refresh_segmentation(spark, partials, cutoff or _days_before_last(partials))
+    publish_together(spark, {target: now}, output_dir(spark, "published", data_dir))
+    return both
+
+
+def segment_backtest(spark, data_dir, cutoff=None):
+    """Customers of each segment at a past date who bought again later, and for how much."""
+    partials = _partials(spark, data_dir)
+    return hist.segment_backtest(partials, cutoff or _days_before_last(partials))
+
+
+def cohort_retention(spark, data_dir):
+    """How many customers of each first month still buy in each later month."""
+    return retention(_partials(spark, data_dir))
+
+
+def basket_rules(spark, data_dir, min_support: float = 0.01):
+    """Products bought together on one invoice, as association rules."""
+    return assortment.basket_rules(clean(spark, data_dir), min_support)
+
+
+def segment_product_affinity(spark, data_dir):
+    """Products that each segment buys more or less often than customers at large."""
+    bought = clean(spark, data_dir)
+    return assortment.segment_product_affinity(bought, stable(segment_kept(kept_customers(bought))))
+
+
+def cluster_silhouette(spark, data_dir):
+    """How well each customer fits its automatic cluster, and the cluster that comes next."""
+    return silhouettes(cluster_kept(spark, kept(spark, data_dir), "auto").points).select(
+        "customer_id", *SCALED, "cluster", "neighbour", "silhouette")
+
+
+def customer_value_forecast(spark, data_dir, horizon: float = 13):
+    """Purchases and spend expected of each kept customer in the coming weeks."""
+    partials = _partials(spark, data_dir)
+    customers = stable(hist.kept_as_of(partials, "9999-12-31").table.select("customer_id", "monetary").join(
+        lifetime.purchase_history(partials), "customer_id"))
+    parameters = lifetime.fit_purchases(customers) or dict.fromkeys(lifetime.PARAMETERS, 1.0)
+    return lifetime.forecast_purchases(customers, parameters, horizon)

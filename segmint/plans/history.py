@@ -15,6 +15,7 @@ AMOUNT_SUM_TYPE = "decimal(32,2)"
 # Month-ends scored at the same time (each is a few small Spark jobs).
 MONTHS_IN_FLIGHT = 4
 from segmint.functions.columns import calendar_date
+from segmint.functions.segments import SEGMENT_NAMES
 from segmint.operators.cleaning import clean_transactions
 from segmint.operators.metrics import positive_only, rfm_from_activity
 from segmint.plans.rfm import (
@@ -69,6 +70,24 @@ def segment_transitions(clean: DataFrame, first, second,
             .agg(F.count(F.lit(1)).alias("customers")))
 
 
+def segment_backtest(partials: DataFrame, cutoff) -> DataFrame:
+    """What became of each segment at ``cutoff``: how many of its customers bought again
+    afterwards, and for how much.  All ten segments are there, empty ones with null rates.
+
+    ``partials`` are invoice partials; those after the cut-off only count as outcomes.
+    """
+    day = F.lit(cutoff).cast("date")
+    later = partials.filter(F.col("d") > day).groupBy("customer_id").agg(F.sum("amount").alias("later"))
+    outcomes = segment_kept(kept_as_of(partials, cutoff)).join(later, "customer_id", "left").groupBy("segment").agg(
+        F.count(F.lit(1)).alias("customers"), F.count("later").alias("returned"), F.sum("later").cast("double").alias("later"))
+    names = partials.sparkSession.createDataFrame([(s,) for s in SEGMENT_NAMES], "segment string")
+    customers, returned = (F.coalesce(c, F.lit(0)).cast("bigint") for c in ("customers", "returned"))
+    spent = F.coalesce("later", F.lit(0.0))
+    return names.join(F.broadcast(outcomes), "segment", "left").select(
+        "segment", customers.alias("customers"), returned.alias("returned"), (returned / F.col("customers")).alias("return_rate"),
+        spent.alias("later_monetary"), (spent / F.col("customers")).alias("avg_later_monetary"))
+
+
 def month_ends(clean: DataFrame, roles: Roles = DEFAULT_ROLES) -> list[dt.date]:
     """Month-end dates from the first to the last month of the clean lines."""
     row = clean.agg(F.min(calendar_date(roles.date)).alias("lo"),

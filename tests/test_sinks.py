@@ -6,10 +6,12 @@ import glob
 import os
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from segmint.sinks.export import export_csv, read_exported_csv
-from segmint.sinks.publish import publish_table, read_published
+from segmint.sinks.publish import publish_table, publish_together, read_published
 
 
 def test_smaller_publish_leaves_no_old_rows(spark, scratch):
@@ -75,11 +77,14 @@ def test_segmentation_export_header_and_order(spark, root):
     assert [r["row_index"] for r in rows] == list(range(len(rows)))
 
 
-def test_named_table_shows_the_newest_version_only(spark, scratch):
-    from segmint.sinks.publish import name_published
-
-    name = "segments_" + uuid.uuid4().hex
+def test_named_tables_switch_together(spark, scratch):
+    """Fewer rows later leave no old ones, and a run that fails changes none of the tables."""
+    names = [f"t_{uuid.uuid4().hex}" for _ in range(2)]
+    spark.range(7).write.saveAsTable(names[1])  # a name that another table has so far
     for rows in (10, 3):
-        name_published(spark, name, publish_table(spark.range(rows), f"{scratch}/named"))
-        assert spark.table(name).count() == rows
-    spark.sql(f"DROP TABLE {name}")
+        publish_together(spark, {name: spark.range(rows) for name in names}, f"{scratch}/together")
+        assert [spark.table(name).count() for name in names] == [rows, rows]
+    broken = spark.range(5).select(F.raise_error(F.lit("made to fail")).cast("long").alias("id"))
+    with pytest.raises(Exception, match="made to fail"):
+        publish_together(spark, {names[0]: spark.range(5), names[1]: broken}, f"{scratch}/together")
+    assert [spark.table(name).count() for name in names] == [3, 3]
