@@ -14,10 +14,11 @@ the bucket's centre, the member that meets the most others in all its buckets,
 which joins most true groups.  Documents that met the same centre but are still in
 different components are then looked up by the shingles that tell them from the
 centre: two sets that reach the threshold must share one of the first few shingles
-in any common order, and in this order those that the centre lacks come first.  A
-document too far from the centre to be linked to it has enough of these, so it
-meets only documents that differ from the centre in the same way.  No link is
-lost, and a large group of near copies costs a few rows for each copy.
+in any common order, and in this order those that the centre lacks come first, the
+rarest in the group before all others.  A document too far from the centre to be
+linked to it has enough of these, so it meets only documents that differ from the
+centre in the same way.  No link is lost, and a large group of near copies costs a
+few rows for each copy.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ SKETCH_BITS = 64 * SKETCH_WORDS
 #: Pairs are dropped when their estimate is lower than the threshold by more than this.
 SKETCH_MARGIN = 0.19
 _HASH_BITS = np.uint64(48)
+#: A group's shingles are counted in so many bins, by their hashes.
+RARITY_BINS = 1 << 10
 #: Sizes of sets fall into classes that are 10% wide.
 _CLASSES = [1]
 while _CLASSES[-1] < 1 << 31:
@@ -122,13 +125,16 @@ def _signatures(part: pa.RecordBatch, words: int) -> pa.RecordBatch:
 
 def _packed_sets(part: pa.RecordBatch, words: int) -> pa.RecordBatch:
     values, sizes = shingle_sets(part.column("text"), words)
-    short = values.view(np.uint8).reshape(-1, 8)[:, :6].copy()
     ends = np.append(0, np.cumsum(sizes * 6))
     packed = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(sizes), [
-        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(short)]).cast(pa.binary())
+        None, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(_pack(values))]).cast(pa.binary())
     return pa.record_batch({"id": part.column("id"), "members": packed})
 
 
+def _pack(values: np.ndarray) -> bytes:
+    return values.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
+
+
 def _unpack(members: bytes) -> np.ndarray:
     wide = np.zeros((len(members) // 6, 8), np.uint8)
     wide[:, :6] = np.frombuffer(members, np.uint8).reshape(-1, 6)
@@ -168,48 +174,89 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         run, f"a {kind}, b {kind}")
 
 
-def first_shingles(own: np.ndarray, centre: np.ndarray, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
-    """The shingles by which a set finds similar ones near the same centre.
+def first_shingles(ordered: np.ndarray, size: int, percent: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """The shingles by which a set of ``size`` finds similar ones, given its first ones
+    in an order that all sets share.
 
     For every class of sizes that a similar set can have: the smaller and the larger
     of the two sets' classes, and the shingles of which the two must share one.  Sets
     of n and m shingles that reach the threshold share at least
     percent * (n + m) / (100 + percent), so the first shared one comes early in both.
     """
-    size = len(own)
-    order = np.concatenate([np.setdiff1d(own, centre, assume_unique=True), np.intersect1d(own, centre, assume_unique=True)])
     mine = bisect_right(_CLASSES, size) - 1
     least, most = -(-percent * size // 100), 100 * size // percent
     for other in range(bisect_right(_CLASSES, least) - 1, bisect_right(_CLASSES, most)):
         shared = -(-percent * (size + max(_CLASSES[other], least)) // (100 + percent))
         if shared <= size:
-            yield min(mine, other), max(mine, other), order[:size - shared + 1]
+            yield min(mine, other), max(mine, other), ordered[:size - shared + 1]
+
+
+def _rarity_bins(shingles: np.ndarray) -> np.ndarray:
+    return (mix(shingles) & np.uint64(RARITY_BINS - 1)).astype(np.int64)
+
+
+def rarest_first(strange: np.ndarray, usual: np.ndarray, levels: np.ndarray) -> np.ndarray:
+    """A set's shingles in the order of its centre's group: those that the centre lacks,
+    the rarest first, and then those that it has.  ``levels`` holds a bin's level and number."""
+    level = np.zeros(RARITY_BINS, np.int64)
+    level[levels % RARITY_BINS] = levels // RARITY_BINS
+    return np.concatenate([strange[np.lexsort((strange, level[_rarity_bins(strange)]))], usual])
 
 
 def _lookups(near: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """``key``, ``b``, ``stray``, the set's ``size`` and the shingles ``left`` from this one
-    on, for every first shingle of the documents ``b`` near each ``centre``, in the
-    order that the centre's ``guide`` gives."""
+    """``key``, ``b``, ``component``, ``stray``, the set's ``size`` and the shingles ``left``
+    from this one on, for every first shingle of the documents ``b`` near each ``centre``,
+    in the order that the group's ``guide`` and the shingles' rarity in the group give."""
+    kind = near.schema["b"].dataType.simpleString()
+    member = ["centre", "b", "component", "stray"]
+
+    def compare(part: pa.RecordBatch) -> pa.RecordBatch:
+        sizes, strange, usual = [], [], []
+        for own, core in zip(part.column("own"), part.column("core"), strict=True):
+            mine, other = _unpack(own.as_py()), _unpack(core.as_py())
+            lacked = np.isin(mine, other, assume_unique=True, invert=True)
+            # as many as the smallest similar set asks for
+            smallest = -(-percent * len(mine) // 100)
+            most = len(mine) + 1 - -(-percent * (len(mine) + smallest) // (100 + percent))
+            sizes.append(len(mine))
+            strange.append(_pack(mine[lacked]))
+            usual.append(_pack(mine[~lacked][:max(most - int(lacked.sum()), 0)]))
+        return pa.record_batch({**{name: part.column(name) for name in member}, "size": np.array(sizes, np.int32),
+                                "strange": pa.array(strange, pa.binary()), "usual": pa.array(usual, pa.binary())})
+
+    def count(part: pa.RecordBatch) -> pa.RecordBatch:
+        bins = [_rarity_bins(_unpack(x.as_py())) for x in part.column("strange")]
+        places, group = np.unique(part.column("centre").to_numpy(), return_inverse=True)
+        keyed, n = np.unique(np.repeat(group, [*map(len, bins)]) * RARITY_BINS + np.concatenate(bins), return_counts=True)
+        return pa.record_batch({"centre": places[keyed // RARITY_BINS], "bin": keyed % RARITY_BINS, "n": n})
+
     def keys(part: pa.RecordBatch) -> pa.RecordBatch:
         found, rows, left = [], [], []
-        sizes = np.array([len(own.as_py()) // 6 for own in part.column("own")], np.int32)
+        sizes = part.column("size").to_numpy()
         salts = part.column("salt").to_numpy().view(np.uint64)
-        for row, (own, centre) in enumerate(zip(part.column("own"), part.column("core"), strict=True)):
-            for low, high, shingles in first_shingles(_unpack(own.as_py()), _unpack(centre.as_py()), percent):
+        for row, (strange, usual, levels) in enumerate(zip(*map(part.column, ("strange", "usual", "levels")), strict=True)):
+            known = levels.values.to_numpy() if levels.is_valid else np.zeros(0, np.int64)
+            ordered = rarest_first(_unpack(strange.as_py()), _unpack(usual.as_py()), known)
+            for low, high, shingles in first_shingles(ordered, int(sizes[row]), percent):
                 found.append(mix(mix(shingles ^ salts[row]) + np.uint64(low << 16 | high)))
                 rows.append(np.full(len(shingles), row))
                 left.append(sizes[row] - np.arange(len(shingles), dtype=np.int32))
         at = pa.array(np.concatenate(rows))
-        return pa.record_batch({"key": np.concatenate(found).view(np.int64), "b": part.column("b").take(at),
-                                "stray": part.column("stray").take(at), "size": sizes[at.to_numpy()],
+        return pa.record_batch({"key": np.concatenate(found).view(np.int64),
+                                **{name: part.column(name).take(at) for name in (*member[1:], "size")},
                                 "left": np.concatenate(left)})
 
     own = sets.select(F.col("id").alias("b"), F.col("members").alias("own"))
     core = sets.select(F.col("id").alias("guide"), F.col("members").alias("core"))
-    kind = near.schema["b"].dataType.simpleString()
-    return map_slices(near.join(own, "b").join(core, "guide").select(
-        F.xxhash64("centre").alias("salt"), "b", "stray", "own", "core"),
-        keys, f"key long, b {kind}, stray boolean, size int, left int", "own", SLICE_BYTES // 2)
+    compared = stable(map_slices(
+        near.join(own, "b").join(core, "guide").select(*member, "own", "core"), compare,
+        f"centre {kind}, b {kind}, component {kind}, stray boolean, size int, strange binary, usual binary", "own"))
+    counts = map_slices(compared.select("centre", "strange"), count, f"centre {kind}, bin long, n long", "strange")
+    # At most RARITY_BINS numbers for a group of any size.
+    levels = stable(counts.groupBy("centre", "bin").agg(F.sum("n").alias("n")).filter("n > 1").groupBy("centre").agg(
+        F.collect_list((F.log2("n") * 8).cast("long") * RARITY_BINS + F.col("bin")).alias("levels")))
+    return map_slices(compared.join(levels, "centre", "left").withColumn("salt", F.xxhash64("centre")), keys,
+                      f"key long, b {kind}, component {kind}, stray boolean, size int, left int", "strange", SLICE_BYTES // 4)
 
 
 def _grouped_rows(documents: DataFrame, words: int, percent: int, id_column: str, text_column: str) -> DataFrame:
@@ -269,10 +316,11 @@ def _grouped_rows(documents: DataFrame, words: int, percent: int, id_column: str
         F.max_by("a", F.struct("company", "a")).alias("guide"))
     near = near.join(mixed, "centre").join(guides, "centre").withColumn("stray", F.col("component") != F.col("largest"))
     lookups = stable(_lookups(near, sets, percent))
-    strays = lookups.filter("stray").select("key", F.col("b").alias("a"), F.col("size").alias("size_a"),
-                                            F.col("left").alias("left_a"))
+    strays = lookups.filter("stray").select("key", F.col("b").alias("a"), F.col("component").alias("component_a"),
+                                            F.col("size").alias("size_a"), F.col("left").alias("left_a"))
     enough = percent * (F.col("size") + F.col("size_a")) <= (100 + percent) * F.least("left", "left_a")
-    later = (strays.join(lookups, "key").filter(enough & (~F.col("stray") | (F.col("a") < F.col("b"))))
+    apart = F.col("component") != F.col("component_a")
+    later = (strays.join(lookups, "key").filter(enough & apart & (~F.col("stray") | (F.col("a") < F.col("b"))))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
              .join(first, ["a", "b"], "left_anti"))
     later = alike(later)

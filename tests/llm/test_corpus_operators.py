@@ -20,7 +20,7 @@ import corpus_pipeline
 from segmint.llm import near_dedup, repeated_runs
 from segmint.llm.chat_format import ChatTemplate, conversation_digests, format_conversations, read_back
 from segmint.llm.decontamination import benchmark_overlap
-from segmint.llm.near_dedup import first_shingles, near_duplicate_components
+from segmint.llm.near_dedup import first_shingles, near_duplicate_components, rarest_first
 from segmint.llm.neighbours import nearest_neighbours
 from segmint.llm.piece_model import default_model_path
 from segmint.llm.piece_transducer import decode_tokens, encode_texts
@@ -143,6 +143,26 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), top(i), top(i) == i) for i, s in sets.items()}
 
 
+def test_many_copies_just_too_far_from_their_original_keep_their_links(spark):
+    rng = random.Random(9)
+    base = [f"w{n}" for n in range(100)]
+    rows = [(0, " ".join(base))]
+    for n in range(1, 400, 2):  # each has a partner that differs from it in one word
+        words = list(base)
+        for place in rng.sample(range(0, 98, 2), rng.choice([11, 12, 14])):
+            words[place] = f"n{rng.randrange(40)}"
+        rows += [(n, " ".join(words)), (n + 1, " ".join([*words[:-1], f"end{n}"]))]
+    sets = {i: set(zip(t.split(), t.split()[1:])) for i, t in rows}
+    linked = {(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    found = as_map(near_duplicate_components(spark.createDataFrame(rows, "doc_id long, text string"), words=2), "component_id")
+    want = {i: i for i in sets}
+    while changed := [(a, b) for a, b in linked if want[a] != want[b]]:
+        for a, b in changed:
+            want[a] = want[b] = min(want[a], want[b])
+    assert len({x for (x,) in found.values()}) > 100
+    assert found == {i: (x,) for i, x in want.items()}
+
+
 def test_texts_that_share_an_id_are_linked_by_themselves(spark):
     one, other, alone = (" ".join(f"{c}{n}" for n in range(60)) for c in "xyz")
     rows = [(1, one), (1, other), (2, one + " end"), (3, other + " end"), (4, alone), (4, other + " stop"),
@@ -188,9 +208,12 @@ def test_similar_sets_meet_in_their_first_shingles(size):
         own -= set(rng.sample(sorted(own), rng.randint(0, len(own) // 5)))
         sets.append(own | set(rng.sample(range(400), rng.randint(0, size // 5))))
 
+    levels = np.array([n + near_dedup.RARITY_BINS * rng.randrange(9) for n in range(0, near_dedup.RARITY_BINS, 2)])
+
     def lookups(own):
-        arrays = (np.array(sorted(x), np.uint64) for x in (own, centre))
-        return {(low, high, x) for low, high, first in first_shingles(*arrays, 80) for x in first.tolist()}
+        strange, usual = (np.array(sorted(x), np.uint64) for x in (own - centre, own & centre))
+        ordered = rarest_first(strange, usual, levels)
+        return {(low, high, x) for low, high, first in first_shingles(ordered, len(own), 80) for x in first.tolist()}
 
     keys = [lookups(own) for own in sets]
     linked = [(a, b) for a in range(120) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
