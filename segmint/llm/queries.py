@@ -27,14 +27,14 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without repeated strings of 200 bytes."""
     from segmint.llm.suffix_dedup import remove_repeated_bytes
 
-    return remove_repeated_bytes(_table(spark, data_dir, "documents"), length=200).drop("removed", "kept")
+    return remove_repeated_bytes(_table(spark, data_dir, "documents"), length=200, figures_only=True)
 
 
 def repeated_word_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without repeated sequences of 35 words."""
     from segmint.llm.substring_dedup import remove_repeated_words
 
-    return remove_repeated_words(_table(spark, data_dir, "documents"), length=35).drop("removed", "kept")
+    return remove_repeated_words(_table(spark, data_dir, "documents"), length=35, figures_only=True)
 
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:

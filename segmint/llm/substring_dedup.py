@@ -61,13 +61,13 @@ def repeated_sequences(contents: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", figures_only: bool = False) -> DataFrame:
     """Remove every word covered by a window of ``length`` words that also starts
     anywhere else in the table, in the same text or another.
 
-    One row per document: id, ``n_words``, ``n_removed``, ``removed`` (runs of
-    removed words as ``start`` and ``stop``), ``kept`` (the remaining words joined by
-    one space) and ``kept_sha256``.  Words are runs without ASCII white space, taken
+    One row per document: id, ``n_words``, ``n_removed``, ``kept_sha256`` and, unless
+    ``figures_only``, ``removed`` (runs of removed words as ``start`` and ``stop``) and
+    ``kept`` (the remaining words joined by one space, whose digest ``kept_sha256`` is).  Words are runs without ASCII white space, taken
     unchanged.  Windows are judged on the input and never cross texts.  A null text
     has no words.  A repeated row is one more occurrence of its text.
     """
@@ -77,8 +77,8 @@ def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, spans in zip(part.column("text").to_pylist(), part.column("spans"), strict=True):
-            words = (text or "").encode().split()
+        for text, spans in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("spans"), strict=True):
+            words = (text or b"").split()
             n, low, high = len(words), [], []
             if spans.is_valid:
                 flat = spans.values
@@ -86,15 +86,16 @@ def remove_repeated_words(documents: DataFrame, length: int = 50, id_column: str
                 low, high = (x.tolist() for x in spans_of(gone))
                 words = [w for w, out in zip(words, gone.tolist(), strict=True) if not out]
             kept = b" ".join(words)
-            rows.append((n, n - len(words), [{"start": a, "stop": b} for a, b in zip(low, high, strict=True)],
-                         kept.decode(), hashlib.sha256(kept).hexdigest()))
-        columns = list(zip(*rows))
+            row = (n, n - len(words), hashlib.sha256(kept).hexdigest())
+            rows.append(row if figures_only else (
+                *row, [{"start": a, "stop": b} for a, b in zip(low, high, strict=True)], kept.decode()))
         place = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.record_batch([part.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                pa.array(columns[2], place), pa.array(columns[3]), pa.array(columns[4])],
-                               ["id", "n_words", "n_removed", "removed", "kept", "kept_sha256"])
+        kinds = [pa.int64(), pa.int64(), pa.string(), place, pa.string()]
+        names = ["n_words", "n_removed", "kept_sha256", "removed", "kept"]
+        return pa.record_batch({"id": part.column("id"), **{
+            name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows), kinds)}})
 
-    id_type = texts.schema["id"].dataType.simpleString()
-    return map_slices(texts.join(starts, KEY, "left"), cut,
-                      f"id {id_type}, n_words long, n_removed long, removed array<struct<start:int,stop:int>>, "
-                      "kept string, kept_sha256 string").withColumnRenamed("id", id_column)
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_words long, n_removed long, kept_sha256 string"
+    if not figures_only:
+        schema += ", removed array<struct<start:int,stop:int>>, kept string"
+    return map_slices(texts.join(starts, KEY, "left"), cut, schema).withColumnRenamed("id", id_column)

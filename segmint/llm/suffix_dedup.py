@@ -21,10 +21,10 @@ from segmint.llm.batches import map_slices, raw_bytes
 from segmint.llm.repeated_runs import KEY, Windows, covered, keyed_texts, repeated_window_starts, spans_of
 
 
-def suffix_ranks(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+def suffix_ranks(text: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     """Rank of the suffix at each position.  ``ends`` is the place of the stop
-    mark (symbol 0) that closes each position's string; equal suffixes are
-    ordered by position."""
+    mark (symbol 0) that closes each position's string; suffixes that agree in
+    their first ``length`` symbols may be ordered by position."""
     n = len(text)
     place = np.arange(n)
     key = np.zeros(n, np.int64)
@@ -35,7 +35,7 @@ def suffix_ranks(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
     opens = np.append(True, key[order][1:] != key[order][:-1])
     rank = np.empty(n, np.int64)
     rank[order] = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-    while True:
+    while width < length:
         shared = np.bincount(rank, minlength=n)[rank] > 1
         open_places = np.flatnonzero(shared)
         going = open_places[open_places + width <= ends[open_places]]
@@ -64,7 +64,7 @@ def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
     n = int(stops[-1]) + 1
     text = np.frombuffer(b"\0".join(strings) + b"\0", np.uint8).astype(np.int64) + 1
     text[stops] = 0
-    rank = suffix_ranks(text, np.repeat(stops, sizes + 1))
+    rank = suffix_ranks(text, np.repeat(stops, sizes + 1), length)
 
     # Row of the suffix one byte longer; none where a string begins.
     longer = np.full(n, -1, np.int64)
@@ -114,14 +114,14 @@ def _covered_bytes(spans: pa.ListScalar, length: int, size: int) -> np.ndarray:
 
 
 def remove_repeated_bytes(documents: DataFrame, length: int = 200, id_column: str = "doc_id",
-                          text_column: str = "text") -> DataFrame:
+                          text_column: str = "text", figures_only: bool = False) -> DataFrame:
     """Remove every byte covered by a string of ``length`` bytes that also starts
     anywhere else in the table, in the same text or another.
 
     One row per document: id, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs), ``removed`` (their ``start`` and ``stop`` bytes), ``kept`` (the
-    remaining bytes) and ``kept_sha256``.  Strings are judged on the input and never
-    cross texts.  A null text is empty.  A repeated row is one more occurrence of
+    removed runs), ``kept_sha256`` and, unless ``figures_only``, ``removed`` (the runs'
+    ``start`` and ``stop`` bytes) and ``kept`` (the remaining bytes, whose digest
+    ``kept_sha256`` is).  Strings are judged on the input and never cross texts.  A null text is empty.  A repeated row is one more occurrence of
     its text.
     """
     kind = Windows(length, max(1, length // 3), _byte_symbols, raw_bytes)
@@ -130,29 +130,26 @@ def remove_repeated_bytes(documents: DataFrame, length: int = 200, id_column: st
 
     def cut(part: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text, spans in zip(part.column("text").to_pylist(), part.column("spans"), strict=True):
-            data = (text or "").encode()
-            if not spans.is_valid:
-                rows.append((len(data), 0, 0, [], data, hashlib.sha256(data).hexdigest()))
-                continue
-            gone = _covered_bytes(spans, length, len(data))
-            low, high = spans_of(gone)
-            kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
-            rows.append((len(data), int(gone.sum()), len(low),
-                         [{"start": a, "stop": b} for a, b in zip(low.tolist(), high.tolist(), strict=True)],
-                         kept, hashlib.sha256(kept).hexdigest()))
-        columns = list(zip(*rows))
+        for data, spans in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("spans"), strict=True):
+            kept = data = data or b""
+            low = high = np.zeros(0, np.int64)
+            if spans.is_valid:
+                gone = _covered_bytes(spans, length, len(data))
+                low, high = spans_of(gone)
+                kept = np.frombuffer(data, np.uint8)[~gone].tobytes()
+            row = (len(data), len(data) - len(kept), len(low), hashlib.sha256(kept).hexdigest())
+            rows.append(row if figures_only else (
+                *row, [{"start": a, "stop": b} for a, b in zip(low.tolist(), high.tolist(), strict=True)], kept))
         place = pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))
-        return pa.record_batch([part.column("id"), pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.int64()),
-                                pa.array(columns[2], pa.int64()), pa.array(columns[3], place),
-                                pa.array(columns[4], pa.binary()), pa.array(columns[5])],
-                               ["id", "n_bytes", "n_removed", "n_spans", "removed", "kept", "kept_sha256"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    return map_slices(texts.join(starts, KEY, "left"), cut,
-                      f"id {id_type}, n_bytes long, n_removed long, n_spans long, "
-                      "removed array<struct<start:int,stop:int>>, kept binary, kept_sha256 string"
-                      ).withColumnRenamed("id", id_column)
+        kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), place, pa.binary()]
+        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "removed", "kept"]
+        return pa.record_batch({"id": part.column("id"), **{
+            name: pa.array(column, kind) for name, column, kind in zip(names, zip(*rows), kinds)}})
+
+    schema = f"id {texts.schema['id'].dataType.simpleString()}, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    if not figures_only:
+        schema += ", removed array<struct<start:int,stop:int>>, kept binary"
+    return map_slices(texts.join(starts, KEY, "left"), cut, schema).withColumnRenamed("id", id_column)
 
 
 def cut_repeated_text(documents: DataFrame, length: int = 200, id_column: str = "doc_id",

@@ -87,7 +87,13 @@ def removed(parts: dict[int, list | bytes], length: int, join) -> dict:
 def test_repeats_equal_brute_force(documents, monkeypatch, most_kinds):
     monkeypatch.setattr(repeated_runs, "MOST_KINDS", most_kinds)
     data = {n: (t or "").encode() for n, t in enumerate(texts())}
-    assert as_map(remove_repeated_bytes(documents, 50), "n_bytes", "n_removed", "kept_sha256") == removed(data, 50, bytes)
+    cut = remove_repeated_bytes(documents, 50)
+    assert as_map(cut, "n_bytes", "n_removed", "kept_sha256") == removed(data, 50, bytes)
+    for i, (kept, digest, runs, n_spans) in as_map(cut, "kept", "kept_sha256", "removed", "n_spans").items():
+        assert hashlib.sha256(kept).hexdigest() == digest and len(runs) == n_spans
+        assert len(data[i]) - len(kept) == sum(run.stop - run.start for run in runs)
+    figures = remove_repeated_bytes(documents, 50, figures_only=True)
+    assert sorted(figures.collect()) == sorted(cut.select(figures.columns).collect())
     words = {n: d.split() for n, d in data.items()}
     assert as_map(remove_repeated_words(documents, 9), "n_words", "n_removed", "kept_sha256") == removed(words, 9, b" ".join)
 
