@@ -22,38 +22,50 @@ from segmint.llm.repeated_runs import KEY, Windows, covered, keyed_texts, repeat
 
 
 def suffix_ranks(text: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
-    """Rank of the suffix at each position.  ``ends`` is the place of the stop
-    mark (symbol 0) that closes each position's string; suffixes that agree in
-    their first ``length`` symbols may be ordered by position."""
+    """Rank of the suffix at each position, by its first ``length`` symbols at least.
+
+    ``ends`` is the place of the stop mark (symbol 0) that closes each position's
+    string.  Suffixes that agree up to their stop marks may come in any order.
+    """
     n = len(text)
+    bits = n.bit_length()
     place = np.arange(n)
+    # As many symbols as fit are sorted in one number, with the position behind them.
+    number = np.cumsum(np.bincount(text) > 0) - 1
+    size = max(int(number[-1]).bit_length(), 1)
+    width = min((63 - bits) // size, length)
+    coded = np.append(number[text], np.zeros(width, np.int64))
     key = np.zeros(n, np.int64)
-    width = 7
     for step in range(width):
-        key = key << 9 | text[np.minimum(place + step, ends)]
-    order = np.argsort(key)
-    opens = np.append(True, key[order][1:] != key[order][:-1])
-    rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(opens, np.arange(n), 0))
-    while width < length:
-        shared = np.bincount(rank, minlength=n)[rank] > 1
-        open_places = np.flatnonzero(shared)
-        going = open_places[open_places + width <= ends[open_places]]
-        if not len(going):
-            break
-        # suffixes that ended are equal to others only up to their stop mark
-        after = np.where(open_places + width <= ends[open_places],
-                         rank[np.minimum(open_places + width, n - 1)] + 1, 0)
-        key = rank[open_places] << 32 | after
-        order = np.argsort(key)
-        key, moved = key[order], open_places[order]
-        at = np.arange(len(key))
-        new = np.maximum.accumulate(np.where(np.append(True, key[1:] != key[:-1]), at, 0))
-        old = np.maximum.accumulate(np.where(np.append(True, key[1:] >> 32 != key[:-1] >> 32), at, 0))
-        rank[moved] += new - old
+        key = key << size | coded[step:step + n]
+    key = np.sort(key << bits | place)
+    moved, key = key & (1 << bits) - 1, key >> bits
+    row, base = place.copy(), np.zeros(n, np.int64)
+    rank, group = np.empty(n, np.int64), np.empty(n, np.int64)
+    while True:
+        # ``group`` is the first row of those that agree so far, ``row`` a suffix's own one
+        opens = np.append(True, key[1:] != key[:-1])
+        group[moved] = base + np.maximum.accumulate(np.where(opens, place[:len(key)], 0))
+        rank[moved] = row
+        if width >= length:
+            return rank
+        tied = ~(opens & np.append(opens[1:], True))
+        moved, row = moved[tied], row[tied]
+        going = moved + width <= ends[moved]
+        moved, row = moved[going], row[going]
+        if not len(moved):
+            return rank
+        old = group[moved]
+        key = old << bits | group[moved + width]
+        if 3 * bits <= 63:
+            key = np.sort(key << bits | moved)
+            moved, key = key & (1 << bits) - 1, key >> bits
+        else:
+            order = np.argsort(key)
+            moved, key = moved[order], key[order]
+        # ``moved`` came ordered by group, so the rows of a group are still its own
+        base = row - place[:len(row)]
         width *= 2
-    rank[np.argsort(rank << 32 | place)] = place.copy()
-    return rank
 
 
 def repeated_suffixes(strings: list[bytes], length: int) -> list[np.ndarray]:
