@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 from segmint.config import AUTO_K_RANGE, DEFAULT_ROLES, MANUAL_K_RANGE
 from segmint.functions.elbow import clean_curves, find_elbows
 from segmint.operators import approx as approx_ops
-from segmint.operators import assortment, cleaning, lifetime, metrics
+from segmint.operators import assortment, campaigns, cleaning, lifetime, metrics, netting
 from segmint.operators.features import SCALED, feature_ranges as ranges_of
 from segmint.operators.features import minmax_scale as scale, range_values, round_features as rnd
 from segmint.operators.kmeans import KMeansEngine, assign_by_group, assign_clusters
@@ -749,3 +749,15 @@ def customer_value_forecast(spark, data_dir, horizon: float = 13):
         lifetime.purchase_history(partials), "customer_id"))
     parameters = lifetime.fit_purchases(customers) or dict.fromkeys(lifetime.PARAMETERS, 1.0)
     return lifetime.forecast_purchases(customers, parameters, horizon)
+
+
+def campaign_groups(spark, data_dir, share: float = 0.1, seed: int = 0):
+    """Customers of each segment, with a random share held back from the next campaign."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"share must be from 0 to 1, got {share!r}")
+    return campaigns.hold_back(rfm_segments(spark, data_dir), share, seed)
+
+
+def net_sales(spark, data_dir):
+    """Purchases net of the units that customers cancelled later."""
+    return netting.net_sales(lines(spark, data_dir))
