@@ -26,7 +26,9 @@ from segmint.llm.batches import map_slices
 
 TRAINING_TEXTS = 6000
 TRAINING_CHARS = 20_000
-MAX_FEATURES = 5000
+MOST_FEATURES = 5000
+WINDOWS = 10
+PURITY = 0.8
 #: Share of the kept features that may owe their place to chance.
 CHANCE_SHARE = 0.1
 STEMS = (4, 5, 6)
@@ -91,9 +93,17 @@ def _ascend(gradient, start: np.ndarray, rounds: int, rate: float) -> np.ndarray
     return at
 
 
-def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
+def fit(texts: list[str], labels: list[int], most_features: int = MOST_FEATURES,
+        windows: int = WINDOWS, purity: float = PURITY) -> ToxicityModel:
     """Train on labelled texts.  Without examples of both labels every text gets
-    the share of toxic ones as its score."""
+    the share of toxic ones as its score.
+
+    A feature is a sign of toxic words when over ``purity`` of the texts that hold it
+    are toxic; with less, subjects that toxic texts prefer pass for toxic words.  The
+    chain learns the weights of at most ``most_features`` of them, those in the most
+    toxic texts, from at most ``windows`` places of each text, drawn evenly from its
+    beginning to its end, so that a few very long texts do not decide what is toxic.
+    """
     words = [list(map(sys.intern, WORD.findall((text or "").lower()))) for text in texts]
     toxic = np.array(labels, bool)
     share = float(np.clip(toxic.mean() if len(toxic) else 0.0, 1e-3, 1 - 1e-3))
@@ -113,13 +123,13 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     surprises = {}
     for feature, (good, bad) in seen.items():
         part = bad / (good + bad)
-        if part > 0.8:
+        if part > purity:
             surprises[feature] = bad * np.log(part / share) + (
                 good * np.log((1 - part) / (1 - share)) if good else 0.0)
     ranked = np.sort(list(surprises.values()))[::-1]
     passing = ranked[len(seen) * np.exp(-ranked) <= CHANCE_SHARE * np.arange(1, len(ranked) + 1)]
     chosen = [f for f, surprise in surprises.items() if len(passing) and surprise >= passing[-1]]
-    chosen = sorted(chosen, key=lambda f: (-seen[f][1], f))[:MAX_FEATURES]
+    chosen = sorted(chosen, key=lambda f: (-seen[f][1], f))[:most_features]
     if not chosen:
         return blank
     number = {f: n for n, f in enumerate(chosen)}
@@ -130,7 +140,9 @@ def fit(texts: list[str], labels: list[int]) -> ToxicityModel:
     found, truth = [], []
     for row, label in zip(words, toxic.tolist(), strict=True):
         held = [[number[f] for f in features_of(word) if f in number] for word in row]
-        centres = [n for n, h in enumerate(held) if h][:50] or ([len(row) // 2] if row else [])
+        centres = [n for n, h in enumerate(held) if h] or ([len(row) // 2] if row else [])
+        if len(centres) > windows:
+            centres = [centres[n * len(centres) // windows] for n in range(windows)]
         for centre in centres:
             ids = np.full((width, slots), len(chosen))
             tags = np.zeros(width, int)

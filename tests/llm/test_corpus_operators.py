@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import random
 import re
 
@@ -27,7 +28,7 @@ from segmint.llm.piece_transducer import decode_tokens, encode_texts
 from segmint.llm.substring_dedup import remove_repeated_words, repeated_sequences
 from segmint.llm.suffix_dedup import cut_repeated_text, remove_repeated_bytes, repeated_suffixes
 from segmint.llm.token_counts import count_tokens
-from segmint.llm.toxicity import fit, score_toxicity
+from segmint.llm.toxicity import ToxicityModel, fit, score_toxicity
 from segmint.llm.warc import mark_revisits, normalise_archives, read_pages, write_archives
 
 SCHEMA = "doc_id long, text string, key_a string, id string"
@@ -227,6 +228,24 @@ def test_similar_sets_meet_in_their_first_shingles(size):
     assert all(keys[a] & keys[b] for a, b in linked)
 
 
+def test_marginals_equal_a_sum_over_all_labellings():
+    rng = np.random.default_rng(4)
+    for size in (1, 2, 5, 9):
+        model = ToxicityModel({}, float(rng.normal()), rng.normal(size=(2, 2)))
+        places = np.flatnonzero(rng.random(size) < 0.6)
+        evidence = np.zeros(size)
+        evidence[places] = rng.normal(size=len(places)) * 3
+        total, toxic = 0.0, np.zeros(size)
+        for labels in itertools.product((0, 1), repeat=size):
+            # a text may begin in either state, so its first word has a transition of its own
+            weight = sum(np.exp(model.transitions[first, labels[0]]) for first in (0, 1)) * np.exp(sum(
+                label * (model.bias + x) for label, x in zip(labels, evidence)) + sum(
+                model.transitions[pair] for pair in itertools.pairwise(labels)))
+            total += weight
+            toxic += weight * np.array(labels)
+        assert np.allclose(model.marginals(places, evidence[places], size), (toxic / total)[places])
+
+
 def test_benchmark_overlap_equals_brute_force(spark, documents):
     rows = [(n, (t or "")[n:n + 90]) for n, t in enumerate(texts()[:12])] + [(90, None), (91, "..."), (92, "Two"), (None, "ONE")]
     split = re.compile("[^\x00-\x2f\x3a-\x60\x7b-\x7f]+")
