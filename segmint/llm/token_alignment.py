@@ -74,13 +74,13 @@ def text_parts(text: str) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-class _Windows(dict[tuple[int, ...], int]):
-    """Numbers of windows by their ids; a window that is new is aligned first."""
+class _Windows(dict[bytes, int]):
+    """Numbers of windows by their ids, packed as 32-bit numbers; a new window is aligned first."""
 
-    def __init__(self, align: Callable[[tuple[int, ...]], int]) -> None:
+    def __init__(self, align: Callable[[bytes], int]) -> None:
         self.align = align
 
-    def __missing__(self, window: tuple[int, ...]) -> int:
+    def __missing__(self, window: bytes) -> int:
         self[window] = number = self.align(window)
         return number
 
@@ -128,8 +128,9 @@ class Aligner:
             found[1].append(np.array(pieces, np.int64))
         return [np.concatenate(ids) for ids in found]
 
-    def _align(self, window: tuple[int, ...]) -> int:
+    def _align(self, packed: bytes) -> int:
         """Groups and links of a new window: ids of A, then those of B, moved on by the size of A."""
+        window = memoryview(packed).cast("i").tolist()
         sizes, digits, pairs, link = self.lengths, self.digits, self.pairs, self.links.append
         cut = 1
         while window[cut] < self.moved:
@@ -216,11 +217,11 @@ class Aligner:
         spaced = self.spaced_a[np.append(a, a[:1])[stop_a]] & self.spaced_b[np.append(b, b[:1])[stop_b]]
         stop_a, stop_b = stop_a[spaced], stop_b[spaced].astype(np.int64)
         # Each window's ids of A and then those of B.
-        mixed = np.empty(len(a) + len(b), np.int64)
+        mixed = np.empty(len(a) + len(b), np.int32)
         mixed[np.arange(len(a)) + np.repeat(np.append(0, stop_b[:-1]), np.diff(stop_a, prepend=0))] = a
         mixed[np.arange(len(b)) + np.repeat(stop_a, np.diff(stop_b, prepend=0))] = b + self.moved
-        stops = (stop_a + stop_b).tolist()
-        windows = map(tuple(mixed.tolist()).__getitem__, map(slice, [0, *stops], stops))
+        stops = (4 * (stop_a + stop_b)).tolist()
+        windows = map(mixed.tobytes().__getitem__, map(slice, [0, *stops], stops))
         return np.fromiter(map(self.known.__getitem__, windows), np.int64, len(stops)), stop_a
 
 
