@@ -3,7 +3,8 @@
 Vectors are packed into blocks.  Every query block meets every block of the table
 in one tile, where a product of 8-bit matrices gives all distances with a bound on
 their error.  Only pairs that can still be among the nearest by these bounds are
-computed again in double precision, and the tiles' short lists are merged by heaps.
+computed again in double precision.  A task carries each query's short list from tile
+to tile, and the tasks' lists are merged by heaps.
 """
 
 from __future__ import annotations
@@ -20,6 +21,8 @@ from pyspark.sql import Column, DataFrame, functions as F
 from segmint.session import ship_package
 
 BLOCK = 2048
+#: Queries compared at once with a block.
+QUERIES = 256
 #: Products of 8-bit values summed over so many dimensions stay exact in 32-bit floats.
 EXACT_DIMENSIONS = 1024
 _PACKED = "width int, ids binary, vectors binary"
@@ -56,9 +59,14 @@ def _quantised(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return whole.astype(np.float32), scale, np.linalg.norm(x - whole * scale[:, None], axis=1)
 
 
+#: Row numbers of the queries, neighbour ids and distances, in this order of each other.
+Near = tuple[np.ndarray, np.ndarray, np.ndarray]
+NONE_YET: Near = (np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))
+
+
 def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, table: np.ndarray, table_ids: np.ndarray,
-                    count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row numbers of the queries, neighbour ids and distances of each query's nearest rows in a tile."""
+                    count: int, known: Near = NONE_YET) -> Near:
+    """Each query's nearest rows among those of a tile and the ``known`` ones of earlier tiles."""
     q, q_scale, q_error = _quantised(queries)
     t, t_scale, t_error = _quantised(table)
     product = np.zeros((len(q), len(t)))
@@ -73,16 +81,20 @@ def nearest_in_tile(queries: np.ndarray, query_ids: np.ndarray, table: np.ndarra
     same = query_ids[:, None] == table_ids
     highest = np.where(same, np.inf, squared + bound)
     limit = np.partition(highest, min(count, len(t)) - 1, axis=1)[:, min(count, len(t)) - 1]
+    sizes = np.bincount(known[0], minlength=len(q))
+    full = sizes == count  # nothing beyond the last of a full list is wanted
+    limit[full] = np.minimum(limit[full], known[2][np.cumsum(sizes)[full] - 1] ** 2)
     row, column = np.nonzero((squared - bound <= limit[:, None]) & ~same)
     distance = np.empty(len(row))
     for at in range(0, len(row), 1 << 16):
         part = slice(at, at + (1 << 16))
         distance[part] = np.sqrt(((queries[row[part]] - table[column[part]]) ** 2).sum(1))
-    order = np.lexsort((table_ids[column], distance, row))
-    row, column, distance = row[order], column[order], distance[order]
+    row, ids, distance = (np.concatenate(x) for x in zip(known, (row, table_ids[column], distance), strict=True))
+    order = np.lexsort((ids, distance, row))
+    row, ids, distance = row[order], ids[order], distance[order]
     starts = np.searchsorted(row, np.arange(len(q)))
     first = np.arange(len(row)) - starts[row] < count
-    return row[first], table_ids[column[first]], distance[first]
+    return row[first], ids[first], distance[first]
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id_column: str = "vec_id",
@@ -116,23 +128,32 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = 10, id
         F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[bytes, tuple[np.ndarray, np.ndarray, list[Near]]] = {}
         for batch in batches:
             for row in range(batch.num_rows):
                 width, q_ids, q, t_ids, t = (batch.column(name)[row].as_py() for name in (
                     "width", "query_ids", "queries", "table_ids", "table"))
+                block = hashlib.blake2b(q_ids + q, digest_size=16).digest()
                 q, t = (np.frombuffer(x).reshape(-1, width) for x in (q, t))
                 q_ids, t_ids = np.frombuffer(q_ids, np.int64), np.frombuffer(t_ids, np.int64)
-                prints = np.array([int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True) for x in q])
-                for at in range(0, len(q), 256):
-                    row, ids, distance = nearest_in_tile(q[at:at + 256], q_ids[at:at + 256], t, t_ids, count)
-                    yield pa.record_batch([q_ids[at + row], prints[at + row], ids, distance],
-                                          ["query_id", "print", "vec_id", "score"])
+                if block not in held:
+                    prints = np.array([int.from_bytes(hashlib.blake2b(x, digest_size=8).digest(), "little", signed=True) for x in q])
+                    held[block] = q_ids.copy(), prints, [NONE_YET] * -(-len(q) // QUERIES)
+                near = held[block][2]
+                for n in range(len(near)):
+                    part = slice(n * QUERIES, (n + 1) * QUERIES)
+                    near[n] = nearest_in_tile(q[part], q_ids[part], t, t_ids, count, near[n])
+        for q_ids, prints, near in held.values():
+            for n, (row, ids, distance) in enumerate(near):
+                row = row + n * QUERIES
+                yield pa.record_batch([q_ids[row], prints[row], ids, distance], ["query_id", "print", "vec_id", "score"])
 
     def merge(key: tuple[int, int], rows: pd.DataFrame) -> pd.DataFrame:
         best = heapq.nsmallest(count, zip(rows["score"], rows["vec_id"], strict=True))
         return pd.DataFrame({"query_id": key[0], "rank": range(1, len(best) + 1),
                              "vec_id": [i for _, i in best], "score": [d for d, _ in best]})
 
-    tiles = table.join(asked, ["width", "lane"]).select("width", "query_ids", "queries", "table_ids", "table")
+    # Every lane has its copy of the queries, so they would be far too large to broadcast.
+    tiles = table.join(asked.hint("merge"), ["width", "lane"]).select("width", "query_ids", "queries", "table_ids", "table")
     return tiles.mapInArrow(search, "query_id long, print long, vec_id long, score double").groupBy("query_id", "print").applyInPandas(
         merge, "query_id long, rank int, vec_id long, score double")

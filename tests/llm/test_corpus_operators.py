@@ -336,6 +336,23 @@ def test_neighbours_equal_brute_force(spark):
                      for q in (0, 100, 200, 300)}
 
 
+def test_neighbour_queries_are_not_broadcast(spark, capsys):
+    """Many small blocks, so that tasks carry their lists over several tiles."""
+    rng = np.random.default_rng(6)
+    data = rng.integers(-3, 4, (400, 5)) + 0.5
+    table = spark.createDataFrame([(n, v.tolist()) for n, v in enumerate(data)], "vec_id long, embedding array<double>").repartition(12)
+    found = nearest_neighbours(table, F.col("vec_id") % 10 == 0, count=6)
+    got = {(row.query_id, row.rank): (row.score, row.vec_id) for row in found.collect()}
+    want = {}
+    for n in range(0, 400, 10):
+        distances = np.sqrt(((data - data[n]) ** 2).sum(1))
+        best = sorted((d, i) for i, d in enumerate(distances.tolist()) if i != n)[:6]
+        want |= {(n, rank): x for rank, x in enumerate(best, 1)}
+    assert got == want
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_repeated_queries_keep_all_their_neighbours(spark):
     rng = np.random.default_rng(6)
     vectors = [(n, rng.normal(size=5).tolist()) for n in range(1, 60)]
