@@ -5,8 +5,8 @@ by anchor and sorted by (anchor, descending score, id), so an anchor's pairs pas
 after the other: a positive opens a window of scores below its own, and the negatives that
 follow are written for each window they fall into.  No anchor's pairs are ever held together.
 
-A tile passes on only pairs that can still be among an anchor's first: a first round finds
-the positives, whose windows then tell each tile which of its negatives can be wanted.
+A task passes on only pairs that can still be among an anchor's first: a first round finds
+the positives, whose windows then tell each task which of its negatives can be wanted.
 """
 
 from __future__ import annotations
@@ -57,6 +57,18 @@ def best_places(scores: np.ndarray, ids: np.ndarray, wanted: np.ndarray, count:
     return np.stack([row[first], column[first]])
 
 
+def first_in_windows(pairs: np.ndarray, windows: np.ndarray, count: int) -> np.ndarray:
+    """Of ``pairs`` (row, score, id) those among their row's first ``count`` in any of its windows."""
+    pairs = pairs[:, np.lexsort((pairs[2], -pairs[1], pairs[0]))]
+    row, score, _ = pairs
+    kept = np.zeros(len(row), bool)
+    for n in range(windows.shape[1]):
+        inside = np.flatnonzero((score >= windows[row, n, 0]) & (score <= windows[row, n, 1]))
+        own = row[inside]
+        kept[inside[np.arange(len(own)) - np.searchsorted(own, own) < count]] = True
+    return pairs[:, kept]
+
+
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of up to BLOCK rows whose vectors, the last column, have one width, as raw arrays."""
     for batch in batches:
@@ -105,34 +117,45 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
         F.xxhash64("id", "label", "vector").alias("print"), "id", "label", "vector").distinct())
 
     def pairs(asked: DataFrame, negative: bool) -> DataFrame:
-        """Pairs that each tile can't rule out: positives, or negatives of the ``windows``."""
+        """Pairs that each task can't rule out: positives, or negatives of the ``windows``."""
+        count = negatives if negative else positives
+
         def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held: dict[bytes, tuple[np.ndarray, np.ndarray, list[np.ndarray], list[np.ndarray]]] = {}
             for batch in batches:
                 for width, asked, block in zip(*(batch.column(x).to_pylist() for x in ("width", "asked", "block")), strict=True):
                     ids, labels = (np.frombuffer(block[x], np.int64) for x in ("id", "label"))
                     names, prints, own_labels = (np.frombuffer(asked[x], np.int64) for x in ("id", "print", "label"))
                     other, own = (np.frombuffer(x["vectors"]).reshape(-1 if width else len(y), width)
                                   for x, y in ((block, ids), (asked, names)))
-                    found = np.frombuffer(asked["scores"], np.int64).reshape(len(own), -1)
-                    for at in range(0, len(own), ANCHORS):
-                        part = slice(at, at + ANCHORS)
+                    key = asked["id"] + asked["print"]
+                    if key not in held:
+                        found = np.frombuffer(asked["scores"], np.int64).reshape(len(own), -1).tolist()
+                        limits = np.array([[window_of(x, low, high) for x in row] if negative else [(-_HIGHEST, _HIGHEST)]
+                                           for row in found], np.int64)
+                        slices = range(0, len(own), ANCHORS)
+                        held[key] = names, prints, [limits[at:at + ANCHORS] for at in slices], [np.zeros((3, 0), np.int64) for _ in slices]
+                    _, _, windows, best = held[key]
+                    for n in range(len(best)):
+                        part = slice(n * ANCHORS, (n + 1) * ANCHORS)
                         scores = inner_products(own[part], other)
-                        alike = own_labels[part, None] == labels
-                        if negative:
-                            limits = np.array([[window_of(x, low, high) for x in row] for row in found[part].tolist()], np.int64)
-                            places = np.concatenate([best_places(scores, ids, ~alike & (names[part, None] != ids) & (
-                                scores >= limits[:, n, :1]) & (scores <= limits[:, n, 1:]), negatives) for n in range(positives)], axis=1)
-                            row, column = np.unique(places, axis=1)
-                        else:
-                            row, column = best_places(scores, ids, alike & (names[part, None] != ids), positives)
-                        yield pa.record_batch([names[part][row], prints[part][row], scores[row, column], np.full(len(row), negative),
-                                               ids[column]], ["anchor", "print", "score", "negative", "id"])
+                        wanted = ((own_labels[part, None] == labels) != negative) & (names[part, None] != ids)
+                        places = np.concatenate([best_places(scores, ids, wanted & (scores >= windows[n][:, w, :1]) & (
+                            scores <= windows[n][:, w, 1:]), count) for w in range(windows[n].shape[1])], axis=1)
+                        row, column = np.unique(places, axis=1)
+                        best[n] = first_in_windows(np.concatenate([best[n], [row, scores[row, column], ids[column]]], axis=1), windows[n], count)
+            for names, prints, _, best in held.values():
+                for n, (row, scores, ids) in enumerate(best):
+                    row = row + n * ANCHORS
+                    yield pa.record_batch([names[row], prints[row], scores, np.full(len(row), negative), ids],
+                                          ["anchor", "print", "score", "negative", "id"])
 
         packed = asked.select("id", "print", "label", "scores", "vector").repartition(1 + lanes // 50).mapInArrow(
             _pack, "width int, id binary, print binary, label binary, scores binary, vectors binary").select(
             "width", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))).alias("lane"),
             F.struct("id", "print", "label", "scores", "vectors").alias("asked"))
-        return table.join(packed, ["width", "lane"]).select("width", "asked", "block").mapInArrow(score, _PAIR)
+        # Every lane has its copy of the anchors, so they would be far too large to broadcast.
+        return table.join(packed.hint("merge"), ["width", "lane"]).select("width", "asked", "block").mapInArrow(score, _PAIR)
 
     # Rows of one anchor that no tile could rule out: a few for each tile.
     place = F.row_number().over(Window.partitionBy("anchor", "print").orderBy(F.desc("score"), "id"))
@@ -141,7 +164,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     # A missing positive counts as -1, whose window is empty.
     found = first.groupBy(F.col("anchor").alias("id"), "print").agg(F.slice(F.concat(
         F.collect_list("score"), F.array_repeat(F.lit(-1).cast("long"), positives)), 1, positives).alias("scores"))
-    wanted = pairs(anchors.join(found, ["id", "print"]), negative=True)
+    wanted = pairs(anchors.join(found.hint("merge"), ["id", "print"]), negative=True)
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         anchor, windows = None, []

@@ -42,5 +42,16 @@ def test_negatives_equal_sorting_all_pairs(spark, monkeypatch, block, positives,
     assert sorted(map(tuple, got.collect())) == mined(rows, positives, negatives)
 
 
+def test_anchors_are_not_broadcast(spark, capsys):
+    """Many small blocks, so that tasks carry their lists over several tiles."""
+    rng = random.Random(4)
+    rows = [(n, n % 3, [rng.choice([0.5, 1.0, 2.0]) for _ in range(4)]) for n in range(200)]
+    table = spark.createDataFrame([(*row, "x", 1) for row in rows], SCHEMA).repartition(12)
+    got = mine_hard_negatives(table, F.col("vec_id") % 10 == 0, 2, 3)
+    assert sorted(map(tuple, got.collect())) == mined(rows, 2, 3)
+    got.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_no_vectors(spark):
     assert mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).collect() == []
