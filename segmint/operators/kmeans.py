@@ -48,6 +48,7 @@ from pyspark.sql import functions as F
 
 COORD_SCALE = 2 ** 48      # grid of coordinate sums, relative to the group's largest value
 COST_SCALE = 2 ** 40       # grid of squared distances, likewise
+SLICE_ROWS = 1024          # points evaluated at once, so that a slice stays in the processor's cache
 _LO24 = (1 << 24) - 1
 _LO21 = (1 << 21) - 1
 _MASK64 = (1 << 64) - 1
@@ -121,89 +122,98 @@ def _sqdist(X: np.ndarray, C: np.ndarray) -> np.ndarray:
     return out
 
 
+def _nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Label and squared distance (models x n) of each point's nearest centre,
+    ties to the lower label; ``C`` is models x k x d.  One centre of every model
+    is compared at a time, with the same doubles as :func:`_sqdist`."""
+    columns = np.ascontiguousarray(X.T)
+    label = least = None
+    for c in range(C.shape[1]):
+        dist = None
+        for j, x in enumerate(columns):
+            diff = x - C[:, c, j, None]
+            diff *= diff
+            dist = diff if dist is None else np.add(dist, diff, out=dist)
+        if least is None:
+            label, least = np.zeros(dist.shape, np.int32), dist
+        else:
+            np.copyto(label, c, where=dist < least)
+            np.minimum(least, dist, out=least)
+    return label, least
+
+
+class _PartialSums:
+    """Exact sums over a partition's points for models of one group with the same k."""
+
+    def __init__(self, ids: list[int], centers: list[np.ndarray], exponent: int):
+        self.ids, self.C, self.exponent = ids, np.stack(centers), exponent
+        R, k, d = self.C.shape
+        self.cnt = np.zeros(R * k, np.int64)
+        self.coords = np.zeros((2 * d, R * k), np.int64)     # high parts, then low parts
+        self.cost = np.zeros((2, R), np.int64)               # high and low part
+        self.far = [None] * R
+
+    def add(self, X: np.ndarray, pid: np.ndarray, parts: np.ndarray) -> None:
+        """Add a slice of points; ``parts`` holds their coordinates on the grid (2d x n)."""
+        R, k, _d = self.C.shape
+        label, least = _nearest(X, self.C)
+        flat = (label + np.arange(R)[:, None] * k).ravel()   # model-major bins
+        self.cnt += np.bincount(flat, minlength=R * k)
+        for total, part in zip(self.coords, parts):
+            total += np.bincount(flat, weights=np.tile(part, R), minlength=R * k).astype(np.int64)
+        dq = np.rint(np.ldexp(least, -2 * self.exponent) * COST_SCALE).astype(np.int64)
+        self.cost += (dq >> 21).sum(axis=1), (dq & _LO21).sum(axis=1)
+        for r, top in enumerate(dq.max(axis=1).tolist()):
+            if self.far[r] is None or top >= self.far[r][0]:
+                at = np.flatnonzero(dq[r] == top)
+                i = at[np.argmin(pid[at])]                   # smallest id at max
+                cand = (top, -int(pid[i]), X[i].tolist())
+                if self.far[r] is None or cand[:2] > self.far[r][:2]:
+                    self.far[r] = cand
+
+
 def _lloyd_batches(batches, spec, features, group_col, id_col, exponents):
     """Per-partition partial sums for every model in ``spec``.
 
     ``spec`` maps group -> list of (model_id, centers), ``exponents`` group ->
-    power of two that bounds its coordinates.  Models with the same k are evaluated together as one (points x models x k) array.  Yields one
-    row per (model, cluster) with counts and exact coordinate and cost sums,
-    plus a row with cluster -1 holding the model's farthest point (largest
-    distance, then smallest id).
+    power of two that bounds its coordinates.  Models with the same k are
+    evaluated together, a slice of points at a time, so memory depends on
+    neither the points nor the size of a batch.  Yields one row per (model,
+    cluster) with the count and exact coordinate sums, plus a row with cluster
+    -1 holding the model's exact cost and farthest point (largest distance,
+    then smallest id).
     """
     d = len(features)
-    acc: dict[int, dict] = {}
+    sums: dict[object, list[_PartialSums]] = {}
     for pdf in batches:
         groups = [(None, pdf)] if group_col is None else list(pdf.groupby(group_col, sort=False))
         for g, sub in groups:
             models = spec.get(g if group_col is not None else None)
             if not models or len(sub) == 0:
                 continue
+            exponent = exponents[g if group_col is not None else None]
+            if g not in sums:
+                by_k: dict[int, list] = {}
+                for model_id, C in models:
+                    by_k.setdefault(C.shape[0], []).append((model_id, C))
+                sums[g] = [_PartialSums(*map(list, zip(*group)), exponent) for group in by_k.values()]
             X = sub[list(features)].to_numpy(dtype=np.float64)
             pid = sub[id_col].to_numpy(dtype=np.int64)
-            n = len(pid)
-            exponent = exponents[g if group_col is not None else None]
-            Xq = np.rint(np.ldexp(X, -exponent) * COORD_SCALE).astype(np.int64)
-            xhi, xlo = Xq >> 24, Xq & _LO24
-            by_k: dict[int, list] = {}
-            for model_id, C in models:
-                by_k.setdefault(C.shape[0], []).append((model_id, C))
-            for k, group in by_k.items():
-                ids = [m for m, _C in group]
-                R = len(ids)
-                C = np.stack([c for _m, c in group])                  # R x k x d
-                d2 = None
-                for j in range(d):
-                    diff = X[:, j, None, None] - C[None, :, :, j]      # n x R x k
-                    sq = diff * diff
-                    d2 = sq if d2 is None else d2 + sq
-                lab = np.argmin(d2, axis=2)                            # n x R
-                dmin = np.take_along_axis(d2, lab[:, :, None], axis=2)[:, :, 0]
-                flat = (lab + np.arange(R)[None, :] * k).ravel()       # model-major bins
-                bins = R * k
-                cnt = np.bincount(flat, minlength=bins)
-                dq = np.rint(np.ldexp(dmin, -2 * exponent) * COST_SCALE).astype(np.int64)  # n x R
-                chi = np.bincount(flat, weights=(dq >> 21).ravel().astype(np.float64),
-                                  minlength=bins)
-                clo = np.bincount(flat, weights=(dq & _LO21).ravel().astype(np.float64),
-                                  minlength=bins)
-                shi = np.empty((bins, d))
-                slo = np.empty((bins, d))
-                for j in range(d):
-                    shi[:, j] = np.bincount(flat, weights=np.repeat(xhi[:, j], R).astype(
-                        np.float64), minlength=bins)
-                    slo[:, j] = np.bincount(flat, weights=np.repeat(xlo[:, j], R).astype(
-                        np.float64), minlength=bins)
-                top = dq.max(axis=0)                                   # R
-                masked = np.where(dq == top[None, :], pid[:, None], np.iinfo(np.int64).max)
-                far_i = np.argmin(masked, axis=0)                      # smallest id at max
-                for r, model_id in enumerate(ids):
-                    sl = slice(r * k, (r + 1) * k)
-                    a = acc.get(model_id)
-                    if a is None:
-                        a = acc[model_id] = {
-                            "cnt": np.zeros(k, np.int64),
-                            "shi": np.zeros((k, d), np.int64), "slo": np.zeros((k, d), np.int64),
-                            "chi": np.zeros(k, np.int64), "clo": np.zeros(k, np.int64),
-                            "far": None}
-                    a["cnt"] += cnt[sl]
-                    a["chi"] += np.rint(chi[sl]).astype(np.int64)
-                    a["clo"] += np.rint(clo[sl]).astype(np.int64)
-                    a["shi"] += np.rint(shi[sl]).astype(np.int64)
-                    a["slo"] += np.rint(slo[sl]).astype(np.int64)
-                    i = far_i[r]
-                    cand = (int(dq[i, r]), -int(pid[i]), X[i].tolist())
-                    if a["far"] is None or cand[:2] > a["far"][:2]:
-                        a["far"] = cand
+            Xq = np.rint(np.ldexp(X.T, -exponent) * COORD_SCALE).astype(np.int64)
+            parts = np.concatenate([Xq >> 24, Xq & _LO24]).astype(np.float64)
+            for at in range(0, len(pid), SLICE_ROWS):
+                part = slice(at, at + SLICE_ROWS)
+                for same_k in sums[g]:
+                    same_k.add(X[part], pid[part], parts[:, part])
     rows = []
-    for model_id, a in acc.items():
-        k = len(a["cnt"])
-        for c in range(k):
-            rows.append([model_id, c, int(a["cnt"][c]), int(a["chi"][c]), int(a["clo"][c]),
-                         0, 0]
-                        + [int(v) for v in a["shi"][c]] + [int(v) for v in a["slo"][c]]
-                        + [0.0] * d)
-        fd, fpid, fx = a["far"]
-        rows.append([model_id, -1, 0, 0, 0, fd, fpid] + [0] * (2 * d) + list(fx))
+    for same_k in (x for group in sums.values() for x in group):
+        k = same_k.C.shape[1]
+        for r, model_id in enumerate(same_k.ids):
+            for c in range(k):
+                rows.append([model_id, c, int(same_k.cnt[r * k + c]), 0, 0, 0, 0]
+                            + same_k.coords[:, r * k + c].tolist() + [0.0] * d)
+            fd, fpid, fx = same_k.far[r]
+            rows.append([model_id, -1, 0, *same_k.cost[:, r].tolist(), fd, fpid] + [0] * (2 * d) + list(fx))
     cols = (["model", "cluster", "cnt", "chi", "clo", "far_d", "far_negid"]
             + [f"shi{j}" for j in range(d)] + [f"slo{j}" for j in range(d)]
             + [f"fx{j}" for j in range(d)])
@@ -225,7 +235,7 @@ def _race_batches(batches, spec, features, group_col, id_col, step, take):
             X = sub[list(features)].to_numpy(dtype=np.float64)
             pid = sub[id_col].to_numpy(dtype=np.int64)
             for start_id, seed, C in starts:
-                D = np.ones(len(pid)) if len(C) == 0 else _sqdist(X, C).min(axis=1)
+                D = np.ones(len(pid)) if len(C) == 0 else _nearest(X, C[None])[1][0]
                 u = uniform01(pid, seed, step)
                 pos = D > 0
                 if not pos.any():
@@ -251,8 +261,7 @@ def _weight_batches(batches, spec, features, group_col):
                 continue
             X = sub[list(features)].to_numpy(dtype=np.float64)
             for start_id, C in starts:
-                lab = np.argmin(_sqdist(X, C), axis=1)
-                c = np.bincount(lab, minlength=len(C))
+                c = np.bincount(_nearest(X, C[None])[0][0], minlength=len(C))
                 counts[start_id] = counts.get(start_id, 0) + c
     rows = [[sid, i, int(v)] for sid, arr in counts.items() for i, v in enumerate(arr) if v]
     if rows:
@@ -439,7 +448,7 @@ class KMeansEngine:
                 k = v["k"]
                 got = per.get(m, {})
                 cnt = [got[c]["cnt"] if c in got else 0 for c in range(k)]
-                cost = sum((got[c]["chi"] << 21) + got[c]["clo"] for c in got if c >= 0)
+                cost = (got[-1]["chi"] << 21) + got[-1]["clo"] if got else 0
                 new = v["C"].copy()
                 for c in range(k):
                     if cnt[c] > 0:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import itertools
 import os
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from segmint.operators.kmeans import KMeansEngine, assign_clusters
+from segmint.operators.kmeans import KMeansEngine, _lloyd_batches, _sqdist, assign_clusters
 from segmint.session import stable
 
 CENTRES = [(0.1, 0.1, 0.1), (0.9, 0.1, 0.5), (0.5, 0.9, 0.9)]
@@ -151,3 +153,19 @@ def test_point_sets_clustered_on_their_own(spark, root):
         assert np.all(own <= d.min(1) + 1e-9), name
         # repeated points share a cluster
         assert g.groupby(["x", "y", "z"]).cluster.nunique().max() == 1, name
+
+
+def test_pass_memory_does_not_follow_the_batch():
+    rng = np.random.default_rng(2)
+    points = pd.DataFrame(rng.random((10_000, 3)), columns=list("xyz")).assign(pid=range(10_000))
+    X = points[list("xyz")].to_numpy()
+    spec = {None: [(m, X[m:m + 20]) for m in range(10)]}
+    tracemalloc.start()
+    sums, = _lloyd_batches([points], spec, list("xyz"), None, "pid", {None: 0})
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6
+    for m, C in spec[None]:
+        labels = np.argmin(_sqdist(X, C), axis=1)
+        counts = sums[(sums["model"] == m) & (sums["cluster"] >= 0)].sort_values("cluster")["cnt"]
+        assert counts.tolist() == np.bincount(labels, minlength=20).tolist()
