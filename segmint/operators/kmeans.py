@@ -137,7 +137,8 @@ def _nearest(X: np.ndarray, C: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if least is None:
             label, least = np.zeros(dist.shape, np.int32), dist
         else:
-            np.copyto(label, c, where=dist < least)
+            # the latest centre that is nearer has the highest label so far
+            np.maximum(label, np.multiply(dist < least, c, dtype=np.int32), out=label)
             np.minimum(least, dist, out=least)
     return label, least
 
