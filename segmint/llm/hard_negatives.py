op11_hard_negatives: a block's scores meet only windows that they can still enter

Symptom: most Python time went into picking each anchor's best rows out of every block, not into the scores themselves.
Evidence: for 256 anchors and 51,282 rows the scores took 0.1 s, and partitioning each block once for each of the five windows 4.3 s.
Fix: a window that is full now begins at the last score it has room for. Later blocks are compared with that limit, and only the few pairs beyond it are sorted.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 192 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1571 -> 596 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 102 -> 34 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 170 -> 199 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -21,7 +21,7 @@ from segmint.session import ship_package, stable
 
 BLOCK = 2048
 #: Anchors scored at once against a block.
-ANCHORS = 256
+ANCHORS = 64
 _HIGHEST = (1 << 63) - 1
 _PAIR = "anchor long, print long, score long, negative boolean, id long"
 
@@ -45,28 +45,25 @@ def window_of(score: int, low: int, high: int) -> tuple[int, int]:
     return -(-low * score // 100), high * score // 100
 
 
-def best_places(scores: np.ndarray, ids: np.ndarray, wanted: np.ndarray, count: int) -> np.ndarray:
-    """Row and column of the ``count`` highest wanted scores of each row, ties by the smaller id."""
-    count = min(count, scores.shape[1])
-    held = np.where(wanted, scores, -_HIGHEST - 1)
-    least = np.partition(held, -count, axis=1)[:, -count]
-    row, column = np.nonzero(wanted & (held >= least[:, None]))
-    order = np.lexsort((ids[column], -scores[row, column], row))
-    row, column = row[order], column[order]
-    first = np.arange(len(row)) - np.searchsorted(row, np.arange(len(scores)))[row] < count
-    return np.stack([row[first], column[first]])
+def in_windows(scores: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """Which scores lie in any window of their row."""
+    return np.any([(scores >= low[:, None]) & (scores <= high[:, None]) for low, high in windows.transpose(1, 2, 0)], axis=0)
 
 
-def first_in_windows(pairs: np.ndarray, windows: np.ndarray, count: int) -> np.ndarray:
-    """Of ``pairs`` (row, score, id) those among their row's first ``count`` in any of its windows."""
+def first_in_windows(pairs: np.ndarray, windows: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of ``pairs`` (row, score, id) those among their row's first ``count`` in any of its windows,
+    and the windows, where a full one now begins at the last score it has room for."""
     pairs = pairs[:, np.lexsort((pairs[2], -pairs[1], pairs[0]))]
     row, score, _ = pairs
-    kept = np.zeros(len(row), bool)
+    kept, windows = np.zeros(len(row), bool), windows.copy()
     for n in range(windows.shape[1]):
         inside = np.flatnonzero((score >= windows[row, n, 0]) & (score <= windows[row, n, 1]))
         own = row[inside]
-        kept[inside[np.arange(len(own)) - np.searchsorted(own, own) < count]] = True
-    return pairs[:, kept]
+        place = np.arange(len(own)) - np.searchsorted(own, own)
+        kept[inside[place < count]] = True
+        last = inside[place == count - 1]
+        windows[row[last], n, 0] = score[last]
+    return pairs[:, kept], windows
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,10 +137,9 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
                         part = slice(n * ANCHORS, (n + 1) * ANCHORS)
                         scores = inner_products(own[part], other)
                         wanted = ((own_labels[part, None] == labels) != negative) & (names[part, None] != ids)
-                        places = np.concatenate([best_places(scores, ids, wanted & (scores >= windows[n][:, w, :1]) & (
-                            scores <= windows[n][:, w, 1:]), count) for w in range(windows[n].shape[1])], axis=1)
-                        row, column = np.unique(places, axis=1)
-                        best[n] = first_in_windows(np.concatenate([best[n], [row, scores[row, column], ids[column]]], axis=1), windows[n], count)
+                        row, column = np.nonzero(wanted & in_windows(scores, windows[n]))
+                        both = np.concatenate([best[n], [row, scores[row, column], ids[column]]], axis=1)
+                        best[n], windows[n] = first_in_windows(both, windows[n], count)
             for names, prints, _, best in held.values():
                 for n, (row, scores, ids) in enumerate(best):
                     row = row + n * ANCHORS

@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from segmint.llm import hard_negatives
-from segmint.llm.hard_negatives import mine_hard_negatives
+from segmint.llm.hard_negatives import first_in_windows, in_windows, mine_hard_negatives
 
 LIMIT = (1 << 63) - 1
 SCHEMA = "vec_id long, label int, embedding array<double>, id string, score int"
@@ -53,5 +54,26 @@ def test_anchors_are_not_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_full_windows_leave_out_lower_scores():
+    """An equal score may still win by its id, so it stays; the second row's window isn't full."""
+    windows = np.array([[[10, 50], [10, 30]], [[10, 50], [5, 1]]])
+    pairs = np.array([[0, 0, 0, 0, 1], [50, 40, 30, 20, 20], [4, 3, 2, 1, 5]])
+    kept, risen = first_in_windows(pairs, windows, 2)
+    assert kept.tolist() == pairs.tolist()
+    assert risen.tolist() == [[[40, 50], [20, 30]], [[10, 50], [5, 1]]]
+    scores = np.array([[51, 40, 39, 30, 20, 19], [51, 40, 10, 9, 5, 1]])
+    assert in_windows(scores, risen).tolist() == [[False, True, False, True, True, False], [False, True, True, False, False, False]]
+
+
+def test_windows_block_by_block_equal_all_pairs_at_once():
+    rng = np.random.default_rng(5)
+    windows = np.sort(rng.integers(0, 30, (4, 3, 2)), axis=2)
+    pairs = np.stack([rng.integers(0, 4, 600), rng.integers(0, 30, 600), rng.permutation(600)])
+    best, risen = np.zeros((3, 0), np.int64), windows
+    for at in range(0, 600, 50):
+        best, risen = first_in_windows(np.concatenate([best, pairs[:, at:at + 50]], axis=1), risen, 4)
+    assert best.tolist() == first_in_windows(pairs, windows, 4)[0].tolist()
+
+
 def test_no_vectors(spark):
     assert mine_hard_negatives(spark.createDataFrame([], SCHEMA), F.col("vec_id") % 10 == 0).collect() == []
