op11_hard_negatives: vector values are checked while they are packed

Symptom: every scan of the embeddings tested each vector value with a lambda inside Spark, which runs uncompiled.
Evidence: over 51,282 vectors of 64 values the scan took 0.3 CPU seconds without that test and 0.6 with it, and the query scans them three times.
Fix: the step that packs vectors into blocks already holds their values as arrays, so it now leaves out those with a null or non-finite value.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 205 -> 192 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 1571 -> 596 s, shuffle 1.01 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 102 -> 34 s, peak JVM execution memory of a task 169 -> 169 MB; with hot keys, at 0.6 GB of input CPU 170 -> 199 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -67,21 +67,30 @@ def first_in_windows(pairs: np.ndarray, windows: np.ndarray, count: int) -> tupl
 
 
 def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Blocks of up to BLOCK rows whose vectors, the last column, have one width, as raw arrays."""
+    """Blocks of up to BLOCK rows whose vectors, the last column, have one width, as raw arrays.
+
+    Vectors that hold a null or non-finite value are left out.
+    """
     for batch in batches:
         vectors = batch.column("vector")
+        # A null value becomes NaN.
         data, offsets = vectors.values.to_numpy(zero_copy_only=False), vectors.offsets.to_numpy()
-        data, starts, widths = whole_numbers(data), offsets[:-1], np.diff(offsets)
+        starts, widths = offsets[:-1], np.diff(offsets)
         for width in np.unique(widths):
             rows = np.flatnonzero(widths == width)
             for at in range(0, len(rows), BLOCK):
                 own = rows[at:at + BLOCK]
+                values = data[starts[own][:, None] + np.arange(width)]
+                usable = np.isfinite(values).all(axis=1)
+                if not usable.any():
+                    continue
+                own = own[usable]
                 out = {"width": pa.array([width], pa.int32())}
                 for name, column in zip(batch.schema.names[:-1], batch.columns, strict=False):
-                    values = column.take(pa.array(own))
-                    values = values.flatten() if pa.types.is_list(values.type) else values
-                    out[name] = [values.to_numpy().astype(np.int64).tobytes()]
-                yield pa.record_batch({**out, "vectors": [data[starts[own][:, None] + np.arange(width)].tobytes()]})
+                    kept = column.take(pa.array(own))
+                    kept = kept.flatten() if pa.types.is_list(kept.type) else kept
+                    out[name] = [kept.to_numpy().astype(np.int64).tobytes()]
+                yield pa.record_batch({**out, "vectors": [whole_numbers(values[usable]).tobytes()]})
 
 
 def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int = 5, negatives: int = 10,
@@ -105,8 +114,7 @@ def mine_hard_negatives(vectors: DataFrame, is_anchor: Column, positives: int =
     usable = vectors.select(
         F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("long").alias("label"),
         F.col(vector_column).cast("array<double>").alias("vector"), F.coalesce(is_anchor, F.lit(False)).alias("asks")).filter(
-        F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull()
-        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+        F.col("id").isNotNull() & F.col("label").isNotNull() & F.col("vector").isNotNull())
     lanes = int(spark.conf.get("spark.sql.shuffle.partitions"))
     table = usable.select("id", "label", "vector").mapInArrow(_pack, "width int, id binary, label binary, vectors binary").select(
         "width", F.pmod(F.xxhash64("id"), F.lit(lanes)).cast("int").alias("lane"), F.struct("id", "label", "vectors").alias("block"))

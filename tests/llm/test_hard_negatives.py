@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,21 @@ def test_anchors_are_not_broadcast(spark, capsys):
     assert "Broadcast" not in capsys.readouterr().out
 
 
+def test_packing_leaves_out_unusable_vectors():
+    vectors = [[1.0, 2.0], [math.nan, 1.0], [], [1.0, None], [0.5], [-1.0, 0.25], [math.inf, 1.0], [-math.inf]]
+    batch = pa.record_batch({"id": pa.array(range(8), pa.int64()), "vector": pa.array(vectors, pa.list_(pa.float64()))})
+    packed = [row for out in hard_negatives._pack([batch.slice(0, 3), batch.slice(3)]) for row in out.to_pylist()]
+    assert [(row["width"], np.frombuffer(row["id"], np.int64).tolist(), np.frombuffer(row["vectors"]).tolist()) for row in packed] == [
+        (0, [2], []), (2, [0], [256.0, 512.0]), (1, [4], [128.0]), (2, [5], [-256.0, 64.0])]
+
+
+def test_anchors_with_unusable_vectors_have_no_rows(spark):
+    rows = [(0, 1, [math.inf, 1.0]), (10, 1, [1.0, None]), (20, 1, [1.0, 1.0]), (21, 1, [2.0, 1.0]), (22, 2, [1.0, 0.5]),
+            (23, 2, [-math.inf, 1.0]), (24, 2, [1.0, math.nan]), (30, None, [1.0, 1.0]), (None, 1, [1.0, 1.0]), (40, 1, None)]
+    got = mine_hard_negatives(spark.createDataFrame([(*row, "x", 1) for row in rows], SCHEMA), F.col("vec_id") % 10 == 0)
+    assert sorted(map(tuple, got.collect())) == mined(rows, 5, 10) != []
+
+
 def test_full_windows_leave_out_lower_scores():
     """An equal score may still win by its id, so it stays; the second row's window isn't full."""
     windows = np.array([[[10, 50], [10, 30]], [[10, 50], [5, 1]]])
